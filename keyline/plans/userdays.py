@@ -34,6 +34,8 @@ _VALIDATED = (
     f"SELECT *, {_LINE} AS line FROM user_day_lines)))"
 )
 _VALID = f"SELECT user_id, day FROM ({_VALIDATED}) WHERE ok"
+# (user_id, day) of every valid line, repeats kept
+VALID_USER_DAYS_SQL = _VALID
 
 
 def validated_lines(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
