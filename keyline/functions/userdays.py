@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from keyline.functions._cols import as_col
 
-_EDGE_SPACE = r"^\s+|\s+$"
+# white space removed around the line and around each field (the JVM regex class \s)
+WHITE_SPACE = " \t\n\r\f\u000b"
 _DAY_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def _strip(c: Column) -> Column:
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def user_day_struct(value) -> Column:

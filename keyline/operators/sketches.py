@@ -30,47 +30,71 @@ def approx_quantiles(df: DataFrame, col: str, probabilities: list[float], accura
     return qs.select(F.explode(pairs).alias("_pq")).select(F.col("_pq.p").alias(p_name), F.col("_pq.q").alias(name))
 
 
-def _misra_gries(keys: list[str], k: int):
+def _encode(keys: list[str]):
+    """One string per row for a key combination: each field as ``<length>:<text>`` (``-:`` for
+    null), so any text, separators included, decodes unambiguously."""
+    parts = []
+    for c in keys:
+        text = F.col(c).cast("string")
+        parts.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-:")))
+    return F.concat(*parts)
+
+
+def _decode(encoded: str, keys: list[str], types: dict[str, str]) -> list:
+    cols = []
+    rest = F.col(encoded)
+    for c in keys:
+        size = F.substring_index(rest, ":", 1)
+        start = F.length(size) + 2
+        width = F.when(size == "-", F.lit(0)).otherwise(size.cast("int"))
+        cols.append(F.when(size != "-", F.substring(rest, start, width)).cast(types[c]).alias(c))
+        rest = F.substring(rest, start + width, F.lit(1 << 30))
+    return cols
+
+
+def _misra_gries(k: int):
     def run(batches):
         summary = None
         slack = 0
         rows = 0
         for pdf in batches:
-            if not len(pdf):
+            keys = pdf["_key"].dropna()
+            if not len(keys):
                 continue
-            rows += len(pdf)
-            counts = pdf.groupby(keys, sort=False, dropna=False).size()
+            rows += len(keys)
+            counts = keys.value_counts(sort=False)
             summary = counts if summary is None else summary.add(counts, fill_value=0)
             if len(summary) > k:
                 cut = summary.nlargest(k + 1).iloc[-1]
                 slack += int(cut)
                 summary = summary[summary > cut] - cut
-        out = pd.DataFrame(columns=[*keys, "_c", "_slack", "_rows"])
         if summary is not None and len(summary):
-            out = summary.rename("_c").reset_index()
-            out["_slack"] = 0
-            out["_rows"] = 0
-        tail = pd.DataFrame([{**{c: None for c in keys}, "_c": 0, "_slack": slack, "_rows": rows}])
-        frames = [f for f in (out, tail) if len(f)]
-        yield pd.concat(frames, ignore_index=True).astype({"_c": "int64", "_slack": "int64", "_rows": "int64"})
+            out = pd.DataFrame({"_key": summary.index.astype(object), "_c": summary.to_numpy(), "_slack": 0, "_rows": 0})
+        else:
+            out = pd.DataFrame({"_key": pd.Series([], dtype=object), "_c": [], "_slack": [], "_rows": []})
+        tail = pd.DataFrame({"_key": [None], "_c": [0], "_slack": [slack], "_rows": [rows]})
+        yield pd.concat([out, tail], ignore_index=True).astype({"_c": "int64", "_slack": "int64", "_rows": "int64"})
 
     return run
 
 
-def heavy_hitters(df: DataFrame, keys: list[str], share: float, k: int = 2000, name: str = "n_est") -> DataFrame:
+def heavy_hitters(df: DataFrame, keys: list[str], share: float, k: int = 2000, name: str = "n_est", skip_nulls: bool = False) -> DataFrame:
     """Key combinations holding at least ``share`` of the rows, with estimated counts.
 
     Every combination whose true count reaches ``share * N`` is returned; none whose true count is
     below ``share * N - slack`` is, where ``slack <= N / (k + 1)``. Estimates are within
     ``slack / 2`` of the truth. Each task keeps ``k`` counters; the merge is one small
-    aggregation of at most ``k`` rows per task.
+    aggregation of at most ``k`` rows per task. With ``skip_nulls`` rows with a null key field
+    are left out, ``N`` included; otherwise a null field is a value of its own.
     """
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    schema = ", ".join(f"{c} {types[c]}" for c in keys) + ", _c bigint, _slack bigint, _rows bigint"
-    summaries = df.select(*keys).mapInPandas(_misra_gries(keys, k), schema)
+    key = _encode(keys)
+    if skip_nulls:
+        key = F.when(~F.greatest(*[F.col(c).isNull() for c in keys], F.lit(False)), key)
+    summaries = df.select(key.alias("_key")).mapInPandas(_misra_gries(k), "_key string, _c bigint, _slack bigint, _rows bigint")
     totals = summaries.agg(F.sum("_slack").alias("_slack"), F.sum("_rows").alias("_rows"))
-    counters = summaries.filter(F.col("_rows") == 0).groupBy(*keys).agg(F.sum("_c").alias("_c"))
+    counters = summaries.filter(F.col("_key").isNotNull()).groupBy("_key").agg(F.sum("_c").alias("_c"))
     slack = totals.select("_slack").scalar()
     rows = totals.select("_rows").scalar()
     hits = counters.filter(F.col("_c") >= rows * F.lit(share) - slack)
-    return hits.select(*keys, (F.col("_c") + F.floor(slack / 2)).cast("long").alias(name))
+    return hits.select(*_decode("_key", keys, types), (F.col("_c") + F.floor(slack / 2)).cast("long").alias(name))

@@ -45,10 +45,19 @@ def parsed_lines(spark: SparkSession, data_dir: str, columns: list[str] | None =
     return lines.select(*keep, seg["course"].alias("course"), seg["teacher"].alias("teacher"))
 
 
+def _count_parsable(parsed: DataFrame, keys: list[str]) -> DataFrame:
+    """Lines per ``keys``; unparseable lines are grouped apart and dropped after counting.
+
+    Filtering before the aggregation would be pushed into the scan's projection and cut every
+    line twice; the test on ``count(teacher)`` stays above the aggregation.
+    """
+    counts = parsed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.count("teacher").alias("_ok"))
+    return counts.filter(F.col("_ok") > 0).drop("_ok")
+
+
 def pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(course, teacher, n)`` over parsable lines."""
-    parsed = parsed_lines(spark, data_dir).filter(F.col("course").isNotNull())
-    return count_by_key(parsed, ["course", "teacher"], "n")
+    return _count_parsable(parsed_lines(spark, data_dir), ["course", "teacher"])
 
 
 def _with_unparseable_report(counts: DataFrame, job: str) -> tuple[DataFrame, int]:
@@ -104,8 +113,7 @@ URL_SEGMENT_COUNT_DEDUP_SQL = (
 
 def course_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per course over all its teachers."""
-    parsed = parsed_lines(spark, data_dir).filter(F.col("course").isNotNull())
-    return count_by_key(parsed, ["course"], "n")
+    return _count_parsable(parsed_lines(spark, data_dir), ["course"])
 
 
 COURSE_LINE_COUNT_SQL = f"SELECT course, count(*) AS n FROM ({_PAIRS}) GROUP BY course"
@@ -182,11 +190,10 @@ URL_PARSE_ROWS_SQL = (
 
 def approx_distinct_teachers_per_course(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct teachers per course (HyperLogLog++, ~1% error)."""
-    parsed = parsed_lines(spark, data_dir).filter(F.col("course").isNotNull())
-    return approx_distinct(parsed, "teacher", group=["course"], rsd=0.01, name="est")
+    est = approx_distinct(parsed_lines(spark, data_dir), "teacher", group=["course"], rsd=0.01, name="est")
+    return est.filter(F.col("est") > 0)
 
 
 def approx_top_url_segments(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Pairs holding at least ``share`` of parsable lines, with estimated counts (Misra-Gries)."""
-    parsed = parsed_lines(spark, data_dir).filter(F.col("course").isNotNull())
-    return heavy_hitters(parsed, ["course", "teacher"], share, k=2000, name="n_est")
+    return heavy_hitters(parsed_lines(spark, data_dir), ["course", "teacher"], share, k=2000, name="n_est", skip_nulls=True)

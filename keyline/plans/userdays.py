@@ -48,18 +48,25 @@ def valid_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return validated_lines(spark, data_dir).filter("valid").select("user_id", "day")
 
 
+def _user_days_with_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
+    # invalid lines stay in as (null, null) and are dropped after aggregating; a filter before
+    # would be pushed into the scan's projection and parse every line twice
+    return validated_lines(spark, data_dir).select("user_id", "day")
+
+
 def user_day_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: valid lines, distinct days, first and last day.
 
     ``(user_id, day)`` is counted first, so a user's distinct days come from one row per day.
     """
-    per_day = valid_user_days(spark, data_dir).groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("_n"))
-    return per_day.groupBy("user_id").agg(
+    per_day = _user_days_with_invalid(spark, data_dir).groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("_n"))
+    per_user = per_day.groupBy("user_id").agg(
         F.sum("_n").cast("long").alias("n_lines"),
         F.count(F.lit(1)).alias("n_days"),
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
     )
+    return per_user.filter(F.col("last_day").isNotNull())
 
 
 USER_DAY_COUNT_SQL = (
@@ -74,8 +81,9 @@ def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     Distinct ``(day, user_id)`` pairs first (combined per task), then one row per pair counted
     per day; no exact distinct set is ever held in one aggregation buffer.
     """
-    pairs = valid_user_days(spark, data_dir).select("day", "user_id").distinct()
-    return pairs.groupBy("day").agg(F.count(F.lit(1)).alias("users"))
+    pairs = _user_days_with_invalid(spark, data_dir).select("day", "user_id").distinct()
+    per_day = pairs.groupBy("day").agg(F.count("user_id").alias("users"))
+    return per_day.filter(F.col("users") > 0)
 
 
 DAILY_ACTIVE_USERS_SQL = f"SELECT day, count(DISTINCT user_id) AS users FROM ({_VALID}) GROUP BY day"
