@@ -197,3 +197,19 @@ def approx_distinct_teachers_per_course(spark: SparkSession, data_dir: str) -> D
 def approx_top_url_segments(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Pairs holding at least ``share`` of parsable lines, with estimated counts (Misra-Gries)."""
     return heavy_hitters(parsed_lines(spark, data_dir), ["course", "teacher"], share, k=2000, name="n_est", skip_nulls=True)
+
+
+def teacher_course_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per teacher: the number of distinct courses it appears under and its lines.
+
+    The inverse view of :func:`course_teachers`, from the same pre-counted pairs.
+    """
+    return pair_counts(spark, data_dir).groupBy("teacher").agg(
+        F.count(F.lit(1)).alias("n_courses"), F.sum("n").cast("long").alias("n")
+    )
+
+
+TEACHER_COURSE_COUNT_SQL = (
+    "SELECT teacher, count(DISTINCT course) AS n_courses, count(*) AS n "
+    f"FROM ({_PAIRS}) GROUP BY teacher"
+)

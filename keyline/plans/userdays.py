@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyline.functions.strings import code_point_length
 from keyline.functions.userdays import with_user_day
 from keyline.operators.layout import checkpointed
+from keyline.operators.ordering import top_k_per_group
 from keyline.session import new_run_dir
 from keyline.sources.tables import read_lines
 from keyline.sources.text import write_text
@@ -145,3 +146,31 @@ def clean_lines(spark: SparkSession, data_dir: str, min_length: int = 5) -> Data
 
 
 CLEAN_LINES_SQL = "SELECT path, line_no, value FROM user_day_lines WHERE length(value) > 5"
+
+
+def user_longest_streak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: the longest run of consecutive active days, with its first and last day.
+
+    Gaps and islands over each user's distinct days: ``day - rank`` is constant along a run.
+    Ties between equally long runs go to the earliest. A user's distinct days are bounded by the
+    calendar, so the per-user window never grows with the number of lines.
+    """
+    per_day = _user_days_with_invalid(spark, data_dir).groupBy("user_id", "day").agg(F.count("day").alias("_n"))
+    days = per_day.filter(F.col("_n") > 0).select("user_id", "day")
+    island = F.date_sub("day", F.row_number().over(Window.partitionBy("user_id").orderBy("day")))
+    runs = (
+        days.withColumn("_island", island)
+        .groupBy("user_id", "_island")
+        .agg(F.count(F.lit(1)).alias("longest"), F.min("day").alias("start_day"), F.max("day").alias("end_day"))
+    )
+    best = top_k_per_group(runs, ["user_id"], 1, [F.desc("longest"), F.asc("start_day")])
+    return best.select("user_id", "longest", "start_day", "end_day")
+
+
+USER_LONGEST_STREAK_SQL = (
+    "SELECT user_id, longest, start_day, end_day FROM ("
+    "SELECT user_id, count(*) AS longest, min(day) AS start_day, max(day) AS end_day, "
+    "row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, min(day)) AS r "
+    "FROM (SELECT user_id, day, day - CAST(row_number() OVER (PARTITION BY user_id ORDER BY day) AS INTEGER) AS g "
+    f"FROM (SELECT DISTINCT user_id, day FROM ({_VALID}))) GROUP BY user_id, g) WHERE r = 1"
+)
