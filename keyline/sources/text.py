@@ -14,13 +14,16 @@ from keyline.functions.records import record_text
 from keyline.functions.strings import path_matches
 
 
-def read_text(spark: SparkSession, path: str, with_path: bool = False) -> DataFrame:
-    """Lines of the text files at ``path`` (a file, folder or glob) as ``value``.
+def read_text(spark: SparkSession, path, with_path: bool = False, line_sep: str | None = None) -> DataFrame:
+    """Lines of the text files at ``path`` (a file, folder, glob or list of them) as ``value``.
 
-    Files whose names start with ``_`` or ``.`` are skipped; line endings (LF, CRLF) are removed.
-    With ``with_path`` a ``path`` column names the file each line came from.
+    Files whose names start with ``_`` or ``.`` are skipped. By default a line ends at LF, CR or
+    CRLF, which is removed; ``line_sep`` names a single separator instead (``"\n"`` keeps a
+    carriage return inside the line). With ``with_path`` a ``path`` column names the file each
+    line came from.
     """
-    df = spark.read.text(path)
+    reader = spark.read.option("lineSep", line_sep) if line_sep else spark.read
+    df = reader.text(path)
     if with_path:
         df = df.select(F.col("_metadata.file_path").alias("path"), "value")
     return df
@@ -52,7 +55,8 @@ def with_min_splits(df: DataFrame, min_splits: int) -> DataFrame:
 
 def write_text(df: DataFrame, path: str, column: str = "value") -> str:
     """Write one string column as lines into a new folder; fails if ``path`` exists."""
-    df.select(F.col(column).cast("string").alias("value")).write.mode("errorifexists").text(path)
+    out = df.select(F.col(column).cast("string").alias("value"))
+    out.write.mode("errorifexists").option("lineSep", "\n").text(path)
     return path
 
 

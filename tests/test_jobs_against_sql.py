@@ -9,9 +9,9 @@ from __future__ import annotations
 import pytest
 
 from conftest import as_multiset, duck_for
-from keyline.plans import integers, keyed, urls, userdays, words
+from keyline.plans import fields, integers, keyed, reuse, urls, userdays, words
 
-MODULES = [words, urls, userdays, keyed, integers]
+MODULES = [words, urls, userdays, keyed, integers, fields, reuse]
 
 
 def _pairs():
