@@ -7,7 +7,8 @@ as keyed records do when keys are plain values (``<=>`` instead of SQL ``=``). S
 Skew: a single key may hold a large share of one input. :func:`keyed_join` finds such hot keys
 with one aggregation per side, then splits each hot key's rows over several buckets and copies
 the other side's rows of that key into every bucket, so no single task joins the whole key.
-The hot-key table holds at most ``1 / hot_share`` keys per side, which bounds what is broadcast.
+The hot-key table holds at most ``1 / hot_share`` keys per side, which bounds what is brought
+to the driver and broadcast; without hot keys the join is a plain shuffled join.
 
 Co-grouping first counts equal ``(key, input, value)`` triples (combined before the shuffle),
 then gathers one short list per key, so a hot key with repeated values travels as counts.
@@ -23,16 +24,17 @@ from pyspark.sql import functions as F
 JOIN_TYPES = ("inner", "left", "right", "full")
 
 
-def hot_keys(df: DataFrame, key: str, hot_share: float, rows_per_bucket: int, buckets_name: str = "_buckets") -> DataFrame:
-    """Keys holding at least ``hot_share`` of the rows and more than ``rows_per_bucket`` rows.
+def hot_keys(df: DataFrame, key: str, hot_share: float, rows_per_bucket: int) -> dict:
+    """Keys holding more than ``hot_share`` of the rows and more than ``rows_per_bucket`` rows,
+    each mapped to how many buckets its rows should be cut into.
 
-    Returns ``(key, buckets)`` where ``buckets`` is how many pieces the key's rows should be cut
-    into. At most ``1 / hot_share`` rows, whatever the input size.
+    One count and one aggregation over the key column; the result has at most ``1 / hot_share``
+    entries whatever the input size, so it is safe to bring to the driver and broadcast.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.select(F.count(F.lit(1))).scalar()
-    hot = counts.filter((F.col("_n") >= total * F.lit(hot_share)) & (F.col("_n") > F.lit(rows_per_bucket)))
-    return hot.select(F.col(key), F.ceil(F.col("_n") / F.lit(rows_per_bucket)).cast("int").alias(buckets_name))
+    total = df.count()
+    threshold = max(float(rows_per_bucket), hot_share * total)
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > F.lit(threshold))
+    return {r[0]: -(-r[1] // rows_per_bucket) for r in counts.collect()}
 
 
 def _row_salt(df: DataFrame, buckets: Column) -> Column:
@@ -53,7 +55,9 @@ def keyed_join(
     ``how`` is ``inner``, ``left``, ``right`` or ``full``. Output: ``key`` (from whichever side
     is present), then the other columns of ``left`` and of ``right`` (names must not clash).
     Every matching pair gives one row; unmatched rows of the kept sides get nulls.
-    With ``rows_per_bucket=None`` no hot-key handling is done.
+
+    Hot keys are found first (a small job per side). Without any, this is one plain shuffled
+    join. With ``rows_per_bucket=None`` no hot-key handling is done.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"how must be one of {JOIN_TYPES}")
@@ -63,24 +67,19 @@ def keyed_join(
     if clash:
         raise ValueError(f"column names on both sides: {sorted(clash)}")
 
-    if rows_per_bucket is None:
+    hot_left = hot_keys(left, key, hot_share, rows_per_bucket) if rows_per_bucket else {}
+    hot_right = hot_keys(right, key, hot_share, rows_per_bucket) if rows_per_bucket else {}
+    if not hot_left and not hot_right:
         l = left.withColumnRenamed(key, "_lk")
         r = right.withColumnRenamed(key, "_rk")
         joined = l.join(r, l["_lk"].eqNullSafe(r["_rk"]), how)
         return joined.select(F.coalesce("_lk", "_rk").alias(key), *lcols, *rcols)
 
-    hot = (
-        hot_keys(left, key, hot_share, rows_per_bucket, "_b")
-        .withColumn("_side", F.lit(0))
-        .unionByName(hot_keys(right, key, hot_share, rows_per_bucket, "_b").withColumn("_side", F.lit(1)))
-        .groupBy(key)
-        .agg(
-            F.max(F.when(F.col("_side") == 0, F.col("_b"))).alias("_lb"),
-            F.max(F.when(F.col("_side") == 1, F.col("_b"))).alias("_rb"),
-        )
-        .withColumn("_rb", F.when(F.col("_lb").isNull(), F.col("_rb")))  # hot on both: split left
-        .withColumnRenamed(key, "_hk")
-    )
+    # a key hot on both sides is split on the left and copied on the right
+    entries = [(k, b, None) for k, b in hot_left.items()]
+    entries += [(k, None, b) for k, b in hot_right.items() if k not in hot_left]
+    key_type = left.schema[key].dataType.simpleString()
+    hot = left.sparkSession.createDataFrame(entries, f"_hk {key_type}, _lb int, _rb int")
 
     def mark(df: DataFrame, split: str, copy: str, name: str) -> DataFrame:
         tagged = df.join(F.broadcast(hot), df[key].eqNullSafe(F.col("_hk")), "left").drop("_hk")
@@ -99,10 +98,10 @@ def keyed_join(
     r = mark(right, "_rb", "_lb", "_rk").withColumnRenamed("_lb", "_lb2").withColumnRenamed("_rb", "_rb2")
     cond = l["_lk"].eqNullSafe(r["_rk"]) & (l["_lks"] == r["_rks"])
     joined = l.join(r, cond, how)
-    hot_left = F.coalesce(F.col("_lb"), F.col("_lb2")).isNotNull()
-    hot_right = F.coalesce(F.col("_rb"), F.col("_rb2")).isNotNull()
+    split_left = F.coalesce(F.col("_lb"), F.col("_lb2")).isNotNull()
+    split_right = F.coalesce(F.col("_rb"), F.col("_rb2")).isNotNull()
     # a copied row that met no partner in its bucket still met one in another bucket: drop it
-    spurious = (hot_left & F.col("_lkp").isNull()) | (hot_right & F.col("_rkp").isNull())
+    spurious = (split_left & F.col("_lkp").isNull()) | (split_right & F.col("_rkp").isNull())
     return joined.filter(~spurious).select(F.coalesce("_lk", "_rk").alias(key), *lcols, *rcols)
 
 
