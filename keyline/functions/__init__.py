@@ -11,6 +11,7 @@ from keyline.functions.strings import (
     utf16_length,
 )
 from keyline.functions.urls import (
+    parse_course_teacher_arrow,
     parse_course_teacher_pandas,
     url_course,
     url_parseable,
@@ -23,6 +24,7 @@ __all__ = [
     "code_point_length",
     "glob_to_regex",
     "pair_text",
+    "parse_course_teacher_arrow",
     "parse_course_teacher_pandas",
     "path_matches",
     "record_text",

@@ -7,7 +7,8 @@ Each shows one column function over a whole table; all run as native expressions
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,21 +152,18 @@ FLATTEN_KEY_SQL = "SELECT k, slice, v FROM pairs_a"
 def udtf_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per word of every text line, made by a Python generator over Arrow batches.
 
-    The generator returns each line's word list; ``posexplode`` turns it into rows. Same rows as
-    :func:`keyline.plans.words.flat_map`.
+    The generator returns each line's word list (Arrow kernels, one call per batch);
+    ``posexplode`` turns the lists into rows. Same rows as :func:`keyline.plans.words.flat_map`.
     """
 
-    @F.pandas_udf("array<string>")
-    def words_of(values: pd.Series) -> pd.Series:
-        def split(line):
-            if line is None:
-                return None
-            if line == "":
-                return [""]
-            body = line.rstrip(" ")
-            return body.split(" ") if body else []
-
-        return values.map(split)
+    @F.arrow_udf("array<string>")
+    def words_of(values: pa.Array) -> pa.Array:
+        trimmed = pc.utf8_rtrim(values, characters=" ")
+        words = pc.split_pattern(trimmed, " ")
+        # a line of only spaces has no words; an empty line keeps its one empty word
+        blank = pc.and_(pc.not_equal(values, ""), pc.equal(trimmed, ""))
+        none = pa.array([[]] * len(values), type=pa.list_(pa.string()))
+        return pc.if_else(blank, none, words)
 
     lines = read_lines(spark, data_dir, "word_lines")
     out = lines.select("path", "line_no", F.posexplode(words_of("value")).alias("idx", "word"))

@@ -14,11 +14,11 @@ from __future__ import annotations
 
 import logging
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.functions.urls import parse_course_teacher_pandas, url_segments
+from keyline.functions.urls import parse_course_teacher_arrow, url_segments
 from keyline.operators.aggregates import count_by_key
 from keyline.operators.layout import checkpointed
 from keyline.operators.ordering import top_k, top_k_per_group
@@ -174,9 +174,9 @@ def url_parse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = read_lines(spark, data_dir, "access_lines")
 
-    @F.pandas_udf("course string, teacher string")
-    def cut(values: pd.Series) -> pd.DataFrame:
-        return parse_course_teacher_pandas(values)
+    @F.arrow_udf("course string, teacher string")
+    def cut(values: pa.Array) -> pa.Array:
+        return parse_course_teacher_arrow(values)
 
     parsed = lines.withColumn("_ct", cut("value"))
     return parsed.select("path", "line_no", "value", F.col("_ct.course").alias("course"), F.col("_ct.teacher").alias("teacher"))
