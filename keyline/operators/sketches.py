@@ -13,9 +13,13 @@ summaries are merged, so neither a task nor the driver ever holds the data.
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyline.operators.layout import checkpointed
+
 
 def approx_distinct(df: DataFrame, col: str, group: list[str] | None = None, rsd: float = 0.01, name: str = "est") -> DataFrame:
     """Estimated number of distinct ``col`` values (per ``group``), relative std. error ``rsd``."""
@@ -57,23 +61,28 @@ def _misra_gries(k: int):
         summary = None
         slack = 0
         rows = 0
-        for pdf in batches:
-            keys = pdf["_key"].dropna()
+        for batch in batches:
+            keys = pc.drop_null(batch.column(0))
             if not len(keys):
                 continue
             rows += len(keys)
-            counts = keys.value_counts(sort=False)
+            vc = pc.value_counts(keys)
+            counts = pd.Series(vc.field("counts").to_numpy(zero_copy_only=False), index=vc.field("values").to_pandas())
             summary = counts if summary is None else summary.add(counts, fill_value=0)
             if len(summary) > k:
                 cut = summary.nlargest(k + 1).iloc[-1]
                 slack += int(cut)
                 summary = summary[summary > cut] - cut
-        if summary is not None and len(summary):
-            out = pd.DataFrame({"_key": summary.index.astype(object), "_c": summary.to_numpy(), "_slack": 0, "_rows": 0})
-        else:
-            out = pd.DataFrame({"_key": pd.Series([], dtype=object), "_c": [], "_slack": [], "_rows": []})
-        tail = pd.DataFrame({"_key": [None], "_c": [0], "_slack": [slack], "_rows": [rows]})
-        yield pd.concat([out, tail], ignore_index=True).astype({"_c": "int64", "_slack": "int64", "_rows": "int64"})
+        keys_out = [] if summary is None else list(summary.index)
+        counts_out = [] if summary is None else [int(c) for c in summary.to_numpy()]
+        yield pa.RecordBatch.from_pydict(
+            {
+                "_key": pa.array(keys_out + [None], pa.string()),
+                "_c": pa.array(counts_out + [0], pa.int64()),
+                "_slack": pa.array([0] * len(keys_out) + [slack], pa.int64()),
+                "_rows": pa.array([0] * len(keys_out) + [rows], pa.int64()),
+            }
+        )
 
     return run
 
@@ -83,18 +92,20 @@ def heavy_hitters(df: DataFrame, keys: list[str], share: float, k: int = 2000, n
 
     Every combination whose true count reaches ``share * N`` is returned; none whose true count is
     below ``share * N - slack`` is, where ``slack <= N / (k + 1)``. Estimates are within
-    ``slack / 2`` of the truth. Each task keeps ``k`` counters; the merge is one small
-    aggregation of at most ``k`` rows per task. With ``skip_nulls`` rows with a null key field
-    are left out, ``N`` included; otherwise a null field is a value of its own.
+    ``slack / 2`` of the truth. Each task keeps ``k`` counters over its Arrow batches; the merge
+    is one small aggregation of at most ``k + 1`` rows per task, saved to the checkpoint folder
+    so the summaries are built once. With ``skip_nulls`` rows with a null key field are left
+    out, ``N`` included; otherwise a null field is a value of its own.
     """
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     key = _encode(keys)
     if skip_nulls:
         key = F.when(~F.greatest(*[F.col(c).isNull() for c in keys], F.lit(False)), key)
-    summaries = df.select(key.alias("_key")).mapInPandas(_misra_gries(k), "_key string, _c bigint, _slack bigint, _rows bigint")
-    totals = summaries.agg(F.sum("_slack").alias("_slack"), F.sum("_rows").alias("_rows"))
-    counters = summaries.filter(F.col("_key").isNotNull()).groupBy("_key").agg(F.sum("_c").alias("_c"))
-    slack = totals.select("_slack").scalar()
-    rows = totals.select("_rows").scalar()
-    hits = counters.filter(F.col("_c") >= rows * F.lit(share) - slack)
-    return hits.select(*_decode("_key", keys, types), (F.col("_c") + F.floor(slack / 2)).cast("long").alias(name))
+    summaries = df.select(key.alias("_key")).mapInArrow(_misra_gries(k), "_key string, _c bigint, _slack bigint, _rows bigint")
+    merged = checkpointed(
+        summaries.groupBy("_key").agg(F.sum("_c").alias("_c"), F.sum("_slack").alias("_slack"), F.sum("_rows").alias("_rows"))
+    )
+    totals = merged.filter(F.col("_key").isNull()).select("_slack", "_rows").first()
+    slack, rows = int(totals["_slack"] or 0), int(totals["_rows"] or 0)
+    hits = merged.filter(F.col("_key").isNotNull() & (F.col("_c") >= F.lit(rows * share - slack)))
+    return hits.select(*_decode("_key", keys, types), (F.col("_c") + F.lit(slack // 2)).cast("long").alias(name))

@@ -281,3 +281,14 @@ def test_heavy_hitters_against_exact_counts(spark):
     for pair, est in got.items():
         assert exact[pair] >= 0.005 * n
         assert abs(est - exact[pair]) <= 0.001 * n + n / 51
+
+
+def test_heavy_hitters_keep_awkward_keys_and_nulls(spark):
+    # keys holding the encoding's separator, digits, empty strings and nulls must come back intact
+    data = [("3:ab", "x:"), ("", "")] * 200 + [(None, "t")] * 150 + [("a", None)] * 100 + [(f"c{i}", f"t{i}") for i in range(300)]
+    df = spark.createDataFrame(data, "course string, teacher string").repartition(3)
+    exact = Counter(data)
+    got = {(r.course, r.teacher): r.n_est for r in heavy_hitters(df, ["course", "teacher"], 0.05, k=20).collect()}
+    assert set(got) == {p for p, c in exact.items() if c >= 0.05 * len(data)}
+    skipped = {(r.course, r.teacher) for r in heavy_hitters(df, ["course", "teacher"], 0.05, k=20, skip_nulls=True).collect()}
+    assert skipped == {("3:ab", "x:"), ("", "")}
