@@ -12,7 +12,8 @@ exactly-once as read. Filtered lines go to a file sink, whose commit log makes a
 exactly-once.
 
 Grouped state grows with the number of distinct keys; for large key spaces run the session with
-the RocksDB state store (``spark.sql.streaming.stateStore.providerClass``).
+the RocksDB state store (``spark.sql.streaming.stateStore.providerClass``). ``state_partitions``
+fixes how many partitions the state is spread over when a checkpoint is created.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ LINE_SCHEMA = "path string, line_no bigint, value string"
 BATCH_COL = "_batch"
 
 
-def read_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 100) -> DataFrame:
     """New line files under ``source`` (a folder or glob) as a stream of ``(path, line_no, value)``."""
     return (
         spark.readStream.schema(LINE_SCHEMA)
@@ -46,15 +47,32 @@ def _append_changes(table_dir: str):
     return write
 
 
-def _start(stream: DataFrame, name: str, checkpoint: str, writer, mode: str, once: bool) -> StreamingQuery:
+def _start(
+    stream: DataFrame, name: str, checkpoint: str, writer, mode: str, once: bool, state_partitions: int | None = None
+) -> StreamingQuery:
     w = stream.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
     w = writer(w)
     w = w.trigger(availableNow=True) if once else w.trigger(processingTime="10 seconds")
-    return w.start()
-
+    if state_partitions is None:
+        return w.start()
+    # the state partition count is fixed when a checkpoint is first created; later restarts
+    # read it back from the checkpoint whatever the session says
+    conf = stream.sparkSession.conf
+    before = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return w.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", before)
+
+
+def _start_counts(
+    counts: DataFrame, name: str, checkpoint: str, table_dir: str, once: bool, state_partitions: int | None
+) -> StreamingQuery:
+    def writer(w):
+        return w.foreachBatch(_append_changes(table_dir))
 
-def _start_counts(counts: DataFrame, name: str, checkpoint: str, table_dir: str, once: bool) -> StreamingQuery:
-    return _start(counts, name, checkpoint, lambda w: w.foreachBatch(_append_changes(table_dir)), "update", once)
+    return _start(counts, name, checkpoint, writer, "update", once, state_partitions)
 
 
 def current_counts(spark: SparkSession, table_dir: str, keys: list[str], values: list[str]) -> DataFrame:
@@ -66,37 +84,66 @@ def current_counts(spark: SparkSession, table_dir: str, keys: list[str], values:
 
 
 def start_word_count(
-    spark: SparkSession, source: str, checkpoint: str, table_dir: str, pattern: str = "in/word*.txt", once: bool = True
+    spark: SparkSession,
+    source: str,
+    checkpoint: str,
+    table_dir: str,
+    pattern: str = "in/word*.txt",
+    once: bool = True,
+    max_files_per_trigger: int = 100,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Running word counts over lines of files matching ``pattern``; words as in the batch job."""
-    lines = read_line_stream(spark, source).filter(path_matches("path", pattern))
+    lines = read_line_stream(spark, source, max_files_per_trigger).filter(path_matches("path", pattern))
     counts = flat_map_words(lines, idx=None).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return _start_counts(counts, "word_count", checkpoint, table_dir, once)
+    return _start_counts(counts, "word_count", checkpoint, table_dir, once, state_partitions)
 
 
-def start_url_segment_count(spark: SparkSession, source: str, checkpoint: str, table_dir: str, once: bool = True) -> StreamingQuery:
+def start_url_segment_count(
+    spark: SparkSession,
+    source: str,
+    checkpoint: str,
+    table_dir: str,
+    once: bool = True,
+    max_files_per_trigger: int = 100,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Running (course, teacher) line counts; unparseable lines count under a null pair."""
     seg = url_segments("value")
-    pairs = read_line_stream(spark, source).select(seg["course"].alias("course"), seg["teacher"].alias("teacher"))
+    pairs = read_line_stream(spark, source, max_files_per_trigger).select(seg["course"].alias("course"), seg["teacher"].alias("teacher"))
     counts = pairs.groupBy("course", "teacher").agg(F.count(F.lit(1)).alias("n"))
-    return _start_counts(counts, "url_segment_count", checkpoint, table_dir, once)
+    return _start_counts(counts, "url_segment_count", checkpoint, table_dir, once, state_partitions)
 
 
 def start_clean_lines(
-    spark: SparkSession, source: str, checkpoint: str, output_dir: str, min_length: int = 5, once: bool = True
+    spark: SparkSession,
+    source: str,
+    checkpoint: str,
+    output_dir: str,
+    min_length: int = 5,
+    once: bool = True,
+    max_files_per_trigger: int = 100,
 ) -> StreamingQuery:
     """Append lines longer than ``min_length`` code points to ``output_dir`` (Parquet), each once."""
-    kept_lines = read_line_stream(spark, source).filter(code_point_length("value") > min_length)
+    kept_lines = read_line_stream(spark, source, max_files_per_trigger).filter(code_point_length("value") > min_length)
     return _start(kept_lines, "clean_lines", checkpoint, lambda w: w.format("parquet").option("path", output_dir), "append", once)
 
 
-def start_user_day_count(spark: SparkSession, source: str, checkpoint: str, table_dir: str, once: bool = True) -> StreamingQuery:
+def start_user_day_count(
+    spark: SparkSession,
+    source: str,
+    checkpoint: str,
+    table_dir: str,
+    once: bool = True,
+    max_files_per_trigger: int = 100,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Per user: distinct active days and the latest day, late lines included.
 
     Valid ``(user_id, day)`` pairs are de-duplicated in state (no watermark: a late day must
     still count), then counted per user.
     """
-    valid = with_user_day(read_line_stream(spark, source)).filter("valid").select("user_id", "day")
+    valid = with_user_day(read_line_stream(spark, source, max_files_per_trigger)).filter("valid").select("user_id", "day")
     days = valid.dropDuplicates(["user_id", "day"])
     per_user = days.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_days"), F.max("day").alias("last_day"))
-    return _start_counts(per_user, "user_day_count", checkpoint, table_dir, once)
+    return _start_counts(per_user, "user_day_count", checkpoint, table_dir, once, state_partitions)
