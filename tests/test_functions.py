@@ -73,6 +73,7 @@ def test_lengths_in_code_points_and_utf16(spark):
     assert got["12345"] == (5, 5)
 
 
+# access-log lines made up for the test, odd forms included
 URL_CASES = [
     ("http://java.cc.com/zs", ("java", "zs")),
     ("http://java.cc.com/zs/", ("java", "zs")),
@@ -115,6 +116,7 @@ def test_url_segments_native_and_pandas_agree_on_access_log(spark, odd):
         assert (r.s.course, r.s.teacher) == (p["course"], p["teacher"]), r.value
 
 
+# user/day lines made up for the test, invalid forms included
 USER_DAY_CASES = [
     ("id000001234,2018-03-01", ("id000001234", dt.date(2018, 3, 1))),
     ("id01, 2018-03-02", ("id01", dt.date(2018, 3, 2))),

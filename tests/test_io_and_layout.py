@@ -19,7 +19,7 @@ from keyline.sources.values import from_values
 
 @pytest.fixture()
 def text_dir(tmp_path):
-    # the small word, URL and user/day files the classic examples use
+    # small word, URL and user/day files, made up for the test
     files = {
         "word1.txt": "hello world\nhello spark",
         "word2.txt": "hello world\nhello spark",

@@ -9,6 +9,9 @@ from keyline.plans.words import count_words
 from keyline.streaming import text_streams
 
 
+# every line written by these tests is made up for the test
+
+
 def _write_file(spark, folder, rows):
     pdf = pd.DataFrame(rows, columns=["path", "line_no", "value"])
     spark.createDataFrame(pdf, "path string, line_no bigint, value string").coalesce(1).write.parquet(folder)
