@@ -5,6 +5,7 @@ from keyline.sources.text import (
     num_partitions,
     read_text,
     records_as_text,
+    rows_in_order,
     select_files,
     with_min_splits,
     write_records,
@@ -22,6 +23,7 @@ __all__ = [
     "read_table",
     "read_text",
     "records_as_text",
+    "rows_in_order",
     "select_files",
     "slice_of",
     "table_path",

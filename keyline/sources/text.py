@@ -68,3 +68,12 @@ def records_as_text(df: DataFrame, columns: list[str] | None = None) -> DataFram
 def write_records(df: DataFrame, path: str, columns: list[str] | None = None) -> str:
     """Write each row as a ``(c1,c2,...)`` line into a new folder; fails if ``path`` exists."""
     return write_text(records_as_text(df, columns), path)
+
+
+def rows_in_order(df: DataFrame, *order: str):
+    """Every row of ``df`` returned to the caller in ``order``, one partition at a time.
+
+    A range-partitioned sort puts each ordered run in one task; ``toLocalIterator`` then fetches
+    the partitions in turn, so the caller's memory holds one partition, never the whole result.
+    """
+    return df.orderBy(*order).toLocalIterator()

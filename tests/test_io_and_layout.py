@@ -187,3 +187,10 @@ def test_group_by_key_job_writes_four_partitions(spark, odd):
 def test_foreach_partition_job_summaries_cover_every_row(spark, odd):
     summaries = integers.foreach_partition(spark, odd)
     assert summaries.agg(F.sum("rows")).first()[0] == spark.read.parquet(f"{odd}/ints_a.parquet").count()
+
+
+def test_rows_in_order_streams_every_row(spark):
+    from keyline.sources import rows_in_order
+
+    df = from_values(spark, [5, 3, 9, 1], num_slices=2).select("pos", "v").repartition(3)
+    assert [r.v for r in rows_in_order(df, "v")] == [1, 3, 5, 9]
