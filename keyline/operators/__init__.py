@@ -16,7 +16,14 @@ from keyline.operators.aggregates import (
     reduce_by_key,
 )
 from keyline.operators.joins import cogroup, group_values, hot_keys, keyed_join, keys_in_all
-from keyline.operators.layout import checkpointed, coalesce_rows, foreach_partition, kept, repartition_rows
+from keyline.operators.layout import (
+    checkpointed,
+    coalesce_rows,
+    foreach_partition,
+    foreach_partition_batches,
+    kept,
+    repartition_rows,
+)
 from keyline.operators.ordering import (
     assign_contiguous_slices,
     take_first,
@@ -58,6 +65,7 @@ __all__ = [
     "fold_all",
     "fold_by_key",
     "foreach_partition",
+    "foreach_partition_batches",
     "group_records",
     "group_values",
     "heavy_hitters",

@@ -60,3 +60,17 @@ def foreach_partition(df: DataFrame, fn: Callable[[Iterator], None]) -> None:
     write to a name derived from the partition's content, not append.
     """
     df.foreachPartition(fn)
+
+
+def foreach_partition_batches(df: DataFrame, fn: Callable[[Iterator], None]) -> None:
+    """Run ``fn`` on the executors once per partition, with an iterator of its Arrow record
+    batches; the columnar form of :func:`foreach_partition` for side effects over many rows.
+
+    The same retry rule applies: ``fn`` must be idempotent.
+    """
+
+    def run(batches):
+        fn(batches)
+        return iter(())
+
+    df.mapInArrow(run, "_done boolean").write.format("noop").mode("overwrite").save()

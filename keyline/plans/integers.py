@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from keyline.operators import aggregates as agg_ops
 from keyline.operators.joins import keys_in_all
 from keyline.operators.layout import coalesce_rows as merge_partitions
-from keyline.operators.layout import foreach_partition as run_per_partition
+from keyline.operators.layout import foreach_partition_batches as run_per_partition
 from keyline.operators.layout import repartition_rows as spread_rows
 from keyline.operators.ordering import assign_contiguous_slices, take_first, top_values
 from keyline.operators.rows import map_partitions as run_over_partitions
@@ -199,19 +199,23 @@ def _summary_writer(folder: str):
     """Side effect for each partition: write one JSON summary file named after its content.
 
     The name comes from the partition's smallest ``pos``, so a retried task rewrites the same
-    file instead of adding a second one.
+    file instead of adding a second one. Batches are summed with Arrow kernels.
     """
 
-    def write(rows):
+    def write(batches):
+        import pyarrow.compute as pc
         from pyarrow import fs
 
         n = 0
         first = None
         total = 0
-        for row in rows:
-            n += 1
-            first = row["pos"] if first is None else min(first, row["pos"])
-            total += row["v"] or 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            n += batch.num_rows
+            low = pc.min(batch.column("pos")).as_py()
+            first = low if first is None else min(first, low)
+            total += pc.sum(batch.column("v")).as_py() or 0
         if n == 0:
             return
         filesystem, base = fs.FileSystem.from_uri(folder)
