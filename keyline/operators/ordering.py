@@ -33,10 +33,12 @@ def with_row_index(
     alone, so a recomputed partition gets the same indexes.
     """
     o = F.col(order)
-    lo = df.select(F.min(o)).scalar()
-    hi = df.select(F.max(o)).scalar()
-    width = F.greatest(F.lit(rows_per_bucket), F.ceil((hi - lo + 1) / F.lit(max_buckets)))
-    bucketed = df.withColumn("_b", F.floor((o - lo) / width))
+    # one small job for the value range, so bucket numbers are plain arithmetic on each row
+    lo, hi = df.agg(F.min(o), F.max(o)).first()
+    if lo is None:
+        return df.withColumn(name, F.lit(None).cast("long")).withColumn("_total", F.lit(0).cast("long"))
+    width = max(rows_per_bucket, -(-(hi - lo + 1) // max_buckets))
+    bucketed = df.withColumn("_b", F.floor((o - F.lit(lo)) / F.lit(width)).cast("long"))
     sizes = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
