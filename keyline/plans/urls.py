@@ -213,3 +213,13 @@ TEACHER_COURSE_COUNT_SQL = (
     "SELECT teacher, count(DISTINCT course) AS n_courses, count(*) AS n "
     f"FROM ({_PAIRS}) GROUP BY teacher"
 )
+
+
+def url_segment_count_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per (log file, course, teacher), for comparing files with each other."""
+    return _count_parsable(parsed_lines(spark, data_dir, ["path", "value"]), ["path", "course", "teacher"])
+
+
+URL_SEGMENT_COUNT_BY_FILE_SQL = (
+    f"SELECT path, course, teacher, count(*) AS n FROM ({_PARSED}) WHERE ok GROUP BY path, course, teacher"
+)

@@ -197,3 +197,23 @@ def approx_line_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     lines = read_lines(spark, data_dir, "word_lines", ["value"])
     lengths = lines.select(code_point_length("value").alias("len"))
     return approx_quantiles(lengths, "len", [0.5, 0.9, 0.99], accuracy=10_000, p_name="p", name="len")
+
+
+def word_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word of the word files: where it first occurs, by file name then line then position.
+
+    One aggregation keeping the smallest ``(path, line_no, idx)`` per word, combined per task, so
+    a very common word costs one partial row per task.
+    """
+    lines = word_file_lines(spark, data_dir, ["path", "line_no", "value"])
+    words_at = flat_map_words(lines, keep=["path", "line_no"], idx="idx")
+    first = words_at.groupBy("word").agg(F.min(F.struct("path", "line_no", "idx")).alias("_at"))
+    return first.select("word", F.col("_at.path").alias("path"), F.col("_at.line_no").alias("line_no"), F.col("_at.idx").alias("idx"))
+
+
+WORD_FIRST_SEEN_SQL = (
+    "SELECT word, arg_min(path, (path, line_no, idx)) AS path, arg_min(line_no, (path, line_no, idx)) AS line_no, "
+    "arg_min(idx, (path, line_no, idx)) AS idx FROM ("
+    f"SELECT path, line_no, CAST(unnest(range(len(w))) AS INTEGER) AS idx, unnest(w) AS word "
+    f"FROM (SELECT path, line_no, {_WORDS} AS w FROM word_lines WHERE {_IS_WORD_FILE})) GROUP BY word"
+)
