@@ -98,7 +98,17 @@ def user_days_ingest_report(spark: SparkSession, data_dir: str) -> tuple[DataFra
     its result is checkpointed and both writes and the counts read the saved rows. Returns the
     valid table read back and a report with valid, invalid and duplicate line counts.
     """
-    checked = checkpointed(validated_lines(spark, data_dir, ["path", "line_no", "value"]))
+    validated = validated_lines(spark, data_dir, ["path", "line_no", "value"])
+    # valid rows keep only their parsed pair, invalid rows only their raw line
+    slim = validated.select(
+        F.when(~F.col("valid"), F.col("path")).alias("path"),
+        F.when(~F.col("valid"), F.col("line_no")).alias("line_no"),
+        F.when(~F.col("valid"), F.col("value")).alias("value"),
+        "user_id",
+        "day",
+        "valid",
+    )
+    checked = checkpointed(slim)
     run = new_run_dir(spark, "user_days_ingest")
     valid = checked.filter("valid").select("user_id", "day")
     pairs = valid.distinct()

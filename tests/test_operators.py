@@ -11,6 +11,8 @@ from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from keyline.operators import (
@@ -292,3 +294,43 @@ def test_heavy_hitters_keep_awkward_keys_and_nulls(spark):
     assert set(got) == {p for p, c in exact.items() if c >= 0.05 * len(data)}
     skipped = {(r.course, r.teacher) for r in heavy_hitters(df, ["course", "teacher"], 0.05, k=20, skip_nulls=True).collect()}
     assert skipped == {("3:ab", "x:"), ("", "")}
+
+
+# -- properties: results do not depend on physical partitioning ----------------------------------
+
+_pair = st.tuples(st.sampled_from(["a", "b", "B", "", " b", None]), st.one_of(st.none(), st.integers(-5, 5)))
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(_pair, min_size=0, max_size=25), slices=st.integers(1, 4), parts=st.integers(1, 5))
+def test_seeded_fold_matches_a_python_model(spark, rows, slices, parts):
+    df = from_pairs(spark, rows, num_slices=slices).repartition(parts)
+    got = dict(rows_of(fold_by_key(df, "k", "v", zero=10)))
+    model: dict = defaultdict(lambda: [0, set()])
+    for i, (k, v) in enumerate(rows):
+        if v is not None:
+            model[k][0] += v
+            model[k][1].add(slice_of(i, len(rows), slices))
+    assert got == {k: total + 10 * len(seen) for k, (total, seen) in model.items()}
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(left=st.lists(_pair, max_size=15), right=st.lists(_pair, max_size=15), parts=st.integers(1, 4))
+def test_cogroup_matches_a_python_model(spark, left, right, parts):
+    a = spark.createDataFrame(left, "k string, v int").repartition(parts)
+    b = spark.createDataFrame(right, "k string, v int").repartition(parts)
+    got = {k: (x, y) for k, x, y in rows_of(cogroup(a, b, names=["x", "y"]))}
+
+    def sort_nulls_last(vals):
+        return sorted(v for v in vals if v is not None) + [None] * sum(v is None for v in vals)
+
+    keys = {k for k, _ in left} | {k for k, _ in right}
+    want = {
+        k: (sort_nulls_last([v for kk, v in left if kk == k]), sort_nulls_last([v for kk, v in right if kk == k]))
+        for k in keys
+    }
+    assert got == want
+
+
+def rows_of(df):
+    return [tuple(r) for r in df.collect()]
