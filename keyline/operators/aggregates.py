@@ -164,18 +164,44 @@ def distinct_values(df: DataFrame, *cols: str) -> DataFrame:
     return df.select(*cols).distinct()
 
 
-def group_records(df: DataFrame, key: str, order: str, name: str = "recs", columns: list[str] | None = None) -> DataFrame:
-    """Whole records gathered under their key, sorted by ``order`` (which leads each struct)."""
+def _chunk(order: str, chunk_size: int):
+    return F.floor(F.col(order) / F.lit(chunk_size)).cast("long")
+
+
+def group_records(
+    df: DataFrame, key: str, order: str, name: str = "recs", columns: list[str] | None = None, chunk_size: int = 100_000
+) -> DataFrame:
+    """Whole records gathered under their key, sorted by ``order`` (which leads each struct).
+
+    Built in two levels: records are first gathered and sorted per ``(key, order chunk)``, where a
+    chunk spans ``chunk_size`` consecutive ``order`` values, then the sorted chunks of each key
+    are put in order and concatenated. A hot key is sorted by many tasks, one chunk each; only
+    the final concatenation, whose output is the one row the result needs, runs in one task.
+    """
     cols = columns or df.columns
     fields = [order] + [c for c in cols if c != order]
-    return df.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
+    chunks = df.groupBy(key, _chunk(order, chunk_size).alias("_chunk")).agg(
+        F.sort_array(F.collect_list(F.struct(*fields))).alias("_part")
+    )
+    merged = chunks.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("_chunk", "_part"))).alias("_parts"))
+    return merged.select(key, F.flatten(F.transform("_parts", lambda p: p["_part"])).alias(name))
+
 
+def join_values_in_order(
+    df: DataFrame, key: str, order: str, value: str, sep: str = ",", name: str = "s", chunk_size: int = 100_000
+) -> DataFrame:
+    """Each key's values in ``order`` written in decimal and joined by ``sep``; null prints ``null``.
 
-def join_values_in_order(df: DataFrame, key: str, order: str, value: str, sep: str = ",", name: str = "s") -> DataFrame:
-    """Each key's values in ``order`` written in decimal and joined by ``sep``; null prints ``null``."""
-    gathered = df.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(order, value))).alias("_e"))
-    text = F.transform(F.col("_e"), lambda e: F.coalesce(e[value].cast("string"), F.lit("null")))
-    return gathered.select(key, F.array_join(text, sep).alias(name))
+    Two levels as in :func:`group_records`: each ``(key, order chunk)`` becomes one sorted piece of
+    text, then the pieces of a key are joined in chunk order.
+    """
+    text = F.coalesce(F.col(value).cast("string"), F.lit("null"))
+    chunks = df.groupBy(key, _chunk(order, chunk_size).alias("_chunk")).agg(
+        F.sort_array(F.collect_list(F.struct(F.col(order), text.alias("_t")))).alias("_e")
+    )
+    pieces = chunks.select(key, "_chunk", F.array_join(F.transform("_e", lambda e: e["_t"]), sep).alias("_piece"))
+    merged = pieces.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("_chunk", "_piece"))).alias("_pieces"))
+    return merged.select(key, F.array_join(F.transform("_pieces", lambda p: p["_piece"]), sep).alias(name))
 
 
 class MergeableAggregate:

@@ -334,3 +334,14 @@ def test_cogroup_matches_a_python_model(spark, left, right, parts):
 
 def rows_of(df):
     return [tuple(r) for r in df.collect()]
+
+
+def test_ordered_gathering_across_many_chunks(spark):
+    rows = [(p, "hot" if p % 3 else "cold", None if p % 7 == 0 else p * 10) for p in range(-20, 40)]
+    df = spark.createDataFrame(rows, "pos bigint, k string, v int").repartition(4)
+    got = dict(rows_of(join_values_in_order(df, "k", "pos", "v", chunk_size=4)))
+    for key in ("hot", "cold"):
+        want = ",".join("null" if v is None else str(v) for p, k, v in sorted(rows) if k == key)
+        assert got[key] == want
+    recs = dict(rows_of(group_records(df, "k", "pos", chunk_size=3)))
+    assert [r.pos for r in recs["hot"]] == [p for p, k, _ in sorted(rows) if k == "hot"]
