@@ -35,9 +35,3 @@ def record_text(df: DataFrame, columns: list[str] | None = None) -> Column:
         return parts[0]
     return F.concat(F.lit("("), F.concat_ws(",", *parts), F.lit(")"))
 
-
-def pair_text(key, value) -> Column:
-    """``(key,value)`` with ``null`` for a missing side; the common case of :func:`record_text`."""
-    k = key if isinstance(key, Column) else F.col(key)
-    v = value if isinstance(value, Column) else F.col(value)
-    return F.format_string("(%s,%s)", k, v)

@@ -33,24 +33,6 @@ def _pieces(value):
     return ok, course, teacher
 
 
-def url_parseable(value) -> Column:
-    """True when the line yields a (course, teacher) pair; never null for a non-null line."""
-    ok, _, _ = _pieces(value)
-    return ok
-
-
-def url_course(value) -> Column:
-    """Course of a line, null when unparseable."""
-    ok, course, _ = _pieces(value)
-    return F.when(ok, course)
-
-
-def url_teacher(value) -> Column:
-    """Teacher of a line, null when unparseable."""
-    ok, _, teacher = _pieces(value)
-    return F.when(ok, teacher)
-
-
 def url_segments(value) -> Column:
     """``struct(course, teacher)``; both fields null when the line is unparseable."""
     ok, course, teacher = _pieces(value)

@@ -37,12 +37,10 @@ from keyline.operators.rows import (
     flat_map_words,
     flatten_key,
     key_by,
-    map_batches,
     map_partitions,
     map_partitions_with_index,
     map_rows,
     map_values,
-    row_udf,
 )
 from keyline.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 
@@ -75,7 +73,6 @@ __all__ = [
     "key_by",
     "keyed_join",
     "keys_in_all",
-    "map_batches",
     "map_partitions",
     "map_partitions_with_index",
     "map_rows",
@@ -84,7 +81,6 @@ __all__ = [
     "reduce_all",
     "reduce_by_key",
     "repartition_rows",
-    "row_udf",
     "take_first",
     "top_k",
     "top_k_per_group",

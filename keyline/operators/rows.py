@@ -57,9 +57,6 @@ def flat_map_words(df: DataFrame, value: str = "value", keep: list[str] | None =
     return df.select(*keep, F.explode(words).alias(word))
 
 
-BatchFn = Callable[[pd.DataFrame], pd.DataFrame]
-
-
 def map_partitions(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
     """Run ``fn`` once per partition over its iterator of pandas batches.
 
@@ -70,16 +67,6 @@ def map_partitions(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame]], Iterato
     return df.mapInPandas(fn, schema)
 
 
-def map_batches(df: DataFrame, fn: BatchFn, schema: str) -> DataFrame:
-    """Apply a stateless ``fn`` to every pandas batch independently."""
-
-    def run(batches):
-        for pdf in batches:
-            yield fn(pdf)
-
-    return df.mapInPandas(run, schema)
-
-
 def map_partitions_with_index(
     df: DataFrame,
     fn: Callable[[int, pd.DataFrame], pd.DataFrame],
@@ -104,10 +91,3 @@ def map_partitions_with_index(
 
     return tagged.mapInPandas(run, schema)
 
-
-def row_udf(fn: Callable[[pd.Series], pd.DataFrame], return_type: str):
-    """Wrap a vectorised row function (Series in, DataFrame of fields out) as a struct pandas UDF.
-
-    The function sees Arrow batches, not single rows, and returns one output row per input row.
-    """
-    return F.pandas_udf(fn, return_type)
