@@ -223,3 +223,35 @@ def url_segment_count_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 URL_SEGMENT_COUNT_BY_FILE_SQL = (
     f"SELECT path, course, teacher, count(*) AS n FROM ({_PARSED}) WHERE ok GROUP BY path, course, teacher"
 )
+
+
+def course_line_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per course: its lines and their share of all parsable lines.
+
+    The total is a scalar subquery over the per-course counts (one row per course), so no task
+    ever sees more than the course table.
+    """
+    per_course = course_line_count(spark, data_dir)
+    total = per_course.select(F.sum("n")).scalar()
+    return per_course.select("course", "n", (F.col("n") / total).alias("share"))
+
+
+COURSE_LINE_SHARE_SQL = (
+    "SELECT course, n, n / sum(n) OVER () AS share FROM "
+    f"(SELECT course, count(*) AS n FROM ({_PAIRS}) GROUP BY course)"
+)
+
+
+def teacher_first_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per teacher: the first log file (by name) and line where it appears, over parsable lines."""
+    parsed = parsed_lines(spark, data_dir, ["path", "line_no", "value"])
+    first = parsed.groupBy("teacher").agg(F.min(F.struct("path", "line_no")).alias("_at"), F.count("course").alias("_ok"))
+    return first.filter(F.col("_ok") > 0).select(
+        "teacher", F.col("_at.path").alias("path"), F.col("_at.line_no").alias("line_no")
+    )
+
+
+TEACHER_FIRST_FILE_SQL = (
+    "SELECT teacher, arg_min(path, (path, line_no)) AS path, arg_min(line_no, (path, line_no)) AS line_no "
+    f"FROM ({_PARSED}) WHERE ok GROUP BY teacher"
+)

@@ -184,3 +184,26 @@ USER_LONGEST_STREAK_SQL = (
     "FROM (SELECT user_id, day, day - CAST(row_number() OVER (PARTITION BY user_id ORDER BY day) AS INTEGER) AS g "
     f"FROM (SELECT DISTINCT user_id, day FROM ({_VALID}))) GROUP BY user_id, g) WHERE r = 1"
 )
+
+
+def user_activity_gaps(spark: SparkSession, data_dir: str, min_gap_days: int = 7) -> DataFrame:
+    """Per user: how many breaks of more than ``min_gap_days`` days separate consecutive active
+    days, and the longest break (0 when the user was active on one day only).
+
+    ``lag`` over each user's distinct days, whose number the calendar bounds.
+    """
+    per_day = _user_days_with_invalid(spark, data_dir).groupBy("user_id", "day").agg(F.count("day").alias("_n"))
+    days = per_day.filter(F.col("_n") > 0).select("user_id", "day")
+    gap = F.datediff("day", F.lag("day").over(Window.partitionBy("user_id").orderBy("day")))
+    gaps = days.withColumn("_gap", gap)
+    return gaps.groupBy("user_id").agg(
+        F.count(F.when(F.col("_gap") > min_gap_days, 1)).alias("n_gaps"),
+        F.coalesce(F.max("_gap"), F.lit(0)).alias("longest_gap"),
+    )
+
+
+USER_ACTIVITY_GAPS_SQL = (
+    "SELECT user_id, count(*) FILTER (WHERE g > 7) AS n_gaps, CAST(coalesce(max(g), 0) AS INTEGER) AS longest_gap FROM ("
+    "SELECT user_id, CAST(day - lag(day) OVER (PARTITION BY user_id ORDER BY day) AS INTEGER) AS g "
+    f"FROM (SELECT DISTINCT user_id, day FROM ({_VALID}))) GROUP BY user_id"
+)
