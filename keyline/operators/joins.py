@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 JOIN_TYPES = ("inner", "left", "right", "full")
 
 
-def hot_keys(df: DataFrame, key: str, hot_share: float, rows_per_bucket: int) -> dict:
+def hot_keys(df: DataFrame, key: str, hot_share: float, rows_per_bucket: int, max_buckets: int = 10_000) -> dict:
     """Keys holding more than ``hot_share`` of the rows and more than ``rows_per_bucket`` rows,
-    each mapped to how many buckets its rows should be cut into.
+    each mapped to how many buckets its rows should be cut into (at most ``max_buckets``, which
+    bounds how often the other side's rows of the key are copied; buckets then grow instead).
 
     One count and one aggregation over the key column; the result has at most ``1 / hot_share``
     entries whatever the input size, so it is safe to bring to the driver and broadcast.
@@ -34,7 +35,7 @@ def hot_keys(df: DataFrame, key: str, hot_share: float, rows_per_bucket: int) ->
     total = df.count()
     threshold = max(float(rows_per_bucket), hot_share * total)
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > F.lit(threshold))
-    return {r[0]: -(-r[1] // rows_per_bucket) for r in counts.collect()}
+    return {r[0]: min(max_buckets, -(-r[1] // rows_per_bucket)) for r in counts.collect()}
 
 
 def _row_salt(df: DataFrame, buckets: Column) -> Column:
