@@ -217,3 +217,24 @@ WORD_FIRST_SEEN_SQL = (
     f"SELECT path, line_no, CAST(unnest(range(len(w))) AS INTEGER) AS idx, unnest(w) AS word "
     f"FROM (SELECT path, line_no, {_WORDS} AS w FROM word_lines WHERE {_IS_WORD_FILE})) GROUP BY word"
 )
+
+
+def word_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word length in code points: how many distinct words of the word files have it, and the
+    most frequent of them (ties by word) with its count.
+
+    Words are counted first; one more aggregation over the distinct words keeps, per length, the
+    smallest ``(-count, word)``, so no length gathers its words in a list.
+    """
+    counts = count_words(word_file_lines(spark, data_dir))
+    per_len = counts.groupBy(F.length("word").cast("int").alias("len")).agg(
+        F.count(F.lit(1)).alias("n_words"),
+        F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("word"))).alias("_best"),
+    )
+    return per_len.select("len", "n_words", F.col("_best.word").alias("top_word"), (-F.col("_best.neg_n")).alias("top_n"))
+
+
+WORD_LENGTH_HISTOGRAM_SQL = (
+    "SELECT CAST(length(word) AS INTEGER) AS len, count(*) AS n_words, arg_min(word, (-n, word)) AS top_word, "
+    f"max(n) AS top_n FROM ({WORD_COUNT_SQL}) GROUP BY length(word)"
+)
