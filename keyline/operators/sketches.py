@@ -3,7 +3,7 @@
 All three are mergeable summaries: every task builds a small summary of its rows and the
 summaries are merged, so neither a task nor the driver ever holds the data.
 
-- Distinct counts use HyperLogLog++ (``approx_count_distinct``).
+- Distinct counts use HyperLogLog sketches (``hll_sketch_agg``), mergeable across tasks.
 - Quantiles use Spark's ``percentile_approx`` summary; results are values found in the input.
 - Heavy hitters use the Misra-Gries summary with ``k`` counters per task, merged by adding
   counters. Each estimate is below the true count by at most ``N / (k + 1)`` in total, and the
@@ -21,9 +21,13 @@ from pyspark.sql import functions as F
 from keyline.operators.layout import checkpointed
 
 
-def approx_distinct(df: DataFrame, col: str, group: list[str] | None = None, rsd: float = 0.01, name: str = "est") -> DataFrame:
-    """Estimated number of distinct ``col`` values (per ``group``), relative std. error ``rsd``."""
-    est = F.approx_count_distinct(col, rsd).cast("double").alias(name)
+def approx_distinct(df: DataFrame, col: str, group: list[str] | None = None, lg_k: int = 14, name: str = "est") -> DataFrame:
+    """Estimated number of distinct non-null ``col`` values (per ``group``).
+
+    A HyperLogLog sketch with ``2 ** lg_k`` buckets per group (relative standard error about
+    ``1.04 / sqrt(2 ** lg_k)``, 0.8% at the default), built per task and merged.
+    """
+    est = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("double").alias(name)
     return df.groupBy(*group).agg(est) if group else df.agg(est)
 
 

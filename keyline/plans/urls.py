@@ -189,8 +189,8 @@ URL_PARSE_ROWS_SQL = (
 
 
 def approx_distinct_teachers_per_course(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct teachers per course (HyperLogLog++, ~1% error)."""
-    est = approx_distinct(parsed_lines(spark, data_dir), "teacher", group=["course"], rsd=0.01, name="est")
+    """Estimated distinct teachers per course (HyperLogLog sketch, ~1% error)."""
+    est = approx_distinct(parsed_lines(spark, data_dir), "teacher", group=["course"], name="est")
     return est.filter(F.col("est") > 0)
 
 

@@ -187,9 +187,9 @@ COPY_TEXT_DIR_SQL = "SELECT value FROM word_lines"
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated number of distinct words in the word files (HyperLogLog++, ~1% error)."""
+    """Estimated number of distinct words in the word files (HyperLogLog sketch, ~1% error)."""
     words = flat_map_words(word_file_lines(spark, data_dir), idx=None)
-    return approx_distinct(words, "word", rsd=0.01, name="est")
+    return approx_distinct(words, "word", name="est")
 
 
 def approx_line_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
