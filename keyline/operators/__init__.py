@@ -3,7 +3,9 @@
 from keyline.operators.aggregates import (
     MergeableAggregate,
     aggregate_all,
+    aggregate_all_python,
     aggregate_by_key,
+    aggregate_by_key_python,
     count_by_key,
     count_rows,
     distinct_values,
@@ -47,7 +49,9 @@ from keyline.operators.sketches import approx_distinct, approx_quantiles, heavy_
 __all__ = [
     "MergeableAggregate",
     "aggregate_all",
+    "aggregate_all_python",
     "aggregate_by_key",
+    "aggregate_by_key_python",
     "approx_distinct",
     "approx_quantiles",
     "assign_contiguous_slices",

@@ -241,3 +241,96 @@ def merge_aggregate(df: DataFrame, keys: list[str], agg: MergeableAggregate, col
     merged = states.groupBy(*keys).agg(*[_MERGERS[how](F.col(c)).alias(c) for c, how in agg.merge.items()])
     return agg.finish(merged, keys)
 
+
+
+def aggregate_by_key_python(
+    df: DataFrame,
+    key: str,
+    value: str,
+    zero,
+    seq: Callable,
+    comb: Callable,
+    acc_type: str = "bigint",
+    slice_col: str = "slice",
+    order: str = "pos",
+    name: str = "acc",
+) -> DataFrame:
+    """Per key, fold with arbitrary Python functions, the seed applied once per slice.
+
+    Within each ``(key, slice)`` the values, in ``order``, are folded with ``seq`` starting from a
+    fresh copy of ``zero``; the slice results of a key, in slice order, are then folded with
+    ``comb`` starting from the first. Neither function needs to be associative or commutative,
+    and the accumulator may have another type than the values (``acc_type``).
+
+    This is the slow path: each ``(key, slice)`` group is folded row by row in Python, so use
+    the named operations of :func:`aggregate_by_key` whenever they can express the fold. A
+    group is at most one slice of one key; the second level sees one row per slice.
+    """
+    import copy
+
+    key_type = df.schema[key].dataType.simpleString()
+    slice_type = df.schema[slice_col].dataType.simpleString()
+
+    def fold_slice(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(order, kind="stable")
+        acc = copy.deepcopy(zero)
+        for v in pdf[value].astype(object):
+            acc = seq(acc, None if pd.isna(v) else v)
+        return pd.DataFrame({key: [pdf[key].iloc[0]], slice_col: [pdf[slice_col].iloc[0]], "_acc": [acc]})
+
+    def merge_slices(pdf: pd.DataFrame) -> pd.DataFrame:
+        accs = pdf.sort_values(slice_col, kind="stable")["_acc"].tolist()
+        acc = accs[0]
+        for other in accs[1:]:
+            acc = comb(acc, other)
+        return pd.DataFrame({key: [pdf[key].iloc[0]], name: [acc]})
+
+    partials = df.select(key, slice_col, order, value).groupBy(key, slice_col).applyInPandas(
+        fold_slice, f"{key} {key_type}, {slice_col} {slice_type}, _acc {acc_type}"
+    )
+    return partials.groupBy(key).applyInPandas(merge_slices, f"{key} {key_type}, {name} {acc_type}")
+
+
+def aggregate_all_python(
+    df: DataFrame,
+    value: str,
+    zero,
+    seq: Callable,
+    comb: Callable,
+    acc_type: str = "bigint",
+    slice_col: str = "slice",
+    order: str = "pos",
+    num_slices: int | None = None,
+    name: str = "total",
+) -> DataFrame:
+    """Fold all values with arbitrary Python functions: each slice folds its values in ``order``
+    with ``seq`` from a fresh ``zero``; the merge starts from ``zero`` again and folds every slice
+    result in, in slice order, with ``comb``. Empty slices contribute ``zero``.
+
+    The slow path for folds the named operations of :func:`aggregate_all` cannot express; each
+    slice is folded by one Python task and the merge sees one row per slice.
+    """
+    import copy
+
+    slice_type = df.schema[slice_col].dataType.simpleString()
+
+    def fold_slice(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(order, kind="stable")
+        acc = copy.deepcopy(zero)
+        for v in pdf[value].astype(object):
+            acc = seq(acc, None if pd.isna(v) else v)
+        return pd.DataFrame({slice_col: [pdf[slice_col].iloc[0]], "_acc": [acc]})
+
+    partials = df.select(slice_col, order, value).groupBy(slice_col).applyInPandas(
+        fold_slice, f"{slice_col} {slice_type}, _acc {acc_type}"
+    )
+    every = _all_slices(df, slice_col, num_slices).select(F.col(slice_col).cast(slice_type).alias(slice_col))
+    filled = every.join(partials.withColumn("_empty", F.lit(False)), slice_col, "left").fillna({"_empty": True})
+
+    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+        acc = copy.deepcopy(zero)
+        for part, empty in pdf.sort_values(slice_col, kind="stable")[["_acc", "_empty"]].itertuples(index=False):
+            acc = comb(acc, copy.deepcopy(zero) if empty else part)
+        return pd.DataFrame({name: [acc]})
+
+    return filled.groupBy().applyInPandas(merge, f"{name} {acc_type}")

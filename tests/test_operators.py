@@ -345,3 +345,41 @@ def test_ordered_gathering_across_many_chunks(spark):
         assert got[key] == want
     recs = dict(rows_of(group_records(df, "k", "pos", chunk_size=3)))
     assert [r.pos for r in recs["hot"]] == [p for p, k, _ in sorted(rows) if k == "hot"]
+
+
+def test_python_fold_equals_named_fold_and_a_model(spark):
+    from keyline.operators import aggregate_by_key_python
+
+    df = from_pairs(spark, FOLD_INPUT + [("hive", None), (None, 4), (None, 5)], num_slices=3).repartition(2)
+    added = dict(rows_of(aggregate_by_key_python(df, "k", "v", 10, lambda a, v: a + (v or 0), lambda a, b: a + b)))
+    assert added == dict(rows_of(fold_by_key(df.filter("v is not null"), "k", "v", zero=10)))
+
+    # order-dependent functions: doubling then adding within a slice, subtracting across slices
+    def seq(acc, v):
+        return acc * 2 + (v or 0)
+
+    got = dict(rows_of(aggregate_by_key_python(df, "k", "v", 1, seq, lambda a, b: a - b)))
+    pairs = FOLD_INPUT + [("hive", None), (None, 4), (None, 5)]
+    per_slice: dict = defaultdict(dict)
+    for i, (k, v) in enumerate(pairs):
+        s = slice_of(i, len(pairs), 3)
+        per_slice[k][s] = seq(per_slice[k].get(s, 1), v)
+    want = {}
+    for k, parts in per_slice.items():
+        ordered = [parts[s] for s in sorted(parts)]
+        acc = ordered[0]
+        for other in ordered[1:]:
+            acc = acc - other
+        want[k] = acc
+    assert got == want
+
+
+def test_python_global_fold(spark):
+    from keyline.operators import aggregate_all_python
+
+    df = from_values(spark, [1, 2, 3, 4], num_slices=2)
+    assert rows_of(aggregate_all_python(df, "v", 100, lambda a, v: a + v, lambda a, b: a + b)) == [(310,)]
+    assert rows_of(aggregate_all_python(df, "v", 100, lambda a, v: a + v, lambda a, b: a - b)) == [(-110,)]
+    # empty slices still contribute their seed
+    two = from_values(spark, [1, 2], num_slices=1)
+    assert rows_of(aggregate_all_python(two, "v", 100, lambda a, v: a + v, lambda a, b: a + b, num_slices=4)) == [(503,)]
