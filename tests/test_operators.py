@@ -383,3 +383,11 @@ def test_python_global_fold(spark):
     # empty slices still contribute their seed
     two = from_values(spark, [1, 2], num_slices=1)
     assert rows_of(aggregate_all_python(two, "v", 100, lambda a, v: a + v, lambda a, b: a + b, num_slices=4)) == [(503,)]
+
+
+def test_seed_once_for_a_slice_larger_than_an_arrow_batch(spark):
+    from keyline.operators import aggregate_by_key_python
+
+    big = spark.range(25_000).select(F.col("id").alias("pos"), F.lit("a").alias("k"), F.lit(1).alias("v"), F.lit(0).alias("slice"))
+    assert rows_of(fold_by_key(big, "k", "v", zero=10)) == [("a", 25_010)]
+    assert rows_of(aggregate_by_key_python(big, "k", "v", 10, lambda a, v: a + v, lambda a, b: a + b)) == [("a", 25_010)]
