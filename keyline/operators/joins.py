@@ -50,6 +50,7 @@ def keyed_join(
     how: str = "inner",
     hot_share: float = 0.01,
     rows_per_bucket: int | None = 1_000_000,
+    presence: bool = False,
 ) -> DataFrame:
     """Join two keyed inputs on ``key`` (null-safe), splitting hot keys over several tasks.
 
@@ -58,7 +59,9 @@ def keyed_join(
     Every matching pair gives one row; unmatched rows of the kept sides get nulls.
 
     Hot keys are found first (a small job per side). Without any, this is one plain shuffled
-    join. With ``rows_per_bucket=None`` no hot-key handling is done.
+    join. With ``rows_per_bucket=None`` no hot-key handling is done. With ``presence`` two
+    boolean columns, ``left_present`` and ``right_present``, tell a missing side from a present
+    row whose values are null.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"how must be one of {JOIN_TYPES}")
@@ -70,11 +73,12 @@ def keyed_join(
 
     hot_left = hot_keys(left, key, hot_share, rows_per_bucket) if rows_per_bucket else {}
     hot_right = hot_keys(right, key, hot_share, rows_per_bucket) if rows_per_bucket else {}
+    flags = [F.col("_lkp").isNotNull().alias("left_present"), F.col("_rkp").isNotNull().alias("right_present")] if presence else []
     if not hot_left and not hot_right:
-        l = left.withColumnRenamed(key, "_lk")
-        r = right.withColumnRenamed(key, "_rk")
+        l = left.withColumnRenamed(key, "_lk").withColumn("_lkp", F.lit(True))
+        r = right.withColumnRenamed(key, "_rk").withColumn("_rkp", F.lit(True))
         joined = l.join(r, l["_lk"].eqNullSafe(r["_rk"]), how)
-        return joined.select(F.coalesce("_lk", "_rk").alias(key), *lcols, *rcols)
+        return joined.select(F.coalesce("_lk", "_rk").alias(key), *lcols, *rcols, *flags)
 
     # a key hot on both sides is split on the left and copied on the right
     entries = [(k, b, None) for k, b in hot_left.items()]
@@ -103,7 +107,7 @@ def keyed_join(
     split_right = F.coalesce(F.col("_rb"), F.col("_rb2")).isNotNull()
     # a copied row that met no partner in its bucket still met one in another bucket: drop it
     spurious = (split_left & F.col("_lkp").isNull()) | (split_right & F.col("_rkp").isNull())
-    return joined.filter(~spurious).select(F.coalesce("_lk", "_rk").alias(key), *lcols, *rcols)
+    return joined.filter(~spurious).select(F.coalesce("_lk", "_rk").alias(key), *lcols, *rcols, *flags)
 
 
 def _sorted_values(entries: Column, tag: int) -> Column:

@@ -391,3 +391,14 @@ def test_seed_once_for_a_slice_larger_than_an_arrow_batch(spark):
     big = spark.range(25_000).select(F.col("id").alias("pos"), F.lit("a").alias("k"), F.lit(1).alias("v"), F.lit(0).alias("slice"))
     assert rows_of(fold_by_key(big, "k", "v", zero=10)) == [("a", 25_010)]
     assert rows_of(aggregate_by_key_python(big, "k", "v", 10, lambda a, v: a + v, lambda a, b: a + b)) == [("a", 25_010)]
+
+
+@pytest.mark.parametrize("rows_per_bucket", [None, 1])
+def test_presence_flags_tell_missing_from_null(spark, rows_per_bucket):
+    # "a" is hot on the left when buckets hold one row, so both join paths are covered
+    l = spark.createDataFrame([("a", None), ("a", None), ("a", None), ("b", 1)], "k string, v int")
+    r = spark.createDataFrame([("a", 5), ("c", None)], "k string, w int")
+    got = sorted(rows_of(keyed_join(l, r, "k", "full", hot_share=0.4, rows_per_bucket=rows_per_bucket, presence=True)), key=repr)
+    assert got == sorted(
+        [("a", None, 5, True, True)] * 3 + [("b", 1, None, True, False), ("c", None, None, False, True)], key=repr
+    )
