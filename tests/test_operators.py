@@ -1,4 +1,4 @@
-"""Operators on small inputs built here, including the classic examples and odd rows.
+"""Operators on small inputs built here, hand-checked examples and odd rows included.
 
 Expected values are worked out by hand (or by a brute-force Python model) from the semantics of
 keyed records: null keys are keys, folds add their seed once per slice, groups keep duplicates.
@@ -163,7 +163,7 @@ def _join_sides(spark, left, right):
     "how,extra",
     [("inner", []), ("left", [("hive", 1, None)]), ("right", [("spark", None, 5)]), ("full", [("hive", 1, None), ("spark", None, 5)])],
 )
-def test_joins_on_the_classic_example(spark, how, extra):
+def test_joins_on_a_small_example(spark, how, extra):
     l, r = _join_sides(spark, LEFT, RIGHT)
     got = sorted(rows(keyed_join(l, r, "k", how)), key=repr)
     inner = [("scala", 2, 4), ("hadoop", 3, 2), ("hadoop", 3, 4)]
