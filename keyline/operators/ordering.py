@@ -23,8 +23,10 @@ def with_row_index(
     name: str = "row_index",
     rows_per_bucket: int = 1_000_000,
     max_buckets: int = 100_000,
+    total: str | None = None,
 ) -> DataFrame:
-    """Add the 0-based rank of each row by ``order``, a unique integer column, as ``name``.
+    """Add the 0-based rank of each row by ``order``, a unique integer column, as ``name``
+    (and the row count as ``total``, when named).
 
     Rows are cut into buckets of consecutive ``order`` values, each at most ``width`` values wide
     (so, ``order`` being unique, at most ``width`` rows). One shuffle ranks rows inside their
@@ -36,7 +38,8 @@ def with_row_index(
     # one small job for the value range, so bucket numbers are plain arithmetic on each row
     lo, hi = df.agg(F.min(o), F.max(o)).first()
     if lo is None:
-        return df.withColumn(name, F.lit(None).cast("long")).withColumn("_total", F.lit(0).cast("long"))
+        empty = df.withColumn(name, F.lit(None).cast("long"))
+        return empty.withColumn(total, F.lit(0).cast("long")) if total else empty
     width = max(rows_per_bucket, -(-(hi - lo + 1) // max_buckets))
     bucketed = df.withColumn("_b", F.floor((o - F.lit(lo)) / F.lit(width)).cast("long"))
     sizes = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
@@ -47,9 +50,12 @@ def with_row_index(
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
         F.sum("_n").over(everything).alias("_total"),
     )
+    if not total:
+        offsets = offsets.drop("_total")
     local = F.row_number().over(Window.partitionBy("_b").orderBy(o)) - 1
     ranked = bucketed.withColumn("_local", local).join(F.broadcast(offsets), "_b")
-    return ranked.withColumn(name, F.col("_offset") + F.col("_local")).drop("_b", "_local", "_offset")
+    out = ranked.withColumn(name, F.col("_offset") + F.col("_local")).drop("_b", "_local", "_offset")
+    return out.withColumnRenamed("_total", total) if total else out
 
 
 def assign_contiguous_slices(df: DataFrame, order, num_slices: int, name: str = "new_slice") -> DataFrame:
@@ -58,7 +64,7 @@ def assign_contiguous_slices(df: DataFrame, order, num_slices: int, name: str =
     Row ``r`` of ``N`` goes to slice ``floor(((r + 1) * num_slices - 1) / N)``, so slice sizes
     differ by at most one row and follow the order, as when a local list is distributed.
     """
-    indexed = with_row_index(df, order, "_r")
+    indexed = with_row_index(df, order, "_r", total="_total")
     slice_no = F.floor(((F.col("_r") + 1) * F.lit(num_slices) - 1) / F.col("_total")).cast("int")
     return indexed.withColumn(name, slice_no).drop("_r", "_total")
 
