@@ -7,8 +7,10 @@ as keyed records do when keys are plain values (``<=>`` instead of SQL ``=``). S
 Skew: a single key may hold a large share of one input. :func:`keyed_join` finds such hot keys
 with one aggregation per side, then splits each hot key's rows over several buckets and copies
 the other side's rows of that key into every bucket, so no single task joins the whole key.
-The hot-key table holds at most ``1 / hot_share`` keys per side, which bounds what is brought
-to the driver and broadcast; without hot keys the join is a plain shuffled join.
+A key is hot when it has more rows than one bucket holds and more than ``1 / max_hot_keys`` of
+its side, so the hot-key table holds at most ``max_hot_keys`` keys per side whatever the input
+size; that bounds what is brought to the driver and broadcast. Without hot keys the join is a
+plain shuffled join.
 
 Co-grouping first counts equal ``(key, input, value)`` triples (combined before the shuffle),
 then gathers one short list per key, so a hot key with repeated values travels as counts.
@@ -24,16 +26,16 @@ from pyspark.sql import functions as F
 JOIN_TYPES = ("inner", "left", "right", "full")
 
 
-def hot_keys(df: DataFrame, key: str, hot_share: float, rows_per_bucket: int, max_buckets: int = 10_000) -> dict:
-    """Keys holding more than ``hot_share`` of the rows and more than ``rows_per_bucket`` rows,
-    each mapped to how many buckets its rows should be cut into (at most ``max_buckets``, which
-    bounds how often the other side's rows of the key are copied; buckets then grow instead).
+def hot_keys(df: DataFrame, key: str, max_hot_keys: int, rows_per_bucket: int, max_buckets: int = 10_000) -> dict:
+    """Keys with more than ``rows_per_bucket`` rows and more than ``1 / max_hot_keys`` of all
+    rows, each mapped to how many buckets its rows should be cut into (at most ``max_buckets``,
+    which bounds how often the other side's rows of the key are copied; buckets then grow).
 
-    One count and one aggregation over the key column; the result has at most ``1 / hot_share``
+    One count and one aggregation over the key column; the result has at most ``max_hot_keys``
     entries whatever the input size, so it is safe to bring to the driver and broadcast.
     """
     total = df.count()
-    threshold = max(float(rows_per_bucket), hot_share * total)
+    threshold = max(float(rows_per_bucket), total / max_hot_keys)
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > F.lit(threshold))
     return {r[0]: min(max_buckets, -(-r[1] // rows_per_bucket)) for r in counts.collect()}
 
@@ -48,7 +50,7 @@ def keyed_join(
     right: DataFrame,
     key: str = "k",
     how: str = "inner",
-    hot_share: float = 0.01,
+    max_hot_keys: int = 10_000,
     rows_per_bucket: int | None = 1_000_000,
     presence: bool = False,
 ) -> DataFrame:
@@ -71,8 +73,8 @@ def keyed_join(
     if clash:
         raise ValueError(f"column names on both sides: {sorted(clash)}")
 
-    hot_left = hot_keys(left, key, hot_share, rows_per_bucket) if rows_per_bucket else {}
-    hot_right = hot_keys(right, key, hot_share, rows_per_bucket) if rows_per_bucket else {}
+    hot_left = hot_keys(left, key, max_hot_keys, rows_per_bucket) if rows_per_bucket else {}
+    hot_right = hot_keys(right, key, max_hot_keys, rows_per_bucket) if rows_per_bucket else {}
     flags = [F.col("_lkp").isNotNull().alias("left_present"), F.col("_rkp").isNotNull().alias("right_present")] if presence else []
     if not hot_left and not hot_right:
         l = left.withColumnRenamed(key, "_lk").withColumn("_lkp", F.lit(True))

@@ -193,7 +193,7 @@ def test_skew_split_join_equals_brute_force(spark, how, rows_per_bucket):
     right = [("hot", 100), ("hot", 101), (None, 102), ("", 103), ("y", 104)] + [("rhot", j) for j in range(30)]
     left += [("rhot", 7)]
     l, r = _join_sides(spark, left, right)
-    got = sorted(rows(keyed_join(l, r, "k", how, hot_share=0.05, rows_per_bucket=rows_per_bucket)), key=repr)
+    got = sorted(rows(keyed_join(l, r, "k", how, max_hot_keys=20, rows_per_bucket=rows_per_bucket)), key=repr)
     assert got == _brute_join(left, right, how)
 
 
@@ -398,7 +398,7 @@ def test_presence_flags_tell_missing_from_null(spark, rows_per_bucket):
     # "a" is hot on the left when buckets hold one row, so both join paths are covered
     l = spark.createDataFrame([("a", None), ("a", None), ("a", None), ("b", 1)], "k string, v int")
     r = spark.createDataFrame([("a", 5), ("c", None)], "k string, w int")
-    got = sorted(rows_of(keyed_join(l, r, "k", "full", hot_share=0.4, rows_per_bucket=rows_per_bucket, presence=True)), key=repr)
+    got = sorted(rows_of(keyed_join(l, r, "k", "full", max_hot_keys=2, rows_per_bucket=rows_per_bucket, presence=True)), key=repr)
     assert got == sorted(
         [("a", None, 5, True, True)] * 3 + [("b", 1, None, True, False), ("c", None, None, False, True)], key=repr
     )
