@@ -2,7 +2,7 @@
 
     python -m keyline list
     python -m keyline run words.word_count /data/lines --out /results/word_count
-    spark-submit --py-files keyline.zip -m keyline run keyed.join_full /data/pairs --out /results/jf
+    spark-submit --py-files keyline.zip keyline/__main__.py run keyed.join_full /data/pairs --out /results/jf
 
 ``run`` builds (or joins) a Spark session, runs ``keyline.plans.<module>.<job>(spark, data_dir)``
 and writes the result as Parquet to ``--out`` (a new folder), or prints the first rows.
