@@ -6,7 +6,6 @@ import datetime as dt
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from keyline.functions import (
     code_point_length,

@@ -6,7 +6,6 @@ keyed records: null keys are keys, folds add their seed once per slice, groups k
 
 from __future__ import annotations
 
-import itertools
 from collections import Counter, defaultdict
 
 import pandas as pd

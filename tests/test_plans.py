@@ -5,9 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from keyline.operators import cogroup, keys_in_all, top_k_per_group
+from keyline.operators import keys_in_all
 from keyline.plans import fields, integers, keyed, urls, userdays, words
-from pyspark.sql import functions as F
 
 
 def plan_of(df) -> str:
