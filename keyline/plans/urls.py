@@ -148,16 +148,23 @@ TOP_TEACHERS_PER_COURSE_SQL = (
 )
 
 
-def course_teachers(spark: SparkSession, data_dir: str) -> DataFrame:
+def course_teachers(spark: SparkSession, data_dir: str, prefix_chars: int = 2) -> DataFrame:
     """Per course: its lines and its distinct teachers, sorted.
 
     Pairs are counted first, so each teacher reaches its course's group once, not once per line.
+    Teachers are then sorted per (course, first ``prefix_chars`` characters): prefixes follow the
+    same code-point order as whole names, so putting the sorted pieces in prefix order gives the
+    sorted list, and a course with very many teachers is sorted by many tasks.
     """
     counts = pair_counts(spark, data_dir)
-    return counts.groupBy("course").agg(
-        F.sum("n").cast("long").alias("n"),
-        F.array_sort(F.collect_list("teacher")).alias("teachers"),
+    pieces = counts.groupBy("course", F.substring("teacher", 1, prefix_chars).alias("_prefix")).agg(
+        F.sum("n").alias("_n"), F.array_sort(F.collect_list("teacher")).alias("_sorted")
     )
+    merged = pieces.groupBy("course").agg(
+        F.sum("_n").cast("long").alias("n"),
+        F.array_sort(F.collect_list(F.struct("_prefix", "_sorted"))).alias("_pieces"),
+    )
+    return merged.select("course", "n", F.flatten(F.transform("_pieces", lambda p: p["_sorted"])).alias("teachers"))
 
 
 COURSE_TEACHERS_SQL = (
