@@ -401,3 +401,26 @@ def test_presence_flags_tell_missing_from_null(spark, rows_per_bucket):
     assert got == sorted(
         [("a", None, 5, True, True)] * 3 + [("b", 1, None, True, False), ("c", None, None, False, True)], key=repr
     )
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    left=st.lists(_pair, max_size=20),
+    right=st.lists(_pair, max_size=20),
+    how=st.sampled_from(["inner", "left", "right", "full"]),
+    split=st.booleans(),
+)
+def test_join_matches_brute_force_on_random_input(spark, left, right, how, split):
+    l = spark.createDataFrame(left, "k string, v int")
+    r = spark.createDataFrame(right, "k string, w int")
+    got = sorted(rows_of(keyed_join(l, r, "k", how, max_hot_keys=4, rows_per_bucket=2 if split else None)), key=repr)
+    assert got == _brute_join(left, right, how)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(a=st.lists(st.one_of(st.none(), st.integers(-3, 3)), max_size=15), b=st.lists(st.one_of(st.none(), st.integers(-3, 3)), max_size=15))
+def test_keys_in_all_matches_set_intersection(spark, a, b):
+    da = spark.createDataFrame([(x,) for x in a], "v int")
+    db = spark.createDataFrame([(x,) for x in b], "v int")
+    got = sorted((r.v for r in keys_in_all(da, db, key="v").collect()), key=repr)
+    assert got == sorted(set(a) & set(b), key=repr)
