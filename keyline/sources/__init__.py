@@ -4,6 +4,7 @@ from keyline.sources.tables import read_ints, read_lines, read_pairs, read_table
 from keyline.sources.text import (
     num_partitions,
     read_text,
+    read_text_lines,
     records_as_text,
     rows_in_order,
     select_files,
@@ -22,6 +23,7 @@ __all__ = [
     "read_pairs",
     "read_table",
     "read_text",
+    "read_text_lines",
     "records_as_text",
     "rows_in_order",
     "select_files",

@@ -7,7 +7,7 @@ replaces earlier results. Empty partitions write no file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyline.functions.records import record_text
@@ -77,3 +77,25 @@ def rows_in_order(df: DataFrame, *order: str):
     the partitions in turn, so the caller's memory holds one partition, never the whole result.
     """
     return df.orderBy(*order).toLocalIterator()
+
+
+def read_text_lines(spark: SparkSession, path, line_sep: str | None = None) -> DataFrame:
+    """Text files as a line table ``(path, line_no, value)``, ``line_no`` 0-based within each file.
+
+    A large file is read as several blocks by several tasks. Each line belongs to the block it
+    starts in, and a block's lines reach its task in file order, so a line's number is the
+    number of lines in the file's earlier blocks plus its position in its own block. The
+    per-block table (one row per block) carries the offsets; nothing is shuffled by line.
+    """
+    reader = spark.read.option("lineSep", line_sep) if line_sep else spark.read
+    raw = reader.text(path).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        "value",
+        F.monotonically_increasing_id().alias("_id"),
+    )
+    blocks = raw.groupBy("path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    lines = raw.join(offsets, ["path", "_block"])
+    return lines.select("path", (F.col("_offset") + F.col("_id") - F.col("_first")).alias("line_no"), "value")

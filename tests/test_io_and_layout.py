@@ -194,3 +194,29 @@ def test_rows_in_order_streams_every_row(spark):
 
     df = from_values(spark, [5, 3, 9, 1], num_slices=2).select("pos", "v").repartition(3)
     assert [r.v for r in rows_in_order(df, "v")] == [1, 3, 5, 9]
+
+
+def test_text_files_become_a_line_table_with_exact_line_numbers(spark, tmp_path):
+    from keyline.sources import read_text_lines
+
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    # made-up log files: long enough to be read as several blocks each
+    expected = {}
+    for f in range(3):
+        lines = [f"http://c{f}.site.example/t{i % 17}" + ("" if i % 5 else "?ref=" + "x" * (i % 40)) for i in range(3000)]
+        lines[7] = ""
+        text = "\n".join(lines)
+        (folder / f"access-{f}.log").write_text(text)
+        expected[f"access-{f}.log"] = lines
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        table = read_text_lines(spark, str(folder))
+        assert table.rdd.getNumPartitions() > 3
+        got = table.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(got) == sum(len(v) for v in expected.values())
+    for row in got:
+        assert expected[row.path.rsplit("/", 1)[1]][row.line_no] == row.value
