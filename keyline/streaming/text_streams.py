@@ -31,13 +31,19 @@ LINE_SCHEMA = "path string, line_no bigint, value string"
 BATCH_COL = "_batch"
 
 
-def read_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 100) -> DataFrame:
-    """New line files under ``source`` (a folder or glob) as a stream of ``(path, line_no, value)``."""
-    return (
-        spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source)
-    )
+def read_line_stream(
+    spark: SparkSession, source: str, max_files_per_trigger: int = 100, source_format: str = "parquet"
+) -> DataFrame:
+    """New files under ``source`` (a folder or glob) as a stream of ``(path, line_no, value)``.
+
+    ``parquet`` reads line files that already carry ``path`` and ``line_no``; ``text`` reads raw
+    text files, one row per line, with the file's full path as ``path`` and no line number.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+    if source_format == "text":
+        raw = reader.text(source)
+        return raw.select(F.col("_metadata.file_path").alias("path"), F.lit(None).cast("long").alias("line_no"), "value")
+    return reader.schema(LINE_SCHEMA).parquet(source)
 
 
 def _append_changes(table_dir: str):
@@ -88,13 +94,20 @@ def start_word_count(
     source: str,
     checkpoint: str,
     table_dir: str,
-    pattern: str = "in/word*.txt",
+    pattern: str | None = "in/word*.txt",
     once: bool = True,
     max_files_per_trigger: int = 100,
     state_partitions: int | None = None,
+    source_format: str = "parquet",
 ) -> StreamingQuery:
-    """Running word counts over lines of files matching ``pattern``; words as in the batch job."""
-    lines = read_line_stream(spark, source, max_files_per_trigger).filter(path_matches("path", pattern))
+    """Running word counts over lines of files matching ``pattern``; words as in the batch job.
+
+    For raw text files (``source_format="text"``) select the files with the ``source`` glob and
+    pass ``pattern=None``.
+    """
+    lines = read_line_stream(spark, source, max_files_per_trigger, source_format)
+    if pattern:
+        lines = lines.filter(path_matches("path", pattern))
     counts = flat_map_words(lines, idx=None).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return _start_counts(counts, "word_count", checkpoint, table_dir, once, state_partitions)
 

@@ -69,3 +69,14 @@ def test_url_stream_counts_unparseable_apart(spark, tmp_path):
     text_streams.start_url_segment_count(spark, f"{src}/*", ckpt, table).awaitTermination()
     got = {(r.course, r.teacher): r.n for r in text_streams.current_counts(spark, table, ["course", "teacher"], ["n"]).collect()}
     assert got == {("java", "zs"): 2, (None, None): 1}
+
+
+def test_word_count_stream_over_raw_text_files(spark, tmp_path):
+    src, ckpt, table = tmp_path / "in", str(tmp_path / "ckpt"), str(tmp_path / "table")
+    src.mkdir()
+    for i in (1, 2, 3):
+        (src / f"word{i}.txt").write_text("hello world\nhello spark")
+    (src / "notes.txt").write_text("hello nobody")
+    q = text_streams.start_word_count(spark, f"{src}/word*.txt", ckpt, table, pattern=None, source_format="text")
+    q.awaitTermination()
+    assert _as_dict(text_streams.current_counts(spark, table, ["word"], ["n"]), "word", "n") == {"hello": 6, "world": 3, "spark": 3}
