@@ -120,10 +120,11 @@ def start_url_segment_count(
     once: bool = True,
     max_files_per_trigger: int = 100,
     state_partitions: int | None = None,
+    source_format: str = "parquet",
 ) -> StreamingQuery:
     """Running (course, teacher) line counts; unparseable lines count under a null pair."""
     seg = url_segments("value")
-    pairs = read_line_stream(spark, source, max_files_per_trigger).select(seg["course"].alias("course"), seg["teacher"].alias("teacher"))
+    pairs = read_line_stream(spark, source, max_files_per_trigger, source_format).select(seg["course"].alias("course"), seg["teacher"].alias("teacher"))
     counts = pairs.groupBy("course", "teacher").agg(F.count(F.lit(1)).alias("n"))
     return _start_counts(counts, "url_segment_count", checkpoint, table_dir, once, state_partitions)
 
@@ -136,9 +137,10 @@ def start_clean_lines(
     min_length: int = 5,
     once: bool = True,
     max_files_per_trigger: int = 100,
+    source_format: str = "parquet",
 ) -> StreamingQuery:
     """Append lines longer than ``min_length`` code points to ``output_dir`` (Parquet), each once."""
-    kept_lines = read_line_stream(spark, source, max_files_per_trigger).filter(code_point_length("value") > min_length)
+    kept_lines = read_line_stream(spark, source, max_files_per_trigger, source_format).filter(code_point_length("value") > min_length)
     return _start(kept_lines, "clean_lines", checkpoint, lambda w: w.format("parquet").option("path", output_dir), "append", once)
 
 
@@ -150,13 +152,14 @@ def start_user_day_count(
     once: bool = True,
     max_files_per_trigger: int = 100,
     state_partitions: int | None = None,
+    source_format: str = "parquet",
 ) -> StreamingQuery:
     """Per user: distinct active days and the latest day, late lines included.
 
     Valid ``(user_id, day)`` pairs are de-duplicated in state (no watermark: a late day must
     still count), then counted per user.
     """
-    valid = with_user_day(read_line_stream(spark, source, max_files_per_trigger)).filter("valid").select("user_id", "day")
+    valid = with_user_day(read_line_stream(spark, source, max_files_per_trigger, source_format)).filter("valid").select("user_id", "day")
     days = valid.dropDuplicates(["user_id", "day"])
     per_user = days.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_days"), F.max("day").alias("last_day"))
     return _start_counts(per_user, "user_day_count", checkpoint, table_dir, once, state_partitions)
