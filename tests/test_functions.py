@@ -173,3 +173,12 @@ def test_word_file_glob(spark, path, hit):
 def test_glob_to_regex():
     assert glob_to_regex("in/word*.txt") == r"^in/word[^/]*\.txt$"
     assert glob_to_regex("a?[!x].md") == r"^a[^/][^x]\.md$"
+
+
+def test_record_text_of_nested_groups(spark):
+    df = spark.createDataFrame(
+        [("a", [(1, "a", 2), (3, "a", None)]), (None, [])],
+        "k string, recs array<struct<pos:bigint,k:string,v:int>>",
+    )
+    got = sorted(r.t for r in df.select(record_text(df).alias("t")).collect())
+    assert got == ["(a,[(1,a,2), (3,a,null)])", "(null,[])"]
