@@ -26,15 +26,23 @@ from pyspark.sql import functions as F
 JOIN_TYPES = ("inner", "left", "right", "full")
 
 
-def hot_keys(df: DataFrame, key: str, max_hot_keys: int, rows_per_bucket: int, max_buckets: int = 10_000) -> dict:
+def hot_keys(
+    df: DataFrame, key: str, max_hot_keys: int, rows_per_bucket: int | str = "auto", max_buckets: int = 10_000
+) -> dict:
     """Keys with more than ``rows_per_bucket`` rows and more than ``1 / max_hot_keys`` of all
     rows, each mapped to how many buckets its rows should be cut into (at most ``max_buckets``,
     which bounds how often the other side's rows of the key are copied; buckets then grow).
 
-    One count and one aggregation over the key column; the result has at most ``max_hot_keys``
-    entries whatever the input size, so it is safe to bring to the driver and broadcast.
+    ``rows_per_bucket="auto"`` takes the average shuffle partition (rows over
+    ``spark.sql.shuffle.partitions``, at least 100,000 rows): a key larger than that would make
+    one task slower than all others. One count and one aggregation over the key column; the
+    result has at most ``max_hot_keys`` entries whatever the input size, so it is safe to bring
+    to the driver and broadcast.
     """
     total = df.count()
+    if rows_per_bucket == "auto":
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows_per_bucket = max(100_000, -(-total // partitions))
     threshold = max(float(rows_per_bucket), total / max_hot_keys)
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > F.lit(threshold))
     return {r[0]: min(max_buckets, -(-r[1] // rows_per_bucket)) for r in counts.collect()}
@@ -51,7 +59,7 @@ def keyed_join(
     key: str = "k",
     how: str = "inner",
     max_hot_keys: int = 10_000,
-    rows_per_bucket: int | None = 1_000_000,
+    rows_per_bucket: int | str | None = "auto",
     presence: bool = False,
 ) -> DataFrame:
     """Join two keyed inputs on ``key`` (null-safe), splitting hot keys over several tasks.
@@ -61,7 +69,8 @@ def keyed_join(
     Every matching pair gives one row; unmatched rows of the kept sides get nulls.
 
     Hot keys are found first (a small job per side). Without any, this is one plain shuffled
-    join. With ``rows_per_bucket=None`` no hot-key handling is done. With ``presence`` two
+    join. ``rows_per_bucket`` sizes the buckets (``"auto"``: the average shuffle partition, see
+    :func:`hot_keys`); with ``None`` no hot-key handling is done. With ``presence`` two
     boolean columns, ``left_present`` and ``right_present``, tell a missing side from a present
     row whose values are null.
     """
