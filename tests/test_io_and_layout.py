@@ -220,3 +220,12 @@ def test_text_files_become_a_line_table_with_exact_line_numbers(spark, tmp_path)
     assert len(got) == sum(len(v) for v in expected.values())
     for row in got:
         assert expected[row.path.rsplit("/", 1)[1]][row.line_no] == row.value
+
+
+def test_line_table_of_crlf_files_without_final_newline(spark, tmp_path):
+    from keyline.sources import read_text_lines
+
+    # made-up user/day file with Windows line endings and no newline at the end
+    (tmp_path / "user_info.txt").write_bytes(b"id01,2018-03-01\r\nid01,2018-03-02\r\n\r\nid02,2018-03-04")
+    got = sorted((r.line_no, r.value) for r in read_text_lines(spark, str(tmp_path)).collect())
+    assert got == [(0, "id01,2018-03-01"), (1, "id01,2018-03-02"), (2, ""), (3, "id02,2018-03-04")]
