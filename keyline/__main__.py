@@ -5,7 +5,8 @@
     spark-submit --py-files keyline.zip keyline/__main__.py run keyed.join_full /data/pairs --out /results/jf
 
 ``run`` builds (or joins) a Spark session, runs ``keyline.plans.<module>.<job>(spark, data_dir)``
-and writes the result as Parquet to ``--out`` (a new folder), or prints the first rows.
+and writes the result as Parquet to ``--out`` (a new folder), or prints the first rows;
+``--explain`` prints the formatted physical plan first.
 """
 
 from __future__ import annotations
@@ -40,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir", help="folder holding the <table>.parquet inputs")
     run.add_argument("--out", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    run.add_argument("--explain", action="store_true", help="print the formatted physical plan first")
     run.add_argument("--conf", action="append", default=[], help="extra Spark setting key=value")
     args = parser.parse_args(argv)
 
@@ -60,6 +62,8 @@ def main(argv: list[str] | None = None) -> int:
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     result = jobs[args.job](spark, args.data_dir)
+    if args.explain:
+        result.explain("formatted")
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

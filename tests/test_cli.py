@@ -15,3 +15,9 @@ def test_run_writes_the_result(spark, odd, tmp_path):
     target = str(tmp_path / "count")
     assert main(["run", "integers.count_rows", odd, "--out", target]) == 0
     assert spark.read.parquet(target).first().n == spark.read.parquet(f"{odd}/ints_a.parquet").count()
+
+
+def test_explain_prints_the_plan(spark, odd, capsys):
+    assert main(["run", "keyed.top_keys", odd, "--explain", "--show", "3"]) == 0
+    out = capsys.readouterr().out
+    assert "Physical Plan" in out and "TakeOrderedAndProject" in out
