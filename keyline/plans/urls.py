@@ -262,3 +262,28 @@ TEACHER_FIRST_FILE_SQL = (
     "SELECT teacher, arg_min(path, (path, line_no)) AS path, arg_min(line_no, (path, line_no)) AS line_no "
     f"FROM ({_PARSED}) WHERE ok GROUP BY teacher"
 )
+
+
+def unparseable_line_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unparseable access-log lines counted by reason: ``empty`` (an empty line), ``one_field``
+    (fewer than two ``/`` fields once trailing empty fields are dropped) or ``dots_course`` (the
+    course field is made only of dots)."""
+    lines = read_lines(spark, data_dir, "access_lines", ["value"])
+    body = F.rtrim(F.col("value"), F.lit("/"))
+    reason = (
+        F.when(F.col("value") == "", "empty")
+        .when(F.instr(body, "/") == 0, "one_field")
+        .when(url_segments("value")["course"].isNull(), "dots_course")
+    )
+    # parsable lines fall into a null reason, dropped after counting (see _count_parsable)
+    counts = lines.select(reason.alias("reason")).groupBy("reason").agg(
+        F.count(F.lit(1)).alias("n"), F.count("reason").alias("_ok")
+    )
+    return counts.filter(F.col("_ok") > 0).drop("_ok")
+
+
+UNPARSEABLE_LINE_KINDS_SQL = (
+    "SELECT reason, count(*) AS n FROM (SELECT CASE WHEN value = '' THEN 'empty' "
+    "WHEN position('/' IN body) = 0 THEN 'one_field' WHEN NOT ok THEN 'dots_course' END AS reason "
+    f"FROM ({_PARSED})) WHERE reason IS NOT NULL GROUP BY reason"
+)
