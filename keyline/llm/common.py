@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.session import new_run_dir
@@ -66,9 +66,10 @@ def held_out(id_col: Column) -> Column:
 
 
 def labelled_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
-    """Up to ``per_label`` rows of each value of ``label``, chosen by a hash of ``id``."""
-    order = Window.partitionBy(label).orderBy(F.xxhash64("id"), "id")
-    return rows.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= per_label).drop("_n")
+    """About ``per_label`` rows of each value of ``label`` (all, if it has fewer), chosen by a hash of ``id``."""
+    sizes = rows.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))  # one row per label
+    share = F.pmod(F.xxhash64("id"), F.lit(1 << 32)) / float(1 << 32)
+    return rows.join(F.broadcast(sizes), label).filter(share * F.col("_n") < per_label).drop("_n")
 
 
 def text_blocks(texts: list[str], n: int) -> Iterator[tuple[np.ndarray, int, np.ndarray, np.ndarray]]:

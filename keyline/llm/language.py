@@ -47,13 +47,13 @@ def train_language_model(
     df: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang",
     bits: int = 16, docs_per_language: int = 3000,
 ) -> LanguageModel:
-    """Learn from the rows with a label: whole texts of up to ``docs_per_language`` per language.
+    """Learn from the rows with a label: whole texts of about ``docs_per_language`` per language.
 
     The sample is chosen by a hash of the id. Without any labelled row the model knows no language.
     """
     labelled = df.filter(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
-    chosen = labelled_sample(labelled.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")), "label", docs_per_language)
-    texts = id_and_text(labelled, id_col, text_col).join(chosen, "id")
+    texts = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("label"))
+    texts = labelled_sample(texts, "label", docs_per_language)
 
     def counter():
         def count(batch: dict) -> dict:
