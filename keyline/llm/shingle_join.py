@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.llm.common import documents, id_and_text, map_batches, stored
@@ -27,6 +27,7 @@ from keyline.llm.components import connected_components
 BLOCK_BYTES = 1 << 19
 FRAGMENTS = 8
 COUNT_ROW = 1 << 12
+SLOTS = 1 << 20
 
 _random = np.random.default_rng(2024)
 BYTE_VALUES = _random.integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
@@ -164,69 +165,84 @@ def near_duplicate_groups(
         return first_shingles
 
     id_type = rows.schema["id"].dataType.simpleString()
-    sets = stored(map_batches(rows, prefixes, f"id {id_type}, node long, n long, first array<long>"), "shingle-prefixes")
+    sets = stored(map_batches(rows, prefixes, f"id {id_type}, node long, n int, first array<long>"), "shingle-prefixes")
     nodes = sets.filter("n > 0").groupBy("node").agg(F.min("id").alias("id"))
-    postings = sets.filter("n > 0").select("node", "n", F.posexplode("first").alias("pos", "shingle")).distinct()
-    hubs = postings.groupBy("shingle").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub < last")
-    shared = stored(postings.join(hubs.select("shingle", "hub"), "shingle"), "shared-shingles")
-
-    compared = nodes.join(shared.select("node").distinct(), "node")
-    parts = stored(_fragments(rows, compared, width), "shingle-fragments")
-    sizes = shared.select("node", "n").distinct()
-    starred = shared.filter("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    links = linked_pairs(starred, sizes, parts, threshold)
+    postings = sets.filter("n > 0").select("node", "n", F.posexplode("first").alias("pos", "shingle"))
+    hubs = postings.groupBy("shingle").agg(F.min(F.struct("node", "n", "pos")).alias("hub"), F.max("node").alias("last"))
+    hubs = hubs.filter("hub.node < last").drop("last")
+    shared = stored(postings.join(hubs, "shingle").distinct(), "shared-shingles")
+
+    starred = shared.select(F.col("hub.node").alias("a"), F.col("hub.n").alias("n_a"), F.col("hub.pos").alias("pos_a"),
+                            F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("pos").alias("pos_b"))
+    links = linked_pairs(rows, nodes, starred.filter("a <> b"), width, threshold)
     groups = connected_components(links)
 
-    labelled = shared.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    labelled = shared.drop("hub").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     mixed_up = labelled.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
     open_rows = labelled.join(mixed_up.select("shingle"), "shingle", "left_semi")
-    left, right = (open_rows.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "pos", "group"))) for side in "ab")
-    overlap = F.least(F.col("n_a") - F.col("pos_a"), F.col("n_b") - F.col("pos_b"))
-    pairs = left.join(right, "shingle").filter(
-        (F.col("group_a") < F.col("group_b"))
-        & (F.col("n_a") * 100 >= F.col("n_b") * threshold)
-        & (F.col("n_b") * 100 >= F.col("n_a") * threshold)
-        & (overlap * (100 + threshold) >= (F.col("n_a") + F.col("n_b")) * threshold)
-    )
-    pairs = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-    more = linked_pairs(pairs, sizes, parts, threshold)
-    groups = connected_components(links.unionByName(more))
+    left = open_rows.select("shingle", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("pos").alias("pos_a"), F.col("group").alias("group_a"))
+    right = open_rows.select("shingle", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("pos").alias("pos_b"), F.col("group").alias("group_b"))
+    apart = left.join(right, (left["shingle"] == right["shingle"]) & (F.col("group_a") < F.col("group_b")) & _may_link(threshold))
+    groups = connected_components(links.unionByName(linked_pairs(rows, nodes, apart, width, threshold)))
 
     smallest = nodes.join(groups, "node").groupBy("group").agg(F.min("id").alias("component_id"))
     of_node = nodes.join(groups, "node", "left").join(smallest, "group", "left").select("node", F.coalesce("component_id", "id").alias("component_id"))
-    out = sets.select("id", "node", F.col("n").alias("n_shingles")).join(of_node, "node", "left")
+    out = sets.select("id", "node", F.col("n").cast("long").alias("n_shingles")).join(of_node, "node", "left")
     return out.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
 
 
+def _may_link(threshold: int) -> Column:
+    """Whether two sets can be similar enough, from their sizes and the places of the first shared shingle.
+
+    Of a pair that links, the first shingle in the global order that both hold passes.
+    """
+    most = F.least(F.col("n_a") - F.col("pos_a"), F.col("n_b") - F.col("pos_b"))
+    return most * (100 + threshold) >= (F.col("n_a") + F.col("n_b")) * threshold
+
+
 def _fragments(rows: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """The shingles of each node in ``FRAGMENTS`` parts of the global order: (node, part, shingles)."""
+    """The shingles of each node in ``FRAGMENTS`` parts of the global order: (node, part, shingles).
+
+    A table of fixed size tells most texts of no node apart before they are hashed, so that texts
+    needn't be shuffled; the node itself decides.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS)).cast("int").alias("slot")
+    wanted = np.zeros(SLOTS, bool)
+    wanted[nodes.select(slot).distinct().toPandas()["slot"]] = True
 
     def fragments():
         def cut(batch: dict) -> dict:
-            out = {"node": [], "part": [], "shingles": []}
-            for node, shingles in zip(batch["node"], shingle_sets(batch["text"], width), strict=True):
+            out = {"id": [], "part": [], "shingles": []}
+            chosen = [(i, t) for i, t, s in zip(batch["id"], batch["text"], batch["slot"], strict=True) if wanted[s]]
+            for number, shingles in zip([i for i, _ in chosen], shingle_sets([t for _, t in chosen], width), strict=True):
                 ends = np.searchsorted(shingles, [(k << 61) - (1 << 63) for k in range(1, FRAGMENTS)])
                 for part, own in enumerate(np.split(shingles, ends)):
-                    out["node"].append(node)
+                    out["id"].append(number)
                     out["part"].append(part)
                     out["shingles"].append(own)
             return out
 
         return cut
 
-    return map_batches(rows.join(nodes, "id").select("node", "text"), fragments, "node long, part int, shingles array<long>")
+    id_type = rows.schema["id"].dataType.simpleString()
+    parts = map_batches(rows.select("id", "text", slot), fragments, f"id {id_type}, part int, shingles array<long>")
+    return parts.join(nodes, "id").select("node", "part", "shingles")
+
 
+def linked_pairs(rows: DataFrame, nodes: DataFrame, shared: DataFrame, width: int, threshold: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough: overlaps are counted per fragment, then summed.
 
-def linked_pairs(pairs: DataFrame, sizes: DataFrame, parts: DataFrame, threshold: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough: overlaps are counted per fragment, then summed."""
-    n_a, n_b = (sizes.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}")) for c in "ab")
-    near = pairs.join(n_a, "a").join(n_b, "b")
-    near = near.filter("n_a * 100 >= n_b * {0} and n_b * 100 >= n_a * {0}".format(threshold))
-    of_b = near.join(parts.withColumnRenamed("shingles", "of_b"), near["b"] == parts["node"]).drop("node")
-    both = of_b.join(parts.select(F.col("node").alias("a"), "part", "shingles"), ["a", "part"])
-    partial = both.select("a", "b", "n_a", "n_b", F.size(F.array_intersect("shingles", "of_b")).alias("common"))
+    ``shared`` holds a row (a, n_a, pos_a, b, n_b, pos_b) for each early shingle that two nodes share.
+    """
+    pairs = stored(shared.filter(_may_link(threshold)).select("a", "b", "n_a", "n_b").distinct(), "pairs-to-compare")
+    involved = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
+    parts = stored(_fragments(rows, involved, width), "shingle-fragments")
+    of_b = pairs.join(parts.select(F.col("node").alias("b"), "part", F.col("shingles").alias("of_b")), "b")
+    both = of_b.join(parts.select(F.col("node").alias("a"), "part", F.col("shingles").alias("of_a")), ["a", "part"])
+    partial = both.select("a", "b", "n_a", "n_b", F.size(F.array_intersect("of_a", "of_b")).alias("common"))
     total = partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common"))
-    return stored(total.filter(F.col("common") * (100 + threshold) >= (F.col("n_a") + F.col("n_b")) * threshold).select("a", "b"), "similar-pairs")
+    alike = F.col("common") * (100 + threshold) >= (F.col("n_a") + F.col("n_b")) * threshold
+    return stored(total.filter(alike).select("a", "b"), "similar-pairs")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

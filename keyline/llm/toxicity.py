@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.llm.common import held_out, id_and_text, labelled_sample, map_batches, ngram_buckets, text_blocks
+from keyline.llm.common import documents, held_out, id_and_text, labelled_sample, map_batches, ngram_buckets, text_blocks
 from keyline.sources.tables import read_table
 
 SIZES = (4, 5)
@@ -53,18 +53,18 @@ def distinct_buckets(texts: list[str | None], bits: int, used: np.ndarray | None
 
 
 def train_toxicity_model(
-    df: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-    bits: int = 18, docs_per_label: int = 4000, features: int = 20_000, steps: int = 300,
+    df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+    bits: int = 18, docs_per_label: int = 3000, features: int = 2000, steps: int = 300,
 ) -> ToxicityModel:
-    """Learn from rows labelled 0 or 1: whole texts of up to ``docs_per_label`` of each.
+    """Learn from the texts of ``df`` that ``labels`` (<id_col>, <label_col>) marks 0 or 1.
 
-    The sample is chosen by a hash of the id; n-gram buckets are counted and extracted in Spark.
-    What reaches the caller is bounded by 2^bits counts and by docs_per_label x features. With a
-    label missing from the rows, the model gives every text the same score.
+    Uses the whole texts of about ``docs_per_label`` rows of each label, chosen by a hash of the id;
+    n-gram buckets are counted and extracted in Spark. What reaches the caller is bounded by 2^bits
+    counts and by docs_per_label x features. With a label missing, every text gets the same score.
     """
-    labelled = df.filter(F.col(label_col).isin(0, 1))
-    chosen = labelled_sample(labelled.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")), "label", docs_per_label)
-    texts = id_and_text(labelled, id_col, text_col).join(chosen, "id").select("text", "label")
+    marked = labels.filter(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+    chosen = labelled_sample(marked, "label", docs_per_label)
+    texts = id_and_text(df, id_col, text_col).join(F.broadcast(chosen), "id").select("text", "label")
 
     def counter():
         def count(batch: dict) -> dict:
@@ -106,23 +106,32 @@ def train_toxicity_model(
 
     rows = map_batches(texts, extractor, "label int, buckets array<int>").toPandas()
     y = rows["label"].to_numpy(float)
-    owner = np.repeat(np.arange(len(rows)), rows["buckets"].map(len))
-    column = np.concatenate([*rows["buckets"], np.zeros(0, int)]).astype(int)
-    weights, constant = _fit(owner, column, ratio, y, 1 << bits, steps)
+    sizes = rows["buckets"].map(len).to_numpy()
+    column = np.concatenate([*rows["buckets"], np.zeros(0, np.int32)]).astype(np.intp)
+    del rows
+    weights, constant = _fit(sizes, column, ratio, y, steps)
     return ToxicityModel((weights * ratio * used).astype(np.float32), constant, bits)
 
 
-def _fit(owner: np.ndarray, column: np.ndarray, ratio: np.ndarray, y: np.ndarray, width: int, steps: int) -> tuple[np.ndarray, float]:
-    """Logistic regression by gradient steps with momentum; both labels weigh the same."""
-    value = ratio[column]
+def _fit(sizes: np.ndarray, column: np.ndarray, ratio: np.ndarray, y: np.ndarray, steps: int) -> tuple[np.ndarray, float]:
+    """Logistic regression by gradient steps with momentum; both labels weigh the same.
+
+    Row i has the features ``column[sum(sizes[:i])]`` and the ``sizes[i] - 1`` after it.
+    """
+    ends = np.cumsum(sizes)
+
+    def by_row(values: np.ndarray) -> np.ndarray:
+        sums = np.concatenate([[0.0], np.cumsum(values)])
+        return sums[ends] - sums[ends - sizes]
+
     importance = np.where(y == 1, 0.5 / max(1, (y == 1).sum()), 0.5 / max(1, (y == 0).sum()))
-    squares = np.bincount(owner, value * value, len(y))
-    rate, penalty = 4 / (1 + (importance * squares).sum()), 1e-4
-    w, speed, constant, pull = np.zeros(width), np.zeros(width), 0.0, 0.0
+    rate, penalty = 4 / (1 + (importance * by_row(ratio[column] ** 2)).sum()), 1e-4
+    w, speed, constant, pull = np.zeros(len(ratio)), np.zeros(len(ratio)), 0.0, 0.0
     for _ in range(steps):
-        z = np.bincount(owner, value * w[column], len(y)) + constant
+        z = by_row((ratio * w)[column]) + constant
         error = importance * (1 / (1 + np.exp(-np.clip(z, -500, 500))) - y)
-        speed = 0.9 * speed - rate * (np.bincount(column, value * error[owner], width) + penalty * w)
+        slope = ratio * np.bincount(column, np.repeat(error, sizes), len(ratio))
+        speed = 0.9 * speed - rate * (slope + penalty * w)
         pull = 0.9 * pull - rate * error.sum()
         w, constant = w + speed, constant + pull
     return w, float(constant)
@@ -142,15 +151,14 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
     return map_batches(rows, scorer, f"id {id_type}, score double").withColumnRenamed("id", id_col)
 
 
-def labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents with a toxicity label that are not held out, as (doc_id, text, toxic)."""
-    labels = read_table(spark, data_dir, "labels", ["doc_id", "toxic"]).filter(~held_out(F.col("doc_id")))
-    return read_table(spark, data_dir, "documents", ["doc_id", "text"]).join(labels, "doc_id")
+def known_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity labels to learn from, as (doc_id, toxic): those of documents that are not held out."""
+    return read_table(spark, data_dir, "labels", ["doc_id", "toxic"]).filter(~held_out(F.col("doc_id")))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity score of every document, and 1 where it reaches the threshold."""
-    model = train_toxicity_model(labelled_documents(spark, data_dir))
-    scores = score_toxicity(read_table(spark, data_dir, "documents", ["doc_id", "text"]), model)
+    docs = documents(spark, data_dir)
+    scores = score_toxicity(docs, train_toxicity_model(docs, known_labels(spark, data_dir)))
     predicted = (F.col("score") >= THRESHOLD).cast("int")
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted.alias("predicted"))
