@@ -30,7 +30,8 @@ def map_batches(df: DataFrame, make: Callable[[], Callable[[dict], dict]], schem
     """Run a function over Arrow batches of ``df``.
 
     ``make`` runs once per task and returns the function, which gets a dictionary of column name
-    to Python list (or Arrow array) and returns one for ``schema``.
+    to Python list and returns one for ``schema``. A column named ``id`` stays an Arrow array, so an
+    operator can hand a whole row through as the id.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
@@ -40,10 +41,11 @@ def map_batches(df: DataFrame, make: Callable[[], Callable[[dict], dict]], schem
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
         for batch in batches:
-            out = function({name: batch.column(i).to_pylist() for i, name in enumerate(batch.schema.names)})
+            columns = dict(zip(batch.schema.names, batch.columns, strict=True))
+            out = function({name: c if name == "id" else c.to_pylist() for name, c in columns.items()})
             if out:
                 yield pa.RecordBatch.from_arrays(
-                    [c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(out.values(), target, strict=True)],
+                    [c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(out.values(), target, strict=True)],
                     schema=target,
                 )
 

@@ -84,7 +84,7 @@ def _pieces(df: DataFrame, tokenizer_file: str, max_tokens: int, id_col: str, te
 
         def cut(batch: dict) -> dict:
             out = []
-            for number, text in zip(batch["id"], batch["text"], strict=True):
+            for number, text in zip(batch["id"].to_pylist(), batch["text"], strict=True):
                 ids = bpe.encode(text or "") + end
                 n = len(ids) // 4
                 starts = [0, *range(n % max_tokens or max_tokens, n, max_tokens)]

@@ -94,7 +94,13 @@ def find_personal_data(
     ``least_score`` on average. Null and empty texts have neither. Rows that repeat an id are
     searched on their own, unless their texts are equal too.
     """
-    rows = id_and_text(df, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
+    found = _searched(id_and_text(df, id_col, text_col), rounds, least_score, least_seeds)
+    return found.select(F.col("id").alias(id_col), "formatted", "discovered")
+
+
+def _searched(rows: DataFrame, rounds: int = 3, least_score: float = 0.8, least_seeds: int = 3) -> DataFrame:
+    """(id, text_hash, formatted, discovered) of rows (id, text)."""
+    rows = rows.withColumn("text_hash", F.xxhash64("text"))
 
     def scanner():
         def scan(batch: dict) -> dict:
@@ -123,7 +129,7 @@ def find_personal_data(
     discovered = mentions.filter("not known").join(good, "pattern").select("id", "text_hash", F.struct("start", F.lit(KINDS.index("id")).alias("kind"), "end").alias("s"))
     discovered = discovered.groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.collect_set("s").alias("discovered"))
     same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
-    out = found.join(discovered, same, "left").select(F.col("id").alias(id_col), "formatted", "discovered")
+    out = found.join(discovered, same, "left").select("id", "text_hash", "formatted", "discovered")
     return out.withColumn("discovered", F.coalesce("discovered", F.array().cast(span)))
 
 
@@ -143,11 +149,13 @@ def _good_patterns(edges: DataFrame, rounds: int, least_score: float, least_seed
 def mask_personal_data(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``df`` with every span of personal data in ``text_col`` replaced by its kind, as ``[EMAIL]``.
 
-    Spans that overlap are replaced as one. Other columns stay; ids must be unique.
+    Spans that overlap are replaced as one. Rows and other columns stay as they are.
     """
-    spans = find_personal_data(df, id_col, text_col).select(F.col(id_col).alias("_id"), F.concat("formatted", "discovered").alias("_spans"))
-    spans = spans.filter(F.size("_spans") > 0)
-    joined = df.join(spans, df[id_col] == spans["_id"], "left").drop("_id")
+    found = _searched(id_and_text(df, id_col, text_col)).withColumn("_spans", F.concat("formatted", "discovered"))
+    found = found.filter(F.size("_spans") > 0).dropDuplicates(["id", "text_hash"])
+    spans = found.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), "_spans")
+    same = df[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(df[text_col]) == F.col("_hash"))
+    joined = df.join(spans, same, "left")
     # the text between spans, and a mark for each span that starts after all before it have ended
     ordered = F.array_sort("_spans")
     step = F.aggregate(
