@@ -215,7 +215,7 @@ def _fragments(rows: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
             out = {"id": [], "part": [], "shingles": []}
             chosen = [(i, t) for i, t, s in zip(batch["id"].to_pylist(), batch["text"], batch["slot"], strict=True) if wanted[s]]
             for number, shingles in zip([i for i, _ in chosen], shingle_sets([t for _, t in chosen], width), strict=True):
-                ends = np.searchsorted(shingles, [(k << 61) - (1 << 63) for k in range(1, FRAGMENTS)])
+                ends = np.searchsorted(shingles.view(np.uint64), np.arange(1, FRAGMENTS, dtype=np.uint64) << np.uint64(61))
                 for part, own in enumerate(np.split(shingles, ends)):
                     out["id"].append(number)
                     out["part"].append(part)
