@@ -31,7 +31,7 @@ def user_day_struct(value) -> Column:
     two_fields = (F.instr(line, ",") > 0) & (F.length(head) + F.length(tail) + 1 == F.length(line))
     user = _strip(head)
     day_text = _strip(tail)
-    day = F.when(day_text.rlike(_DAY_SHAPE), F.try_to_date(day_text, "yyyy-MM-dd"))
+    day = F.when(day_text.rlike(_DAY_SHAPE) & ~day_text.startswith("0000"), F.try_to_date(day_text, "yyyy-MM-dd"))
     ok = F.coalesce(two_fields & (user != F.lit("")) & day.isNotNull(), F.lit(False))
     return F.struct(F.when(ok, user).alias("user_id"), F.when(ok, day).alias("day"))
 

@@ -111,8 +111,8 @@ def _all_slices(df: DataFrame, slice_col: str, num_slices: int | None) -> DataFr
     """Every slice number from 0 to the last one, empty slices included (one row each)."""
     if num_slices is not None:
         return df.sparkSession.range(num_slices).select(F.col("id").cast("int").alias(slice_col))
-    top = df.agg(F.max(slice_col).alias("_top"))
-    return top.select(F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_top"), F.lit(-1)))).alias(slice_col))
+    top = df.agg(F.max(slice_col).alias("_top")).filter(F.col("_top").isNotNull())
+    return top.select(F.explode(F.sequence(F.lit(0), "_top")).alias(slice_col))
 
 
 def aggregate_all(
@@ -129,19 +129,19 @@ def aggregate_all(
     merge starts from ``zero`` again and folds every slice result in with ``comb``.
 
     Slices run from 0 to ``num_slices - 1`` (default: the largest slice value); empty slices
-    contribute ``zero``. Rows with a null value are ignored. The data pass is one aggregation by
-    slice; the rest works on one row per slice.
+    contribute ``zero``. A row with a null value only marks its slice. The data is aggregated once by
+    slice; the rest works on one row per slice. Without rows and ``num_slices`` there is no slice.
     """
     z = F.lit(zero).cast("long")
     v = F.col(value).cast("long")
-    partials = df.filter(F.col(value).isNotNull()).groupBy(slice_col).agg(_seq(seq, z, v).alias("_p"))
-    every = _all_slices(df, slice_col, num_slices)
-    filled = every.join(partials, slice_col, "left").select(slice_col, F.coalesce("_p", z).alias("_p"))
+    partials = df.groupBy(slice_col).agg(F.coalesce(_seq(seq, z, v), z).alias("_p"))
+    slices = F.lit(num_slices) if num_slices is not None else F.coalesce(F.max(slice_col) + 1, F.lit(0))
     if comb in ("add", "subtract"):
-        total = _merge_into(comb, z, F.sum("_p"))
+        empty = slices - F.count(F.lit(1))
+        total = _merge_into(comb, z, F.coalesce(F.sum("_p"), F.lit(0)) + empty * z)
     else:
         total = _merge_into(comb, z, F.max("_p") if comb == "max" else F.min("_p"))
-    return filled.agg(F.coalesce(total, z).cast("long").alias(name))
+    return partials.agg(F.coalesce(total, z).cast("long").alias(name))
 
 
 def fold_all(df: DataFrame, value: str = "v", zero: int = 0, op: str = "add", slice_col: str = "slice", num_slices: int | None = None, name: str = "total") -> DataFrame:

@@ -12,8 +12,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from keyline.functions.strings import split_words
 
@@ -69,25 +72,22 @@ def map_partitions(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame]], Iterato
 
 def map_partitions_with_index(
     df: DataFrame,
-    fn: Callable[[int, pd.DataFrame], pd.DataFrame],
+    fn: Callable[[int, Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
     schema: str,
-    index: Column | str | None = None,
+    index: str,
 ) -> DataFrame:
-    """Run ``fn(index, rows)`` over the rows of each slice, streaming batch by batch.
+    """Run ``fn(index, batches)`` once for each slice, with all rows of the slice.
 
-    ``index`` names the slice of each row. By default it is the physical partition number
-    (``spark_partition_id()``), which depends on how Spark split the input; give the slice
-    column instead to get an answer that does not. Rows of one slice may reach ``fn`` in several
-    calls (one per batch), so ``fn`` must treat its input as a chunk of the slice, as a partition
-    iterator would deliver it.
+    The column ``index`` names the slice of each row; a null slice is left out. The rows come as an
+    iterator of pandas batches without that column, so a slice larger than memory streams through.
     """
-    idx = index if isinstance(index, Column) else F.col(index) if index else F.spark_partition_id()
-    tagged = df.withColumn("_slice_index", idx.cast("int"))
+    output = to_arrow_schema(StructType.fromDDL(schema))
 
-    def run(batches):
-        for pdf in batches:
-            for slice_index, rows in pdf.groupby("_slice_index", sort=True):
-                yield fn(int(slice_index), rows.drop(columns=["_slice_index"]))
-
-    return tagged.mapInPandas(run, schema)
+    def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frames = (batch.to_pandas().drop(columns=[index]) for batch in batches)
+        for frame in fn(key[0].as_py(), frames):
+            yield pa.RecordBatch.from_pandas(frame, schema=output, preserve_index=False)
 
+    # real types, not their names: Spark reads them to choose how it hands a group over
+    run.__annotations__ = {"key": tuple[pa.Scalar, ...], "batches": Iterator[pa.RecordBatch], "return": Iterator[pa.RecordBatch]}
+    return df.filter(F.col(index).isNotNull()).groupBy(index).applyInArrow(run, schema)

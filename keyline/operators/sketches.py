@@ -5,29 +5,25 @@ summaries are merged, so neither a task nor the driver ever holds the data.
 
 - Distinct counts use HyperLogLog sketches (``hll_sketch_agg``), mergeable across tasks.
 - Quantiles use Spark's ``percentile_approx`` summary; results are values found in the input.
-- Heavy hitters use the Misra-Gries summary with ``k`` counters per task, merged by adding
-  counters. Each estimate is below the true count by at most ``N / (k + 1)`` in total, and the
-  exact slack is tracked so the threshold can be applied without false negatives.
+- Heavy hitters use Spark's ``approx_top_k`` summary.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyline.operators.layout import checkpointed
-
 
 def approx_distinct(df: DataFrame, col: str, group: list[str] | None = None, lg_k: int = 14, name: str = "est") -> DataFrame:
     """Estimated number of distinct non-null ``col`` values (per ``group``).
 
     A HyperLogLog sketch with ``2 ** lg_k`` buckets per group (relative standard error about
-    ``1.04 / sqrt(2 ** lg_k)``, 0.8% at the default), built per task and merged.
+    ``1.04 / sqrt(2 ** lg_k)``, 0.8% at the default), built per task and merged. The sketch skips
+    empty strings, so each value gets a character in front.
     """
-    est = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("double").alias(name)
+    est = F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(col).cast("string")), lg_k)).cast("double").alias(name)
     return df.groupBy(*group).agg(est) if group else df.agg(est)
 
 
@@ -60,56 +56,20 @@ def _decode(encoded: str, keys: list[str], types: dict[str, str]) -> list:
     return cols
 
 
-def _misra_gries(k: int):
-    def run(batches):
-        summary = None
-        slack = 0
-        rows = 0
-        for batch in batches:
-            keys = pc.drop_null(batch.column(0))
-            if not len(keys):
-                continue
-            rows += len(keys)
-            vc = pc.value_counts(keys)
-            counts = pd.Series(vc.field("counts").to_numpy(zero_copy_only=False), index=vc.field("values").to_pandas())
-            summary = counts if summary is None else summary.add(counts, fill_value=0)
-            if len(summary) > k:
-                cut = summary.nlargest(k + 1).iloc[-1]
-                slack += int(cut)
-                summary = summary[summary > cut] - cut
-        keys_out = [] if summary is None else list(summary.index)
-        counts_out = [] if summary is None else [int(c) for c in summary.to_numpy()]
-        yield pa.RecordBatch.from_pydict(
-            {
-                "_key": pa.array(keys_out + [None], pa.string()),
-                "_c": pa.array(counts_out + [0], pa.int64()),
-                "_slack": pa.array([0] * len(keys_out) + [slack], pa.int64()),
-                "_rows": pa.array([0] * len(keys_out) + [rows], pa.int64()),
-            }
-        )
-
-    return run
-
-
-def heavy_hitters(df: DataFrame, keys: list[str], share: float, k: int = 2000, name: str = "n_est", skip_nulls: bool = False) -> DataFrame:
+def heavy_hitters(df: DataFrame, keys: list[str], share: float, k: int = 16_384, name: str = "n_est", skip_nulls: bool = False) -> DataFrame:
     """Key combinations holding at least ``share`` of the rows, with estimated counts.
 
-    Every combination whose true count reaches ``share * N`` is returned; none whose true count is
-    below ``share * N - slack`` is, where ``slack <= N / (k + 1)``. Estimates are within
-    ``slack / 2`` of the truth. Each task keeps ``k`` counters over its Arrow batches; the merge
-    is one small aggregation of at most ``k + 1`` rows per task, saved to the checkpoint folder
-    so the summaries are built once. With ``skip_nulls`` rows with a null key field are left
-    out, ``N`` included; otherwise a null field is a value of its own.
+    Built on Spark's mergeable top-k summary, which tracks ``k`` combinations: the estimates are
+    exact while there are fewer, and off by a small part of the rows otherwise. With ``skip_nulls``
+    rows with a null key field are left out, of the total too; otherwise a null field is a value
+    of its own.
     """
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    key = _encode(keys)
-    if skip_nulls:
-        key = F.when(~F.greatest(*[F.col(c).isNull() for c in keys], F.lit(False)), key)
-    summaries = df.select(key.alias("_key")).mapInArrow(_misra_gries(k), "_key string, _c bigint, _slack bigint, _rows bigint")
-    merged = checkpointed(
-        summaries.groupBy("_key").agg(F.sum("_c").alias("_c"), F.sum("_slack").alias("_slack"), F.sum("_rows").alias("_rows"))
+    rows = df.dropna(subset=keys) if skip_nulls else df
+    most = min(k, 2 * math.ceil(1 / share))  # no more than 1 / share combinations can reach the share
+    summary = rows.select(_encode(keys).alias("_key")).agg(
+        F.expr(f"approx_top_k(_key, {most}, {k})").alias("_top"), F.count(F.lit(1)).alias("_rows")
     )
-    totals = merged.filter(F.col("_key").isNull()).select("_slack", "_rows").first()
-    slack, rows = int(totals["_slack"] or 0), int(totals["_rows"] or 0)
-    hits = merged.filter(F.col("_key").isNotNull() & (F.col("_c") >= F.lit(rows * share - slack)))
-    return hits.select(*_decode("_key", keys, types), (F.col("_c") + F.lit(slack // 2)).cast("long").alias(name))
+    hits = summary.select(F.explode("_top").alias("_hit"), "_rows").select("_hit.item", "_hit.count", "_rows")
+    hits = hits.filter(F.col("count") >= F.col("_rows") * share)
+    return hits.select(*_decode("item", keys, types), F.col("count").cast("long").alias(name))

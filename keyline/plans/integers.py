@@ -21,7 +21,6 @@ from keyline.operators.layout import coalesce_rows as merge_partitions
 from keyline.operators.layout import foreach_partition_batches as run_per_partition
 from keyline.operators.layout import repartition_rows as spread_rows
 from keyline.operators.ordering import assign_contiguous_slices, take_first, top_values
-from keyline.operators.rows import map_partitions as run_over_partitions
 from keyline.operators.rows import map_partitions_with_index as run_over_slices
 from keyline.session import new_run_dir
 from keyline.sources.tables import read_ints
@@ -129,24 +128,25 @@ def filter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 FILTER_ROWS_SQL = "SELECT pos, v FROM ints_a WHERE v % 2 = 0"
 
 
-def _keep_even(batches):
-    # user function: runs once per partition over its pandas batches
+def _keep_even(index: int, batches):
+    # user function: runs once per slice over its pandas batches
     for pdf in batches:
         v = pdf["v"]
         yield pdf[v.notna() & (v.fillna(1) % 2 == 0)][["pos", "v"]]
 
 
 def map_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Even values kept by a user function that sees each partition's rows as batches."""
-    return run_over_partitions(_ints(spark, data_dir, ["pos", "v"]), _keep_even, "pos bigint, v int")
+    """Even values kept by a user function that runs once over each slice."""
+    return run_over_slices(_ints(spark, data_dir, ["pos", "v", "slice"]), _keep_even, "pos bigint, v int", index="slice")
 
 
 MAP_PARTITIONS_SQL = FILTER_ROWS_SQL
 
 
-def _tag_with_index(index: int, rows: pd.DataFrame) -> pd.DataFrame:
+def _tag_with_index(index: int, batches):
     # user function: emits (index, value) for each row of a slice
-    return pd.DataFrame({"pos": rows["pos"], "idx": index, "v": rows["v"]})
+    for pdf in batches:
+        yield pdf.assign(idx=index)[["pos", "idx", "v"]]
 
 
 def map_partitions_with_index(spark: SparkSession, data_dir: str) -> DataFrame:

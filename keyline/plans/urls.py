@@ -15,7 +15,7 @@ from __future__ import annotations
 import logging
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyline.functions.urls import parse_course_teacher_arrow, url_segments
@@ -203,7 +203,7 @@ def approx_distinct_teachers_per_course(spark: SparkSession, data_dir: str) -> D
 
 def approx_top_url_segments(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Pairs holding at least ``share`` of parsable lines, with estimated counts (Misra-Gries)."""
-    return heavy_hitters(parsed_lines(spark, data_dir), ["course", "teacher"], share, k=2000, name="n_est", skip_nulls=True)
+    return heavy_hitters(parsed_lines(spark, data_dir), ["course", "teacher"], share, name="n_est", skip_nulls=True)
 
 
 def teacher_course_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,3 +287,22 @@ UNPARSEABLE_LINE_KINDS_SQL = (
     "WHEN position('/' IN body) = 0 THEN 'one_field' WHEN NOT ok THEN 'dots_course' END AS reason "
     f"FROM ({_PARSED})) WHERE reason IS NOT NULL GROUP BY reason"
 )
+
+
+def teacher_course_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per teacher: how often the next line of one log file moves the teacher to another course.
+
+    Resent copies of a log line count once; other teachers' lines in between don't matter.
+    """
+    lines = parsed_lines(spark, data_dir, ["path", "line_no", "value"]).dropDuplicates(["path", "line_no", "course", "teacher"])
+    order = Window.partitionBy("path", "teacher").orderBy("line_no")
+    moved = F.col("course") != F.lag("course").over(order)
+    switches = lines.select("teacher", moved.alias("moved")).groupBy("teacher").agg(F.count_if("moved").alias("switches"))
+    return switches.filter(F.col("teacher").isNotNull())
+
+
+TEACHER_COURSE_SWITCHES_SQL = (
+    "SELECT teacher, count(*) FILTER (course <> before) AS switches FROM ("
+    "SELECT teacher, course, lag(course) OVER (PARTITION BY path, teacher ORDER BY line_no) AS before "
+    f"FROM (SELECT DISTINCT path, line_no, course, teacher FROM ({_PARSED}) WHERE ok)) GROUP BY teacher"
+)

@@ -207,3 +207,30 @@ USER_ACTIVITY_GAPS_SQL = (
     "SELECT user_id, CAST(day - lag(day) OVER (PARTITION BY user_id ORDER BY day) AS INTEGER) AS g "
     f"FROM (SELECT DISTINCT user_id, day FROM ({_VALID}))) GROUP BY user_id"
 )
+
+
+def user_weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For users grouped by their first active week, how many are active again in each later week.
+
+    Weeks start on Monday. Users are reduced to one row per active week first; everything after the
+    count per (first week, week) is as small as the calendar.
+    """
+    week = F.date_trunc("week", "day").cast("date")
+    active = valid_user_days(spark, data_dir).select("user_id", week.alias("week")).distinct()
+    first = F.min("week").over(Window.partitionBy("user_id"))
+    counts = active.withColumn("first_week", first).groupBy("first_week", "week").agg(F.count(F.lit(1)).alias("users"))
+    weeks = counts.withColumn("weeks", F.collect_set("week").over(Window.partitionBy(F.lit(0))))
+    cohorts = weeks.filter(F.col("week") == F.col("first_week")).withColumnRenamed("users", "cohort")
+    later = F.filter("weeks", lambda w: w > F.col("first_week"))
+    grid = cohorts.select("first_week", F.explode(later).alias("week"), "cohort")
+    return grid.join(counts, ["first_week", "week"], "left").select("first_week", "week", "cohort", F.coalesce("users", F.lit(0)).alias("users"))
+
+
+USER_WEEKLY_RETENTION_SQL = (
+    f"WITH a AS (SELECT DISTINCT user_id, CAST(date_trunc('week', day) AS DATE) AS week FROM ({_VALID})), "
+    "f AS (SELECT user_id, min(week) AS first_week FROM a GROUP BY user_id), "
+    "c AS (SELECT first_week, count(*) AS cohort FROM f GROUP BY first_week) "
+    "SELECT c.first_week, w.week, c.cohort, (SELECT count(*) FROM a JOIN f USING (user_id) "
+    "WHERE f.first_week = c.first_week AND a.week = w.week) AS users "
+    "FROM c JOIN (SELECT DISTINCT week FROM a) w ON w.week > c.first_week"
+)

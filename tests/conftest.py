@@ -11,15 +11,11 @@ import sys
 import tempfile
 from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-TABLES = ["access_lines", "word_lines", "user_day_lines", "pairs_a", "pairs_b", "ints_a", "ints_b"]
-
-
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
@@ -54,27 +50,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return str(data_root() / "odd")
-
-
-def duck_for(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con
-
-
-def normalise(value):
-    """Comparable form of a Spark or DuckDB value (rows, structs and lists become tuples)."""
-    if hasattr(value, "asDict"):
-        return tuple(normalise(v) for v in value.asDict().values())
-    if isinstance(value, dict):
-        return tuple(normalise(v) for v in value.values())
-    if isinstance(value, (list, tuple)):
-        return tuple(normalise(v) for v in value)
-    if isinstance(value, float):
-        return round(value, 9)
-    return value
-
-
-def as_multiset(rows) -> list:
-    return sorted((normalise(tuple(r)) for r in rows), key=repr)

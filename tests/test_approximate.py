@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import duck_for
+from sql_results import duck_for
 from keyline.plans import urls, words
 from keyline.plans.urls import URL_SEGMENT_COUNT_SQL
 from keyline.plans.words import WORD_COUNT_SQL

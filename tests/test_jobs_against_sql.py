@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import as_multiset, duck_for
+from sql_results import as_multiset, duck_for
 from keyline.plans import fields, integers, keyed, reuse, urls, userdays, words
 
 MODULES = [words, urls, userdays, keyed, integers, fields, reuse]

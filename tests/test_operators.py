@@ -254,14 +254,17 @@ def test_map_partitions_sees_batches(spark):
     assert got == [-2, 0, 2, 4]
 
 
-def test_map_partitions_with_slice_index(spark):
-    df = from_values(spark, [1, 2, 3, 4], num_slices=2)
+def test_each_slice_is_handed_over_once_and_whole(spark):
+    """Slices larger than an Arrow batch, spread over several physical partitions."""
+    df = spark.range(30_000).select((F.col("id") % 2).cast("int").alias("slice"), F.col("id").cast("int").alias("v")).repartition(6)
 
-    def tag(index, rows_pdf):
-        return pd.DataFrame({"idx": index, "v": rows_pdf["v"]})
+    def summary(index, batches):
+        sizes = [len(pdf) for pdf in batches]
+        yield pd.DataFrame({"idx": [index], "n": [sum(sizes)], "calls": [len(sizes)]})
 
-    got = sorted(rows(map_partitions_with_index(df, tag, "idx int, v int", index="slice")))
-    assert got == [(0, 1), (0, 2), (1, 3), (1, 4)]
+    got = sorted(rows(map_partitions_with_index(df, summary, "idx int, n int, calls int", index="slice")))
+    assert [g[:2] for g in got] == [(0, 15_000), (1, 15_000)]
+    assert all(g[2] > 1 for g in got)
 
 
 # -- sketches ------------------------------------------------------------------------------------
