@@ -74,8 +74,8 @@ def test_lengths_in_code_points_and_utf16(spark):
 
 # access-log lines made up for the test, odd forms included
 URL_CASES = [
-    ("http://java.cc.com/zs", ("java", "zs")),
-    ("http://java.cc.com/zs/", ("java", "zs")),
+    ("http://maths.site.example/ann", ("maths", "ann")),
+    ("http://maths.site.example/ann/", ("maths", "ann")),
     ("http://a.h.example/t/", ("a", "t")),
     ("http://h.example/c/8?x=1", ("c", "8?x=1")),
     ("http://a.com/fr/8?x=1", ("fr", "8?x=1")),

@@ -21,13 +21,13 @@ from keyline.sources.values import from_values
 def text_dir(tmp_path):
     # small word, URL and user/day files, made up for the test
     files = {
-        "word1.txt": "hello world\nhello spark",
-        "word2.txt": "hello world\nhello spark",
-        "word3.txt": "hello world\nhello spark",
+        "word1.txt": "green apple\ngreen pear",
+        "word2.txt": "green apple\ngreen pear",
+        "word3.txt": "green apple\ngreen pear",
         "teacher.log": "\n".join(
-            ["http://java.cc.com/zs"] * 2 + ["http://java.cc.com/ls"] * 5 + ["http://php.cc.com/ww"] * 3 + ["http://php.cc.com/zl"] * 5
+            ["http://maths.site.example/ann"] * 4 + ["http://maths.site.example/bob"] * 1 + ["http://art.site.example/cleo"] * 6 + ["http://art.site.example/dan"] * 2
         ),
-        "user_info.txt": "id01,2018-03-01\nid01,2018-03-02\nid01,2018-03-03\nid02,2018-03-04\nid02,2018-03-05\nid02,2018-03-07\nid02,2018-03-08",
+        "user_info.txt": "amy,2021-05-03\namy,2021-05-04\nben,2021-06-11\nben,2021-06-12\nben,2021-06-30\ncat,2021-07-01\ncat,2021-07-09",
     }
     for name, body in files.items():
         (tmp_path / name).write_text(body)
@@ -46,7 +46,7 @@ def test_word_count_over_text_files(spark, text_dir):
     lines = read_text(spark, f"{text_dir}/word*.txt", with_path=True)
     assert lines.count() == 6
     counts = dict((r.word, r.n) for r in count_words(lines).collect())
-    assert counts == {"hello": 6, "world": 3, "spark": 3}
+    assert counts == {"green": 6, "apple": 3, "pear": 3}
 
 
 def test_url_counts_over_a_text_file(spark, text_dir):
@@ -55,7 +55,7 @@ def test_url_counts_over_a_text_file(spark, text_dir):
     lines = read_text(spark, f"{text_dir}/teacher.log")
     seg = url_segments("value")
     got = {(r.c, r.t): r.n for r in lines.groupBy(seg["course"].alias("c"), seg["teacher"].alias("t")).agg(F.count("*").alias("n")).collect()}
-    assert got == {("java", "zs"): 2, ("java", "ls"): 5, ("php", "ww"): 3, ("php", "zl"): 5}
+    assert got == {("maths", "ann"): 4, ("maths", "bob"): 1, ("art", "cleo"): 6, ("art", "dan"): 2}
 
 
 def test_directory_copy_and_write_refuses_existing(spark, text_dir, tmp_path_factory):

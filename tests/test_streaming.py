@@ -65,10 +65,10 @@ def test_user_day_stream_counts_late_days(spark, tmp_path):
 
 def test_url_stream_counts_unparseable_apart(spark, tmp_path):
     src, ckpt, table = str(tmp_path / "in"), str(tmp_path / "ckpt"), str(tmp_path / "table")
-    _write_file(spark, f"{src}/a", [("l", 0, "http://java.cc.com/zs"), ("l", 1, "nohost"), ("l", 2, "http://java.cc.com/zs/")])
+    _write_file(spark, f"{src}/a", [("l", 0, "http://maths.site.example/ann"), ("l", 1, "nohost"), ("l", 2, "http://maths.site.example/ann/")])
     text_streams.start_url_segment_count(spark, f"{src}/*", ckpt, table).awaitTermination()
     got = {(r.course, r.teacher): r.n for r in text_streams.current_counts(spark, table, ["course", "teacher"], ["n"]).collect()}
-    assert got == {("java", "zs"): 2, (None, None): 1}
+    assert got == {("maths", "ann"): 2, (None, None): 1}
 
 
 def test_word_count_stream_over_raw_text_files(spark, tmp_path):
