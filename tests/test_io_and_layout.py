@@ -25,7 +25,7 @@ def text_dir(tmp_path):
         "word2.txt": "green apple\ngreen pear",
         "word3.txt": "green apple\ngreen pear",
         "teacher.log": "\n".join(
-            ["http://maths.site.example/ann"] * 4 + ["http://maths.site.example/bob"] * 1 + ["http://art.site.example/cleo"] * 6 + ["http://art.site.example/dan"] * 2
+            ["http://maths.site.example/ann"] * 4 + ["http://maths.site.example/bob"] * 1 + ["http://art.site.example/cleo"] * 6 + ["http://art.site.example/dan"] * 4
         ),
         "user_info.txt": "amy,2021-05-03\namy,2021-05-04\nben,2021-06-11\nben,2021-06-12\nben,2021-06-30\ncat,2021-07-01\ncat,2021-07-09",
     }
@@ -55,7 +55,7 @@ def test_url_counts_over_a_text_file(spark, text_dir):
     lines = read_text(spark, f"{text_dir}/teacher.log")
     seg = url_segments("value")
     got = {(r.c, r.t): r.n for r in lines.groupBy(seg["course"].alias("c"), seg["teacher"].alias("t")).agg(F.count("*").alias("n")).collect()}
-    assert got == {("maths", "ann"): 4, ("maths", "bob"): 1, ("art", "cleo"): 6, ("art", "dan"): 2}
+    assert got == {("maths", "ann"): 4, ("maths", "bob"): 1, ("art", "cleo"): 6, ("art", "dan"): 4}
 
 
 def test_directory_copy_and_write_refuses_existing(spark, text_dir, tmp_path_factory):
@@ -226,6 +226,6 @@ def test_line_table_of_crlf_files_without_final_newline(spark, tmp_path):
     from keyline.sources import read_text_lines
 
     # made-up user/day file with Windows line endings and no newline at the end
-    (tmp_path / "user_info.txt").write_bytes(b"id01,2018-03-01\r\nid01,2018-03-02\r\n\r\nid02,2018-03-04")
+    (tmp_path / "user_info.txt").write_bytes(b"amy,2018-03-01\r\namy,2018-03-02\r\n\r\nben,2018-03-04")
     got = sorted((r.line_no, r.value) for r in read_text_lines(spark, str(tmp_path)).collect())
-    assert got == [(0, "id01,2018-03-01"), (1, "id01,2018-03-02"), (2, ""), (3, "id02,2018-03-04")]
+    assert got == [(0, "amy,2018-03-01"), (1, "amy,2018-03-02"), (2, ""), (3, "ben,2018-03-04")]
