@@ -8,10 +8,12 @@ connect.
   among the first few of each, so only those are compared. How often a shingle occurs is counted over
   all documents in a table of fixed size, which every task gets.
 - The order is cut into fragments. Each fragment of two documents is compared on its own, and the
-  partial overlaps are summed per pair.
-- Equal sets are one node. The nodes that share a shingle are first compared with one of them, which
-  joins a large group of near copies by as many links as it has nodes. Only nodes of different
-  components are then compared with each other.
+  partial overlaps are summed per pair. How many shingles each has in finer slices of the order
+  bounds the overlap from above, so most pairs that differ are never compared.
+- Equal sets are one node. The nodes that share a shingle are first compared with one of them: the one
+  with the fewest rarer shingles, which is the least edited of a group of near copies. That joins a
+  large group by as many links as it has nodes. Only nodes of different components are then compared
+  with each other.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from keyline.llm.components import connected_components
 
 BLOCK_BYTES = 1 << 19
 FRAGMENTS = 8
+SLICES = 64
 COUNT_ROW = 1 << 12
 SLOTS = 1 << 20
 
@@ -153,24 +156,28 @@ def near_duplicate_groups(
 
     def prefixes():
         def first_shingles(batch: dict) -> dict:
-            nodes, sizes, firsts = [], [], []
+            nodes, sizes, firsts, slices = [], [], [], []
             for shingles in shingle_sets(batch["text"], width):
                 n = len(shingles)
                 order = np.lexsort((shingles, commonness[shingles.view(np.uint64) >> np.uint64(64 - bits)]))
                 nodes.append(node_of(shingles) if n else None)
                 sizes.append(n)
                 firsts.append(shingles[order[: n + (threshold * n) // -100 + 1]].tolist() if n else [])
-            return {"id": batch["id"], "node": nodes, "n": sizes, "first": firsts}
+                slices.append(np.bincount((shingles.view(np.uint64) >> np.uint64(58)).astype(np.intp), minlength=SLICES))
+            return {"id": batch["id"], "node": nodes, "n": sizes, "first": firsts, "slices": slices}
 
         return first_shingles
 
     id_type = rows.schema["id"].dataType.simpleString()
-    sets = stored(map_batches(rows, prefixes, f"id {id_type}, node long, n int, first array<long>"), "shingle-prefixes")
-    nodes = sets.filter("n > 0").groupBy("node").agg(F.min("id").alias("id"))
-    postings = sets.filter("n > 0").select("node", "n", F.posexplode("first").alias("pos", "shingle"))
-    hubs = postings.groupBy("shingle").agg(F.min(F.struct("node", "n", "pos")).alias("hub"), F.max("node").alias("last"))
-    hubs = hubs.filter("hub.node < last").drop("last")
-    shared = stored(postings.join(hubs, "shingle").distinct(), "shared-shingles")
+    sets = stored(map_batches(rows, prefixes, f"id {id_type}, node long, n int, first array<long>, slices array<int>"), "shingle-prefixes")
+    nodes = sets.filter("n > 0").groupBy("node").agg(F.min(F.struct("id", "slices")).alias("of")).select("node", "of.*")
+    nodes = stored(nodes, "shingle-nodes")
+    repeated = _repeated_shingles(sets.filter("n > 0").select("id", "node", "n", F.posexplode("first").alias("pos", "shingle")))
+    hubs = repeated.groupBy("shingle").agg(
+        F.min(F.struct("pos", "node", "n")).alias("hub"), F.min("node").alias("low"), F.max("node").alias("high")
+    )
+    hubs = hubs.filter("low < high").select("shingle", "hub")
+    shared = stored(repeated.join(hubs, "shingle"), "shared-shingles")
 
     starred = shared.select(F.col("hub.node").alias("a"), F.col("hub.n").alias("n_a"), F.col("hub.pos").alias("pos_a"),
                             F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("pos").alias("pos_b"))
@@ -200,15 +207,36 @@ def _may_link(threshold: int) -> Column:
     return most * (100 + threshold) >= (F.col("n_a") + F.col("n_b")) * threshold
 
 
-def _fragments(rows: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """The shingles of each node in ``FRAGMENTS`` parts of the global order: (node, part, shingles).
+def _repeated_shingles(postings: DataFrame) -> DataFrame:
+    """Rows (shingle, node, n, pos) of ``postings`` without most of those whose shingle no other node has.
 
-    A table of fixed size tells most texts of no node apart before they are hashed, so that texts
-    needn't be shuffled; the node itself decides.
+    Sorted by shingle, such a row has no equal neighbour. At the ends of a batch some are kept. The
+    ids spread the copies of one text over several tasks.
+    """
+
+    def with_equal_neighbour(batches):
+        for batch in filter(len, batches):
+            shingle, node = batch.column("shingle").to_numpy(), batch.column("node").to_numpy()
+            first = np.flatnonzero(np.append(True, (shingle[1:] != shingle[:-1]) | (node[1:] != node[:-1])))
+            equal = shingle[first[1:]] == shingle[first[:-1]]
+            yield batch.take(pa.array(first[np.append(True, equal) | np.append(equal, True)]))
+
+    copy = F.pmod(F.xxhash64("id"), F.lit(256)).cast("int").alias("copy")
+    order = ["shingle", "node", "copy"]
+    ordered = postings.select("shingle", "node", "n", "pos", copy).repartitionByRange(*order).sortWithinPartitions(*order)
+    found = ordered.mapInArrow(with_equal_neighbour, "shingle long, node long, n int, pos int, copy int")
+    return stored(found.drop("copy"), "repeated-shingles")
+
+
+def _fragments(rows: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """The shingles of the texts with ``ids`` in ``FRAGMENTS`` parts of the global order: (id, part, shingles).
+
+    A table of fixed size tells most other texts apart before they are hashed, so that texts needn't
+    be shuffled. A few others come along.
     """
     slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS)).cast("int").alias("slot")
     wanted = np.zeros(SLOTS, bool)
-    wanted[nodes.select(slot).distinct().toPandas()["slot"]] = True
+    wanted[ids.select(slot).distinct().toPandas()["slot"]] = True
 
     def fragments():
         def cut(batch: dict) -> dict:
@@ -225,24 +253,31 @@ def _fragments(rows: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
         return cut
 
     id_type = rows.schema["id"].dataType.simpleString()
-    parts = map_batches(rows.select("id", "text", slot), fragments, f"id {id_type}, part int, shingles array<long>")
-    return parts.join(nodes, "id").select("node", "part", "shingles")
+    return map_batches(rows.select("id", "text", slot), fragments, f"id {id_type}, part int, shingles array<long>")
 
 
 def linked_pairs(rows: DataFrame, nodes: DataFrame, shared: DataFrame, width: int, threshold: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough: overlaps are counted per fragment, then summed.
 
-    ``shared`` holds a row (a, n_a, pos_a, b, n_b, pos_b) for each early shingle that two nodes share.
+    ``shared`` holds a row (a, n_a, pos_a, b, n_b, pos_b) for each early shingle that two nodes share;
+    ``nodes`` has a text's id and its number of shingles per slice for each node.
     """
-    pairs = stored(shared.filter(_may_link(threshold)).select("a", "b", "n_a", "n_b").distinct(), "pairs-to-compare")
-    involved = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
-    parts = stored(_fragments(rows, involved, width), "shingle-fragments")
-    of_b = pairs.join(parts.select(F.col("node").alias("b"), "part", F.col("shingles").alias("of_b")), "b")
-    both = of_b.join(parts.select(F.col("node").alias("a"), "part", F.col("shingles").alias("of_a")), ["a", "part"])
-    partial = both.select("a", "b", "n_a", "n_b", F.size(F.array_intersect("of_a", "of_b")).alias("common"))
+
+    def alike(common: Column) -> Column:
+        return common * (100 + threshold) >= (F.col("n_a") + F.col("n_b")) * threshold
+
+    pairs = shared.filter(_may_link(threshold)).select("a", "b", "n_a", "n_b").distinct()
+    for side in "ab":
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("id").alias(f"id_{side}"), F.col("slices").alias(f"slices_{side}")), side)
+    most = F.aggregate(F.zip_with("slices_a", "slices_b", lambda a, b: F.least(a, b)), F.lit(0), lambda total, n: total + n)
+    pairs = stored(pairs.filter(alike(most)).drop("slices_a", "slices_b"), "pairs-to-compare")
+    parts = stored(_fragments(rows, pairs.select(F.explode(F.array("id_a", "id_b")).alias("id")), width), "shingle-fragments")
+    of_b = pairs.join(parts.select(F.col("id").alias("id_b"), "part", F.col("shingles").alias("of_b")), "id_b")
+    both = of_b.join(parts.select(F.col("id").alias("id_a"), "part", F.col("shingles").alias("of_a")), ["id_a", "part"])
+    common = F.max(F.size(F.array_intersect("of_a", "of_b"))).alias("common")  # once, if a row is repeated
+    partial = both.groupBy("id_a", "part", "a", "b", "n_a", "n_b").agg(common)
     total = partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common"))
-    alike = F.col("common") * (100 + threshold) >= (F.col("n_a") + F.col("n_b")) * threshold
-    return stored(total.filter(alike).select("a", "b"), "similar-pairs")
+    return stored(total.filter(alike(F.col("common"))).select("a", "b"), "similar-pairs")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
