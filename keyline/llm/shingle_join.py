@@ -228,24 +228,32 @@ def _repeated_shingles(postings: DataFrame) -> DataFrame:
     return stored(found.drop("copy"), "repeated-shingles")
 
 
-def _fragments(rows: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """The shingles of the texts with ``ids`` in ``FRAGMENTS`` parts of the global order: (id, part, shingles).
+def _fragments(rows: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """The shingles of the texts in ``pairs`` (id_a, id_b) in ``FRAGMENTS`` parts of the global order.
 
-    A table of fixed size tells most other texts apart before they are hashed, so that texts needn't
-    be shuffled. A few others come along.
+    Returns (id, in_a, in_b, part, shingles), with the sides on which a text stands. A table of fixed
+    size tells most other texts apart before they are hashed, so that texts needn't be shuffled. A few
+    others come along.
     """
-    slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS)).cast("int").alias("slot")
-    wanted = np.zeros(SLOTS, bool)
-    wanted[ids.select(slot).distinct().toPandas()["slot"]] = True
+
+    def slot(id_col: str) -> Column:
+        return F.pmod(F.xxhash64(id_col), F.lit(SLOTS)).cast("int").alias("slot")
+
+    sides = np.zeros((SLOTS, 2), bool)
+    for side, id_col in enumerate(["id_a", "id_b"]):
+        sides[pairs.select(slot(id_col)).distinct().toPandas()["slot"], side] = True
 
     def fragments():
         def cut(batch: dict) -> dict:
-            out = {"id": [], "part": [], "shingles": []}
-            chosen = [(i, t) for i, t, s in zip(batch["id"].to_pylist(), batch["text"], batch["slot"], strict=True) if wanted[s]]
-            for number, shingles in zip([i for i, _ in chosen], shingle_sets([t for _, t in chosen], width), strict=True):
+            out = {"id": [], "in_a": [], "in_b": [], "part": [], "shingles": []}
+            found = zip(batch["id"].to_pylist(), batch["text"], sides[batch["slot"]].tolist(), strict=True)
+            chosen = [(i, t, s) for i, t, s in found if any(s)]
+            for (number, _, (in_a, in_b)), shingles in zip(chosen, shingle_sets([t for _, t, _ in chosen], width), strict=True):
                 ends = np.searchsorted(shingles.view(np.uint64), np.arange(1, FRAGMENTS, dtype=np.uint64) << np.uint64(61))
                 for part, own in enumerate(np.split(shingles, ends)):
                     out["id"].append(number)
+                    out["in_a"].append(in_a)
+                    out["in_b"].append(in_b)
                     out["part"].append(part)
                     out["shingles"].append(own)
             return out
@@ -253,7 +261,7 @@ def _fragments(rows: DataFrame, ids: DataFrame, width: int) -> DataFrame:
         return cut
 
     id_type = rows.schema["id"].dataType.simpleString()
-    return map_batches(rows.select("id", "text", slot), fragments, f"id {id_type}, part int, shingles array<long>")
+    return map_batches(rows.select("id", "text", slot("id")), fragments, f"id {id_type}, in_a boolean, in_b boolean, part int, shingles array<long>")
 
 
 def linked_pairs(rows: DataFrame, nodes: DataFrame, shared: DataFrame, width: int, threshold: int) -> DataFrame:
@@ -271,9 +279,9 @@ def linked_pairs(rows: DataFrame, nodes: DataFrame, shared: DataFrame, width: in
         pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("id").alias(f"id_{side}"), F.col("slices").alias(f"slices_{side}")), side)
     most = F.aggregate(F.zip_with("slices_a", "slices_b", lambda a, b: F.least(a, b)), F.lit(0), lambda total, n: total + n)
     pairs = stored(pairs.filter(alike(most)).drop("slices_a", "slices_b"), "pairs-to-compare")
-    parts = stored(_fragments(rows, pairs.select(F.explode(F.array("id_a", "id_b")).alias("id")), width), "shingle-fragments")
-    of_b = pairs.join(parts.select(F.col("id").alias("id_b"), "part", F.col("shingles").alias("of_b")), "id_b")
-    both = of_b.join(parts.select(F.col("id").alias("id_a"), "part", F.col("shingles").alias("of_a")), ["id_a", "part"])
+    parts = stored(_fragments(rows, pairs, width), "shingle-fragments")
+    of_b = pairs.join(parts.filter("in_b").select(F.col("id").alias("id_b"), "part", F.col("shingles").alias("of_b")), "id_b")
+    both = of_b.join(parts.filter("in_a").select(F.col("id").alias("id_a"), "part", F.col("shingles").alias("of_a")), ["id_a", "part"])
     common = F.max(F.size(F.array_intersect("of_a", "of_b"))).alias("common")  # once, if a row is repeated
     partial = both.groupBy("id_a", "part", "a", "b", "n_a", "n_b").agg(common)
     total = partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common"))
