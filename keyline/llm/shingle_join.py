@@ -9,7 +9,8 @@ connect.
   all documents in a table of fixed size, which every task gets.
 - The order is cut into fragments. Each fragment of two documents is compared on its own, and the
   partial overlaps are summed per pair. How many shingles each has in finer slices of the order
-  bounds the overlap from above, so most pairs that differ are never compared.
+  bounds the overlap from above, so most pairs that differ are never compared. Long texts have more
+  slices: in a few large ones, any two of them have about equally many shingles.
 - Equal sets are one node. The nodes that share a shingle are first compared with one of them: the one
   with the fewest rarer shingles, which is the least edited of a group of near copies. That joins a
   large group by as many links as it has nodes. Only nodes of different components are then compared
@@ -28,7 +29,7 @@ from keyline.llm.components import connected_components
 
 BLOCK_BYTES = 1 << 19
 FRAGMENTS = 8
-SLICES = 64
+SLICE_BITS = 6
 COUNT_ROW = 1 << 12
 SLOTS = 1 << 20
 
@@ -103,6 +104,28 @@ def node_of(shingles: np.ndarray) -> int:
     return int(mixed(np.array([mixed(h + STEP).sum(dtype=np.uint64) ^ np.uint64(len(h))]))[0].view(np.int64))
 
 
+def slice_sizes(shingles: np.ndarray) -> np.ndarray:
+    """How many of a set's shingles lie in each of 64 equal slices of all hashes, or about a sixteenth of its size."""
+    bits = max(SLICE_BITS, (len(shingles) - 1).bit_length() - 4)
+    return np.bincount((shingles.view(np.uint64) >> np.uint64(64 - bits)).astype(np.intp), minlength=1 << bits)
+
+
+def most_common(a: Column, b: Column) -> Column:
+    """The most shingles two sets can share, from their :func:`slice_sizes`."""
+    slices = F.least(F.size(a), F.size(b))
+
+    def merged(sizes: Column) -> Column:
+        width = (F.size(sizes) / slices).cast("int")
+        sums = F.transform(F.sequence(F.lit(0), slices - 1), lambda i: _total(F.slice(sizes, i * width + 1, width)))
+        return F.when(width == 1, sizes).otherwise(sums)
+
+    return _total(F.zip_with(merged(a), merged(b), lambda x, y: F.least(x, y)))
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda total, n: total + n)
+
+
 def shingle_counts(df: DataFrame, width: int, bits: int) -> np.ndarray:
     """How many texts hold a shingle of each of 2^bits hash buckets."""
 
@@ -163,7 +186,7 @@ def near_duplicate_groups(
                 nodes.append(node_of(shingles) if n else None)
                 sizes.append(n)
                 firsts.append(shingles[order[: n + (threshold * n) // -100 + 1]].tolist() if n else [])
-                slices.append(np.bincount((shingles.view(np.uint64) >> np.uint64(58)).astype(np.intp), minlength=SLICES))
+                slices.append(slice_sizes(shingles))
             return {"id": batch["id"], "node": nodes, "n": sizes, "first": firsts, "slices": slices}
 
         return first_shingles
@@ -277,7 +300,7 @@ def linked_pairs(rows: DataFrame, nodes: DataFrame, shared: DataFrame, width: in
     pairs = shared.filter(_may_link(threshold)).select("a", "b", "n_a", "n_b").distinct()
     for side in "ab":
         pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("id").alias(f"id_{side}"), F.col("slices").alias(f"slices_{side}")), side)
-    most = F.aggregate(F.zip_with("slices_a", "slices_b", lambda a, b: F.least(a, b)), F.lit(0), lambda total, n: total + n)
+    most = most_common(F.col("slices_a"), F.col("slices_b"))
     pairs = stored(pairs.filter(alike(most)).drop("slices_a", "slices_b"), "pairs-to-compare")
     parts = stored(_fragments(rows, pairs, width), "shingle-fragments")
     of_b = pairs.join(parts.filter("in_b").select(F.col("id").alias("id_b"), "part", F.col("shingles").alias("of_b")), "id_b")
