@@ -25,6 +25,7 @@ from keyline.operators.layout import (
     foreach_partition_batches,
     kept,
     repartition_rows,
+    saved,
 )
 from keyline.operators.ordering import (
     assign_contiguous_slices,
@@ -85,6 +86,7 @@ __all__ = [
     "reduce_all",
     "reduce_by_key",
     "repartition_rows",
+    "saved",
     "take_first",
     "top_k",
     "top_k_per_group",

@@ -4,13 +4,11 @@ Keys match null-safely: a null key is a key of its own and matches a null key on
 as keyed records do when keys are plain values (``<=>`` instead of SQL ``=``). Spark still plans
 ``<=>`` as an equi-join.
 
-Skew: a single key may hold a large share of one input. :func:`keyed_join` finds such hot keys
-with one aggregation per side, then splits each hot key's rows over several buckets and copies
-the other side's rows of that key into every bucket, so no single task joins the whole key.
-A key is hot when it has more rows than one bucket holds and more than ``1 / max_hot_keys`` of
-its side, so the hot-key table holds at most ``max_hot_keys`` keys per side whatever the input
-size; that bounds what is brought to the driver and broadcast. Without hot keys the join is a
-plain shuffled join.
+Skew: a key's load is its rows on both sides plus the pairs they make. :func:`keyed_join` gets the
+loads from one aggregation over both key columns. A key with more than an even share of the total
+is laid out as a grid: its left rows are dealt over the grid's rows, its right rows over the
+columns, and each cell is joined on its own. At most as many keys as there are shares can have more
+than one, so the table of hot keys stays small whatever the input size.
 
 Co-grouping first counts equal ``(key, input, value)`` triples (combined before the shuffle),
 then gathers one short list per key, so a hot key with repeated values travels as counts.
@@ -19,33 +17,32 @@ then gathers one short list per key, so a hot key with repeated values travels a
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil, sqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 JOIN_TYPES = ("inner", "left", "right", "full")
 
 
-def hot_keys(
-    df: DataFrame, key: str, max_hot_keys: int, rows_per_bucket: int | str = "auto", max_buckets: int = 10_000
-) -> dict:
-    """Keys with more than ``rows_per_bucket`` rows and more than ``1 / max_hot_keys`` of all
-    rows, each mapped to how many buckets its rows should be cut into (at most ``max_buckets``,
-    which bounds how often the other side's rows of the key are copied; buckets then grow).
+def hot_keys(left: DataFrame, right: DataFrame, key: str, shares: int) -> list[tuple]:
+    """The keys whose join makes more than ``1 / shares`` of all work, fewer than ``shares`` of them.
 
-    ``rows_per_bucket="auto"`` takes the average shuffle partition (rows over
-    ``spark.sql.shuffle.partitions``, at least 100,000 rows): a key larger than that would make
-    one task slower than all others. One count and one aggregation over the key column; the
-    result has at most ``max_hot_keys`` entries whatever the input size, so it is safe to bring
-    to the driver and broadcast.
+    Returns (key, grid rows, grid columns, whether both sides have it). A grid has about as many cells
+    as the key has shares of the work, and the shape that copies the fewest rows.
     """
-    total = df.count()
-    if rows_per_bucket == "auto":
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows_per_bucket = max(100_000, -(-total // partitions))
-    threshold = max(float(rows_per_bucket), total / max_hot_keys)
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > F.lit(threshold))
-    return {r[0]: min(max_buckets, -(-r[1] // rows_per_bucket)) for r in counts.collect()}
+    sides = left.select(F.col(key).alias("k"), F.lit(1).alias("l"), F.lit(0).alias("r")).union(right.select(key, F.lit(0), F.lit(1)))
+    rows = sides.groupBy("k").agg(F.sum("l").cast("double").alias("l"), F.sum("r").cast("double").alias("r"))
+    total = Observation()
+    loads = rows.withColumn("load", F.col("l") + F.col("r") + F.col("l") * F.col("r")).observe(total, F.sum("load").alias("load"))
+    heaviest = loads.orderBy(F.desc("load")).limit(shares).collect()
+    grids = []
+    for k, l, r, load in heaviest:
+        cells = ceil(load * shares / total.get["load"])
+        if cells > 1 and shares > 1:
+            down = min(cells, max(1, round(sqrt(cells * l / r)))) if r else cells
+            grids.append((k, down, ceil(cells / down), l > 0 and r > 0))
+    return grids
 
 
 def _row_salt(df: DataFrame, buckets: Column) -> Column:
@@ -54,13 +51,7 @@ def _row_salt(df: DataFrame, buckets: Column) -> Column:
 
 
 def keyed_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str = "k",
-    how: str = "inner",
-    max_hot_keys: int = 10_000,
-    rows_per_bucket: int | str | None = "auto",
-    presence: bool = False,
+    left: DataFrame, right: DataFrame, key: str = "k", how: str = "inner", shares: int | None = None, presence: bool = False
 ) -> DataFrame:
     """Join two keyed inputs on ``key`` (null-safe), splitting hot keys over several tasks.
 
@@ -68,11 +59,10 @@ def keyed_join(
     is present), then the other columns of ``left`` and of ``right`` (names must not clash).
     Every matching pair gives one row; unmatched rows of the kept sides get nulls.
 
-    Hot keys are found first (a small job per side). Without any, this is one plain shuffled
-    join. ``rows_per_bucket`` sizes the buckets (``"auto"``: the average shuffle partition, see
-    :func:`hot_keys`); with ``None`` no hot-key handling is done. With ``presence`` two
-    boolean columns, ``left_present`` and ``right_present``, tell a missing side from a present
-    row whose values are null.
+    Keys with more than ``1 / shares`` of the work are split, see :func:`hot_keys`; ``shares`` is the
+    number of shuffle partitions unless given, and with 1 no key is split. Equal rows of one side
+    stay together. With ``presence`` two boolean columns, ``left_present`` and ``right_present``,
+    tell a missing side from a present row whose values are null.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"how must be one of {JOIN_TYPES}")
@@ -82,43 +72,31 @@ def keyed_join(
     if clash:
         raise ValueError(f"column names on both sides: {sorted(clash)}")
 
-    hot_left = hot_keys(left, key, max_hot_keys, rows_per_bucket) if rows_per_bucket else {}
-    hot_right = hot_keys(right, key, max_hot_keys, rows_per_bucket) if rows_per_bucket else {}
+    shares = shares or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grids = hot_keys(left, right, key, shares) if shares > 1 else []
     flags = [F.col("_lkp").isNotNull().alias("left_present"), F.col("_rkp").isNotNull().alias("right_present")] if presence else []
-    if not hot_left and not hot_right:
+    if not grids:
         l = left.withColumnRenamed(key, "_lk").withColumn("_lkp", F.lit(True))
         r = right.withColumnRenamed(key, "_rk").withColumn("_rkp", F.lit(True))
         joined = l.join(r, l["_lk"].eqNullSafe(r["_rk"]), how)
         return joined.select(F.coalesce("_lk", "_rk").alias(key), *lcols, *rcols, *flags)
 
-    # a key hot on both sides is split on the left and copied on the right
-    entries = [(k, b, None) for k, b in hot_left.items()]
-    entries += [(k, None, b) for k, b in hot_right.items() if k not in hot_left]
     key_type = left.schema[key].dataType.simpleString()
-    hot = left.sparkSession.createDataFrame(entries, f"_hk {key_type}, _lb int, _rb int")
-
-    def mark(df: DataFrame, split: str, copy: str, name: str) -> DataFrame:
-        tagged = df.join(F.broadcast(hot), df[key].eqNullSafe(F.col("_hk")), "left").drop("_hk")
-        salts = (
-            F.when(F.col(split).isNotNull(), F.array(_row_salt(df, F.col(split))))
-            .when(F.col(copy).isNotNull(), F.sequence(F.lit(0), F.col(copy) - 1))
-            .otherwise(F.array(F.lit(0)))
-        )
-        return tagged.select(
-            F.col(key).alias(name), *[c for c in df.columns if c != key], "_lb", "_rb", F.lit(True).alias(name + "p"),
-            F.explode(salts).alias(name + "s"),
-        )
-
-    # left rows of keys hot on the left are split; right rows of those keys are copied (and vice versa)
-    l = mark(left, "_lb", "_rb", "_lk")
-    r = mark(right, "_rb", "_lb", "_rk").withColumnRenamed("_lb", "_lb2").withColumnRenamed("_rb", "_rb2")
-    cond = l["_lk"].eqNullSafe(r["_rk"]) & (l["_lks"] == r["_rks"])
-    joined = l.join(r, cond, how)
-    split_left = F.coalesce(F.col("_lb"), F.col("_lb2")).isNotNull()
-    split_right = F.coalesce(F.col("_rb"), F.col("_rb2")).isNotNull()
-    # a copied row that met no partner in its bucket still met one in another bucket: drop it
-    spurious = (split_left & F.col("_lkp").isNull()) | (split_right & F.col("_rkp").isNull())
-    return joined.filter(~spurious).select(F.coalesce("_lk", "_rk").alias(key), *lcols, *rcols, *flags)
+    hot = left.sparkSession.createDataFrame(grids, f"_hk {key_type}, _down int, _across int, _both boolean")
+
+    def in_cells(df: DataFrame, name: str, cells: Column) -> DataFrame:
+        tagged = df.join(F.broadcast(hot), df[key].eqNullSafe(F.col("_hk")), "left")
+        cells = F.when(F.col("_down").isNull(), F.array(F.lit(0))).otherwise(cells)
+        others = [c for c in df.columns if c != key]
+        return tagged.select(F.col(key).alias(name), *others, F.lit(True).alias(name + "p"), F.col("_both").alias(name + "b"), F.explode(cells).alias(name + "c"))
+
+    row, column = _row_salt(left, F.col("_down")), _row_salt(right, F.col("_across"))
+    l = in_cells(left, "_lk", F.transform(F.sequence(F.lit(0), F.col("_across") - 1), lambda j: row * F.col("_across") + j))
+    r = in_cells(right, "_rk", F.transform(F.sequence(F.lit(0), F.col("_down") - 1), lambda i: i * F.col("_across") + column))
+    joined = l.join(r, l["_lk"].eqNullSafe(r["_rk"]) & (l["_lkc"] == r["_rkc"]), how)
+    # a row of a key that both sides have meets all its partners, though perhaps not in every cell
+    alone = F.coalesce("_lkb", "_rkb", F.lit(False)) & (F.col("_lkp").isNull() | F.col("_rkp").isNull())
+    return joined.filter(~alone).select(F.coalesce("_lk", "_rk").alias(key), *lcols, *rcols, *flags)
 
 
 def _sorted_values(entries: Column, tag: int) -> Column:

@@ -53,6 +53,12 @@ def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
     return df.checkpoint(eager=eager)
 
 
+def saved(df: DataFrame, path: str) -> DataFrame:
+    """Write the rows to the new folder ``path`` as Parquet and return a frame reading them back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def foreach_partition(df: DataFrame, fn: Callable[[Iterator], None]) -> None:
     """Run ``fn`` on the executors once per partition, with an iterator of its rows.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from keyline.operators import aggregates as agg_ops
 from keyline.operators.aggregates import MergeableAggregate, count_by_key, group_records, join_values_in_order, merge_aggregate
 from keyline.operators.joins import cogroup, keyed_join, keys_in_all
+from keyline.operators.layout import saved
 from keyline.operators.ordering import top_k
 from keyline.session import new_run_dir
 from keyline.sources.tables import read_pairs
@@ -92,17 +93,19 @@ TOP_KEYS_SQL = (
 )
 
 
-def _write_pairs(spark: SparkSession, df: DataFrame, job: str) -> None:
+def _written_pairs(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Compute ``df`` once, write it as text and return the saved rows."""
     run = new_run_dir(spark, job)
+    df = saved(df, f"{run}/rows")
     text_io.write_records(df, f"{run}/out")
     log.info("%s wrote %s/out", job, run)
+    return df
 
 
 def reduce_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """64-bit sum of each key's non-null values, written as ``(k,v)`` lines."""
     totals = agg_ops.reduce_by_key(read_pairs(spark, data_dir, "pairs_a", ["k", "v"]), "k", "v", "add")
-    _write_pairs(spark, totals, "reduce_by_key")
-    return totals
+    return _written_pairs(spark, totals, "reduce_by_key")
 
 
 REDUCE_BY_KEY_SQL = "SELECT k, CAST(sum(v) AS BIGINT) AS v FROM pairs_a GROUP BY k"
@@ -113,6 +116,7 @@ def group_by_key(spark: SparkSession, data_dir: str, partitions: int = 4) -> Dat
     ``partitions`` output partitions hashed by key."""
     groups = cogroup(read_pairs(spark, data_dir, "pairs_a", ["k", "v"]), key="k", value="v", names=["vs"])
     run = new_run_dir(spark, "group_by_key")
+    groups = saved(groups, f"{run}/rows")
     write_text(records_as_text(groups.repartition(partitions, "k")), f"{run}/out")
     log.info("group_by_key wrote %s/out", run)
     return groups
@@ -136,8 +140,7 @@ GROUP_BY_SQL = "SELECT k, list(struct_pack(pos := pos, k := k, v := v) ORDER BY
 def fold_by_key(spark: SparkSession, data_dir: str, zero: int = 10) -> DataFrame:
     """Per key: sum of values plus ``zero`` once per slice holding the key; written as text."""
     folded = agg_ops.fold_by_key(read_pairs(spark, data_dir, "pairs_a", ["k", "v", "slice"]), "k", "v", zero, "add", "slice")
-    _write_pairs(spark, folded, "fold_by_key")
-    return folded
+    return _written_pairs(spark, folded, "fold_by_key")
 
 
 FOLD_BY_KEY_SQL = (
@@ -148,8 +151,7 @@ FOLD_BY_KEY_SQL = (
 def aggregate_by_key(spark: SparkSession, data_dir: str, zero: int = 10) -> DataFrame:
     """Per key: each slice starts at ``zero`` and adds its values; slice results are added."""
     agg = agg_ops.aggregate_by_key(read_pairs(spark, data_dir, "pairs_a", ["k", "v", "slice"]), "k", "v", zero, "add", "add", "slice")
-    _write_pairs(spark, agg, "aggregate_by_key")
-    return agg
+    return _written_pairs(spark, agg, "aggregate_by_key")
 
 
 AGGREGATE_BY_KEY_SQL = (

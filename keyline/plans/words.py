@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from keyline.functions.strings import code_point_length, path_matches
 from keyline.operators.aggregates import count_by_key
-from keyline.operators.layout import kept
+from keyline.operators.layout import kept, saved
 from keyline.operators.ordering import top_k
 from keyline.operators.rows import flat_map_words
 from keyline.operators.sketches import approx_distinct, approx_quantiles
@@ -67,9 +67,10 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     with kept(counts, "memory"):
         write_records(counts, f"{run}/first")
         write_records(counts, f"{run}/second")
+        rows = saved(counts, f"{run}/rows")
     write_records(counts, f"{run}/third")
     log.info("word_count wrote %s/{first,second,third}", run)
-    return counts
+    return rows
 
 
 WORD_COUNT_SQL = f"SELECT word, count(*) AS n FROM ({_WORD_ROWS}) GROUP BY word"
@@ -82,8 +83,9 @@ def word_count_disk(spark: SparkSession, data_dir: str) -> DataFrame:
     with kept(counts, "disk"):
         write_records(counts, f"{run}/first")
         write_records(counts, f"{run}/second")
+        rows = saved(counts, f"{run}/rows")
     log.info("word_count_disk wrote %s/{first,second}", run)
-    return counts
+    return rows
 
 
 WORD_COUNT_DISK_SQL = WORD_COUNT_SQL

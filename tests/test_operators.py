@@ -27,6 +27,7 @@ from keyline.operators import (
     group_values,
     heavy_hitters,
     join_values_in_order,
+    hot_keys,
     keyed_join,
     keys_in_all,
     map_partitions,
@@ -185,17 +186,26 @@ def _brute_join(left, right, how):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "right", "full"])
-@pytest.mark.parametrize("rows_per_bucket", [None, 3])
-def test_skew_split_join_equals_brute_force(spark, how, rows_per_bucket):
+@pytest.mark.parametrize("shares", [1, 20])
+def test_skew_split_join_equals_brute_force(spark, how, shares):
     # one hot key on the left, one hot key on the right, null and empty keys on both sides
     left = [("hot", i) for i in range(40)] + [(None, 1), (None, 2), ("", 3), ("x", 4), ("lonely", 5), ("Hot", 6)]
     right = [("hot", 100), ("hot", 101), (None, 102), ("", 103), ("y", 104)] + [("rhot", j) for j in range(30)]
     left += [("rhot", 7)]
     l, r = _join_sides(spark, left, right)
-    got = sorted(rows(keyed_join(l, r, "k", how, max_hot_keys=20, rows_per_bucket=rows_per_bucket)), key=repr)
+    got = sorted(rows(keyed_join(l, r, "k", how, shares=shares)), key=repr)
     assert got == _brute_join(left, right, how)
 
 
+def test_key_with_many_rows_on_both_sides_is_split_on_both(spark):
+    left = spark.range(300).selectExpr("if(id < 290, 'hot', 'x' || id) AS k", "id AS v")
+    right = spark.range(300).selectExpr("if(id < 290, 'hot', 'y' || id) AS k", "id AS w")
+    ((key, down, across, both),) = hot_keys(left, right, "k", 16)
+    assert (key, down, across, both) == ("hot", 4, 4, True)
+    joined = keyed_join(left, right, "k", "full", shares=16)
+    assert joined.count() == joined.distinct().count() == 290 * 290 + 20
+
+
 def test_cogroup_two_and_many(spark):
     l, r = _join_sides(spark, LEFT, RIGHT)
     r = r.withColumnRenamed("w", "v")
@@ -395,12 +405,12 @@ def test_seed_once_for_a_slice_larger_than_an_arrow_batch(spark):
     assert rows_of(aggregate_by_key_python(big, "k", "v", 10, lambda a, v: a + v, lambda a, b: a + b)) == [("a", 25_010)]
 
 
-@pytest.mark.parametrize("rows_per_bucket", [None, 1])
-def test_presence_flags_tell_missing_from_null(spark, rows_per_bucket):
-    # "a" is hot on the left when buckets hold one row, so both join paths are covered
+@pytest.mark.parametrize("shares", [1, 8])
+def test_presence_flags_tell_missing_from_null(spark, shares):
+    # "a" is hot on the left with eight shares, so both join paths are covered
     l = spark.createDataFrame([("a", None), ("a", None), ("a", None), ("b", 1)], "k string, v int")
     r = spark.createDataFrame([("a", 5), ("c", None)], "k string, w int")
-    got = sorted(rows_of(keyed_join(l, r, "k", "full", max_hot_keys=2, rows_per_bucket=rows_per_bucket, presence=True)), key=repr)
+    got = sorted(rows_of(keyed_join(l, r, "k", "full", shares=shares, presence=True)), key=repr)
     assert got == sorted(
         [("a", None, 5, True, True)] * 3 + [("b", 1, None, True, False), ("c", None, None, False, True)], key=repr
     )
@@ -416,7 +426,7 @@ def test_presence_flags_tell_missing_from_null(spark, rows_per_bucket):
 def test_join_matches_brute_force_on_random_input(spark, left, right, how, split):
     l = spark.createDataFrame(left, "k string, v int")
     r = spark.createDataFrame(right, "k string, w int")
-    got = sorted(rows_of(keyed_join(l, r, "k", how, max_hot_keys=4, rows_per_bucket=2 if split else None)), key=repr)
+    got = sorted(rows_of(keyed_join(l, r, "k", how, shares=9 if split else 1)), key=repr)
     assert got == _brute_join(left, right, how)
 
 

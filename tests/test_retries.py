@@ -43,7 +43,7 @@ SCRIPT = textwrap.dedent(
     a = spark.read.parquet(data + "/pairs_a.parquet").select("pos", "k", "v").repartition(4)
     a = a.withColumn("pos", flaky("pos")).withColumnRenamed("pos", "pos_a")
     b = spark.read.parquet(data + "/pairs_b.parquet").select(F.col("pos").alias("pos_b"), "k", F.col("v").alias("w"))
-    joined = keyed_join(a, b, "k", "full", max_hot_keys=100, rows_per_bucket=200)
+    joined = keyed_join(a, b, "k", "full", shares=50)
     out = {"join_rows": joined.count(), "join_pairs": joined.filter("pos_a is not null and pos_b is not null").count()}
 
     folded = fold_by_key(spark.read.parquet(data + "/pairs_a.parquet").repartition(4).withColumn("v", flaky("v").cast("int")), "k", "v", 10)
