@@ -263,3 +263,17 @@ def test_personal_data_is_found_and_masked(spark, no_docs):
     assert texts[50] == "customer number: [ID] and 12 apples"
     assert texts[3] == "Customer number: [IP] or [EMAIL], thanks"
     assert personal_data.find_personal_data(no_docs).count() == 0
+
+
+def test_slices_of_shingles_bound_what_two_sets_share(spark):
+    numbers = np.random.default_rng(5)
+    common = numbers.integers(-(1 << 63), 1 << 63, 900)
+    rows, shared = [], []
+    for extra_a, extra_b in ((0, 0), (100, 200), (5000, 5000), (0, 9000)):
+        a, b = (np.unique(np.append(common, numbers.integers(-(1 << 63), 1 << 63, n))) for n in (extra_a, extra_b))
+        rows.append((len(rows), shingle_join.slice_sizes(a).tolist(), shingle_join.slice_sizes(b).tolist()))
+        shared.append((len(np.intersect1d(a, b)), min(len(a), len(b))))
+    df = spark.createDataFrame(rows, "i int, a array<int>, b array<int>")
+    bounds = [r.most for r in df.select("i", shingle_join.most_common(df["a"], df["b"]).alias("most")).orderBy("i").collect()]
+    assert all(least <= bound <= most for bound, (least, most) in zip(bounds, shared, strict=True))
+    assert bounds[2] < 0.92 * 5900  # long texts with little in common are told apart
