@@ -246,6 +246,20 @@ def test_url_rules_and_split_names(spark):
     assert found == dict(enumerate(urls.values()))
 
 
+def test_joined_names_are_split_on_any_number_of_hosts(spark):
+    """The shop and its pages are invented."""
+    text = "<p>Cheap tickets, cheap pills. See cheappills.example.org for well-known pills</p><script>hidden()</script>"
+    hosts = ["cheappills.example.org", "www.cheappills.example.org", "m.cheappills.example.org", "cheaptickets.example.org"]
+    rows = [(i, f"http://{h}/{i}", f"<title>Cheappills</title><a href='http://{h}'>{text}</a>") for i, h in enumerate(hosts[:3])]
+    pages = spark.createDataFrame([*rows, (3, f"http://{hosts[3]}/", text)], "page_id int, url string, html string")
+    words = url_filter.word_counts(pages)
+    assert {r["word"]: r["n"] for r in words.collect()} == dict.fromkeys(["cheap", "tickets", "pills", "see", "for", "well", "known"], 4)
+    model = url_filter.UrlModel(url_filter.BLOCKED, url_filter.ALLOWED, {})
+    for some in (pages.filter("page_id = 0"), pages):
+        found = url_filter.judge_urls(some, {}, model, words=words).filter("page_id < 3").collect()
+        assert found and {r["verdict"] for r in found} == {"block"}
+
+
 def test_personal_data_is_found_and_masked(spark, no_docs):
     """All addresses and numbers are invented."""
     rows = [(i, f"Customer number: 10.0.{i}.7 or x{i}@mail.example, thanks") for i in range(20)]
