@@ -3,7 +3,8 @@
 Fixed formats give the first entities. The words before them are lexical patterns; patterns and the
 identifiers they precede form a graph, which Spark scores in rounds: a pattern is as good as the
 identifiers it finds, an identifier as likely as its best pattern. Identifiers of unknown format
-after good patterns are found as well.
+after good patterns are found as well, and lead to further patterns until there are no more. Long
+keys, as in ``token = "3f9c..."``, count as good identifiers from the start.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ IP = re.compile(r"[0-9]++(?:(?:\.[0-9]++){3})?")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]++")
-BEFORE = re.compile(r"\w{0,30}\W{0,3}\Z")
+BEFORE = re.compile(r"\w{0,30}\W{0,10}\Z")
+KEY = re.compile(r"(?=[0-9-]*[A-Za-z])(?:[A-Za-z0-9]{20,}|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12})")
 WORD = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789")
 LONGEST_ID = 100
 
@@ -57,25 +59,39 @@ def formatted_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def separates(text: str, i: int) -> bool:
+    """Whether a hyphen, or a point or slash between digits, joins the characters around it."""
+    if text[i] not in "-./" or not 0 < i < len(text) - 1:
+        return False
+    sides = text[i - 1], text[i + 1]
+    return all(c in WORD for c in sides) and (text[i] == "-" or all(c in "0123456789" for c in sides))
+
+
 def other_identifiers(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """(start, end) of runs of 6 to 100 letters and digits with at least four digits, outside ``spans``."""
+    """(start, end) of runs of 6 to 100 letters and digits with at least four digits, outside ``spans``.
+
+    A run goes on across separators, unless it then gets too long or meets one of ``spans``.
+    """
     found, last, k = [], 0, 0
     taken = [*spans, (len(text) + 1, 0, len(text) + 1)]
     covered = 0
     for m in DIGITS.finditer(text):
-        start, end = m.start(), m.end()
-        if start < last:
+        if m.start() < last:
             continue
-        while start > last and m.start() - start < LONGEST_ID and text[start - 1] in WORD:
-            start -= 1
-        while end < len(text) and end - start <= LONGEST_ID and text[end] in WORD:
-            end += 1
-        last = end
-        while taken[k][0] < end:
+        while taken[k][0] < m.start():
             covered = max(covered, taken[k][2])
             k += 1
-        if start >= covered and 6 <= end - start <= LONGEST_ID and sum(c in "0123456789" for c in text[start:end]) >= 4:
-            found.append((start, end))
+        for joined in (True, False):
+            start, end = m.start(), m.end()
+            while start > last and m.start() - start < LONGEST_ID and (text[start - 1] in WORD or joined and start - 1 > last and separates(text, start - 1)):
+                start -= 1
+            while end < len(text) and end - start <= LONGEST_ID and (text[end] in WORD or joined and separates(text, end)):
+                end += 1
+            free = start >= covered and taken[k][0] >= end
+            if free and 6 <= end - start <= LONGEST_ID and sum(c in "0123456789" for c in text[start:end]) >= 4:
+                found.append((start, end))
+                break
+        last = end
     return found
 
 
@@ -90,8 +106,8 @@ def find_personal_data(
     """For each row: (<id_col>, formatted, discovered), arrays of (start, kind, end) in code points.
 
     ``formatted`` holds the matches of fixed formats, ``discovered`` the identifiers after a pattern
-    that precedes at least ``least_seeds`` different formatted entities and whose identifiers score
-    ``least_score`` on average. Null and empty texts have neither. Rows that repeat an id are
+    that precedes at least ``least_seeds`` different formatted entities, long keys or identifiers
+    discovered by other patterns, and whose identifiers score ``least_score`` on average. Null and empty texts have neither. Rows that repeat an id are
     searched on their own, unless their texts are equal too.
     """
     found = _searched(id_and_text(df, id_col, text_col), rounds, least_score, least_seeds)
@@ -111,7 +127,7 @@ def _searched(rows: DataFrame, rounds: int = 3, least_score: float = 0.8, least_
                 formatted.append([{"start": a, "kind": k, "end": b} for a, k, b in spans])
                 mentions.append(
                     [
-                        {"start": a, "end": b, "known": known, "pattern": pattern_before(text, a), "name": hashlib.md5(text[a:b].encode()).hexdigest()}
+                        {"start": a, "end": b, "known": known, "seed": known or bool(KEY.fullmatch(text, a, b)), "pattern": pattern_before(text, a), "name": hashlib.md5(text[a:b].encode()).hexdigest()}
                         for a, b, known in [*((a, b, True) for a, _, b in spans), *((a, b, False) for a, b in others)]
                     ]
                 )
@@ -120,11 +136,11 @@ def _searched(rows: DataFrame, rounds: int = 3, least_score: float = 0.8, least_
         return scan
 
     span = "array<struct<start: int, kind: int, end: int>>"
-    mention = "array<struct<start: int, end: int, known: boolean, pattern: string, name: string>>"
+    mention = "array<struct<start: int, end: int, known: boolean, seed: boolean, pattern: string, name: string>>"
     id_type = rows.schema["id"].dataType.simpleString()
     found = stored(map_batches(rows, scanner, f"id {id_type}, text_hash long, formatted {span}, mentions {mention}"), "entity-mentions")
     mentions = found.select("id", "text_hash", F.explode("mentions").alias("m")).select("id", "text_hash", "m.*")
-    edges = mentions.groupBy("pattern", "name").agg(F.max("known").alias("known"))
+    edges = stored(mentions.groupBy("pattern", "name").agg(F.max("seed").alias("known")), "entity-patterns")
     good = _good_patterns(edges, rounds, least_score, least_seeds)
     discovered = mentions.filter("not known").join(good, "pattern").select("id", "text_hash", F.struct("start", F.lit(KINDS.index("id")).alias("kind"), "end").alias("s"))
     discovered = discovered.groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.collect_set("s").alias("discovered"))
@@ -134,7 +150,21 @@ def _searched(rows: DataFrame, rounds: int = 3, least_score: float = 0.8, least_
 
 
 def _good_patterns(edges: DataFrame, rounds: int, least_score: float, least_seeds: int) -> DataFrame:
-    """Score the graph of patterns and identifiers (pattern, name, known)."""
+    """The good patterns in the graph of patterns and identifiers (pattern, name, known).
+
+    What good patterns find is known when the graph is scored again, until no pattern is added.
+    """
+    known, before = edges, 0
+    while True:
+        good = stored(_scored_patterns(known, rounds, least_score, least_seeds), "good-patterns")
+        if (n := good.count()) == before:
+            return good
+        before = n
+        names = edges.join(good, "pattern").select("name", F.lit(True).alias("found")).distinct()
+        known = edges.join(names, "name", "left").select("pattern", "name", (F.col("known") | F.col("found").isNotNull()).alias("known"))
+
+
+def _scored_patterns(edges: DataFrame, rounds: int, least_score: float, least_seeds: int) -> DataFrame:
     scored = edges.withColumn("score", F.col("known").cast("double"))
     for n in range(rounds):
         patterns = scored.groupBy("pattern").agg(F.avg("score").alias("quality"), F.sum(F.col("known").cast("int")).alias("seeds"))

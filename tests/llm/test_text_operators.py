@@ -279,6 +279,22 @@ def test_personal_data_is_found_and_masked(spark, no_docs):
     assert personal_data.find_personal_data(no_docs).count() == 0
 
 
+def test_discovered_identifiers_lead_to_more(spark):
+    """All addresses, numbers and keys are invented."""
+    numbers = [f"{100 + i}-45-{6000 + i}" for i in range(6)]
+    rows = [f"contact: user{i}@mail.example" for i in range(12)]
+    rows += [f"contact: {n}" for n in numbers[:3]]
+    rows += [f"insured as {n}" for n in numbers[:4]]  # the first three are known from "contact"
+    rows += [f"file of {n}" for n in (*numbers[:3], numbers[5])]
+    rows += [f'token = "{i}f3a9{"c0ffee12" * 4}"' for i in range(4)]
+    rows += ["weighs 1234567"]
+    df = spark.createDataFrame([*enumerate(rows)], "doc_id long, text string")
+    masked = [r["text"] for r in personal_data.mask_personal_data(df).orderBy("doc_id").collect()]
+    assert masked == ["contact: [EMAIL]"] * 12 + ["contact: [ID]"] * 3 + ["insured as [ID]"] * 4 + ["file of [ID]"] * 4 + ['token = "[ID]"'] * 4 + rows[-1:]
+    beside = "7712004/10.0.0.1"
+    assert personal_data.other_identifiers(beside, personal_data.formatted_spans(beside)) == [(0, 7)]
+
+
 def test_slices_of_shingles_bound_what_two_sets_share(spark):
     numbers = np.random.default_rng(5)
     common = numbers.integers(-(1 << 63), 1 << 63, 900)
