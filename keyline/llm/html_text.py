@@ -60,6 +60,7 @@ class PageBlocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, bool, bool]] = []
         self.open: list[tuple[str, bool, bool]] = [("", False, False)]  # tag, inside an article, aside
+        self.places: dict[str, list[int]] = {tag: [] for tag in CONTAINERS}  # of each tag in ``open``
         self.parts: list[str] = []
         self.linked = self.links = 0
         self.unread: str | None = None
@@ -81,6 +82,7 @@ class PageBlocks(HTMLParser):
             marked = tag not in ("html", "body", "main", "article") and bool(marks and ASIDE_WORDS.search(marks))
             if tag in CONTAINERS:
                 main = article or tag in ("article", "main")
+                self.places[tag].append(len(self.open))
                 self.open.append((tag, main, aside or marked or tag in ASIDE or (tag == "header" and not article)))
             else:
                 self.own_aside = marked
@@ -96,11 +98,11 @@ class PageBlocks(HTMLParser):
             self.links = 0
         elif tag in BLOCKS:
             self.end_block()
-            if tag in CONTAINERS:
-                for i in range(len(self.open) - 1, max(0, len(self.open) - 200), -1):
-                    if self.open[i][0] == tag:
-                        del self.open[i:]
-                        break
+            if self.places.get(tag):
+                i = self.places[tag][-1]
+                for closed, *_ in self.open[i:]:
+                    self.places[closed].pop()
+                del self.open[i:]
 
     def handle_data(self, data: str) -> None:
         if not self.unread:

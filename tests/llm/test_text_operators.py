@@ -227,6 +227,12 @@ def test_main_text_of_pages(spark):
     assert found[3] == found[4] == "" and len(found) == 6
 
 
+def test_a_menu_ends_at_its_closing_tag_whatever_it_leaves_open():
+    texts, features = html_text.page_blocks("<nav>" + "<div>Entry" * 300 + "</nav></ul><article><p>Text</article>")
+    assert texts[-1] == "Text" and features[-1, :2].tolist() == [2, 0]
+    assert features[:-1, 1].all()
+
+
 def test_url_rules_and_split_names(spark):
     model = url_filter.UrlModel(url_filter.BLOCKED, url_filter.ALLOWED, {})
     assert model.split("freecasinochips") == ["free", "casino", "chips"]
