@@ -26,12 +26,29 @@ def id_and_text(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
 
-def map_batches(df: DataFrame, make: Callable[[], Callable[[dict], dict]], schema: str) -> DataFrame:
+def kept_in_worker(name: str, make: Callable[[], object]) -> object:
+    """What ``make`` returns, made once in each Python worker and used again by its later tasks.
+
+    Functions reach the workers by value, so their modules' variables don't outlive a task.
+    """
+    import sys
+    import types
+
+    kept = vars(sys.modules.setdefault("_keyline_worker", types.ModuleType("_keyline_worker")))
+    if name not in kept:
+        kept[name] = make()
+    return kept[name]
+
+
+def map_batches(
+    df: DataFrame, make: Callable[..., Callable[[dict], dict]], schema: str, kept: tuple[str, Callable[[], object]] | None = None
+) -> DataFrame:
     """Run a function over Arrow batches of ``df``.
 
     ``make`` runs once per task and returns the function, which gets a dictionary of column name
     to Python list and returns one for ``schema``. A column named ``id`` stays an Arrow array, so an
-    operator can hand a whole row through as the id.
+    operator can hand a whole row through as the id. ``kept`` (see :func:`kept_in_worker`) names something
+    costly that ``make`` gets.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
@@ -39,7 +56,7 @@ def map_batches(df: DataFrame, make: Callable[[], Callable[[dict], dict]], schem
     target = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        function = make()
+        function = make(kept_in_worker(*kept)) if kept else make()
         for batch in batches:
             columns = dict(zip(batch.schema.names, batch.columns, strict=True))
             out = function({name: c if name == "id" else c.to_pylist() for name, c in columns.items()})

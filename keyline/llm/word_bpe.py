@@ -12,6 +12,7 @@ import heapq
 import json
 import os
 import re
+import zlib
 from array import array
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from keyline.llm.common import documents, id_and_text, map_batches
 
 #: White space as the vocabulary's normaliser sees it (Unicode White_Space).
 SPACES = re.compile("[\t-\r \x85\xa0  -     　]+")
-CACHED = 400_000
+CACHED = 600_000
 
 
 class WordBpe:
@@ -43,13 +44,19 @@ class WordBpe:
             self.tokens[number] = name
         bare = (t.removesuffix(self.end) if self.end else t for t in self.vocabulary)
         self.joined = {pair for t in bare for pair in zip(t, t[1:], strict=False)}
+        # a word never holds these stops; cutting before them leaves chunks that repeat more often
+        stops = "".join(c for c in ",.;:!?" if len(self.words(f"a{c}")) == 2)
+        self.stop = re.compile(rf"(?<=[A-Za-z0-9])([{stops}])" if stops else "(?!)")
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves
+        self.byte = dict.fromkeys(shown) | {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in shown)}
+        self.byte = {b: new or b for b, new in self.byte.items()}
         self.fragments: dict[tuple[str, bool], list[int]] = {}
         self.chunks: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
         found = self.chunks
-        return b"".join([found[c] if c in found else self._chunk(c) for c in SPACES.split(text)])
+        return b"".join([found[c] if c in found else self._chunk(c) for c in SPACES.split(self.stop.sub(r" \1", text))])
 
     def decode(self, ids: bytes) -> str:
         """The tokens' texts, one space between them."""
@@ -66,14 +73,19 @@ class WordBpe:
             at = special.end()
         self._plain(chunk[at:], ids)
         out = ids.tobytes()
-        if len(self.chunks) < CACHED and len(chunk) < 100:
+        if len(chunk) < 100:
+            if len(self.chunks) >= CACHED:
+                self.chunks.clear()
             self.chunks[chunk] = out
         return out
 
     def _plain(self, chunk: str, ids: array) -> None:
         if not chunk:
             return
-        words = [chunk.lower()] if chunk.isascii() and chunk.isalpha() else [w for w, _ in self.words(self.normalise(chunk))]
+        if chunk.isalpha() and max(chunk) < "ɐ":  # Latin letters are one word, and composed already
+            words = [chunk.lower().encode().decode("latin-1").translate(self.byte)]
+        else:
+            words = [w for w, _ in self.words(self.normalise(chunk))]
         for word in words:
             start = 0
             for i in range(1, len(word) + 1):
@@ -86,7 +98,9 @@ class WordBpe:
         ids = self.fragments.get((fragment, last))
         if ids is None:
             ids = [self.vocabulary[s] for s in self._merged(fragment, last)]
-            if len(self.fragments) < CACHED and len(fragment) < 100:
+            if len(fragment) < 100:
+                if len(self.fragments) >= CACHED:
+                    self.fragments.clear()
                 self.fragments[fragment, last] = ids
         return ids
 
@@ -150,9 +164,7 @@ def _encoded(df: DataFrame, tokenizer_file: str, id_col: str, text_col: str, col
         tokenizer_json = f.read()
     names = [c.split()[0] for c in columns.split(", ")]
 
-    def encoder():
-        bpe = WordBpe(tokenizer_json)
-
+    def encoder(bpe: WordBpe):
         def encode(batch: dict) -> dict:
             found = []
             for text in batch["text"]:
@@ -163,7 +175,8 @@ def _encoded(df: DataFrame, tokenizer_file: str, id_col: str, text_col: str, col
         return encode
 
     id_type = rows.schema["id"].dataType.simpleString()
-    return map_batches(rows, encoder, f"id {id_type}, {columns}").withColumnRenamed("id", id_col)
+    kept = (f"word-level BPE {zlib.crc32(tokenizer_json.encode())}", lambda: WordBpe(tokenizer_json))
+    return map_batches(rows, encoder, f"id {id_type}, {columns}", kept).withColumnRenamed("id", id_col)
 
 
 def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
