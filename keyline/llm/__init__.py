@@ -12,5 +12,8 @@ that applies it to a whole table of ``data_dir``. Nothing else in the package im
 - ``url_filter``       allow and block verdicts for URLs
 - ``word_bpe``         byte-pair encoding and decoding with a word-level vocabulary
 - ``language``         language identification
+- ``sentence_pieces``  SentencePiece encoding and decoding with the source bytes of every piece
+- ``target_sampling``  documents drawn to resemble a target corpus
+- ``centroids``        clusters of vectors whose dimensions are spread over the cluster
 - ``shingle_join``     groups of near-duplicate documents by shared word shingles
 """

@@ -15,23 +15,10 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from odd_texts import ODD
 from keyline.llm import exact_dedup, html_text, language, packing, personal_data, shingle_join, spot_signatures, toxicity, url_filter, word_bpe
 from keyline.llm.components import connected_components
 
-ODD = [None, "", " ", "\n", "a", "The", "x \n y", "a   b", "a\n\n\nb ", "\x1c\x00é ́", "Ünï 👩‍👩‍👧 12345", "<|endoftext|> x  <|endoftext|>", "ab" * 5000, "word " * 20000]
-
-
-@pytest.fixture(scope="module")
-def odd_docs(spark):
-    """Odd texts, a repeated text, a null id, and columns whose names the operators use themselves."""
-    rows = [(i, t, "x", 1.5) for i, t in enumerate(ODD)] + [(100, "a", "y", None), (None, "left over", None, None)]
-    return spark.createDataFrame(rows, "doc_id long, text string, id string, score double")
-
-
-@pytest.fixture(scope="module")
-def no_docs(odd_docs):
-    return odd_docs.filter("false")
-
 
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
