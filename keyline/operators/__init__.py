@@ -14,6 +14,7 @@ from keyline.operators.aggregates import (
     group_records,
     join_values_in_order,
     merge_aggregate,
+    merge_records,
     reduce_all,
     reduce_by_key,
 )
@@ -26,9 +27,12 @@ from keyline.operators.layout import (
     kept,
     repartition_rows,
     saved,
+    write_from_partitions,
 )
 from keyline.operators.ordering import (
     assign_contiguous_slices,
+    part_offsets,
+    sorted_parts,
     take_first,
     top_k,
     top_k_per_group,
@@ -82,14 +86,18 @@ __all__ = [
     "map_partitions_with_index",
     "map_rows",
     "map_values",
+    "part_offsets",
     "merge_aggregate",
+    "merge_records",
     "reduce_all",
     "reduce_by_key",
     "repartition_rows",
     "saved",
+    "sorted_parts",
     "take_first",
     "top_k",
     "top_k_per_group",
     "top_values",
     "with_row_index",
+    "write_from_partitions",
 ]

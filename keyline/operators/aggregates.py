@@ -17,11 +17,14 @@ partitioning, so answers do not change with cluster size or adaptive execution:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 SEQ_OPS = ("add", "max", "min")
 COMB_OPS = ("add", "max", "min", "subtract")
@@ -242,6 +245,59 @@ def merge_aggregate(df: DataFrame, keys: list[str], agg: MergeableAggregate, col
     return agg.finish(merged, keys)
 
 
+def merge_records(df: DataFrame, key: str, rule: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], held: int = 100_000) -> DataFrame:
+    """One record per key, made by a rule that turns two records of a key into one.
+
+    ``rule`` gets two frames of equal length with the columns of ``df`` (Arrow types, so large integers and
+    nulls stay exact). Row ``i`` of both holds two records of one key; row ``i`` of its result is what becomes
+    of them. It may keep one of the two or make a new one, but must not depend on which comes first or on the
+    order of merging. A null key is a key of its own.
+
+    Records are merged within each task first, which holds up to ``held`` keys at a time, so a hot key leaves
+    a task as a few records. After the shuffle the keys come sorted, and a task holds one record of the last.
+    """
+
+    def merged(frame: pd.DataFrame) -> pd.DataFrame:
+        while True:
+            codes = frame[key].factorize(use_na_sentinel=False)[0]
+            frame = frame.iloc[codes.argsort(kind="stable")]
+            codes.sort()
+            place = pd.Series(codes).groupby(codes).cumcount().to_numpy()
+            second = (place % 2).nonzero()[0]
+            if not len(second):
+                return frame
+            pairs = [frame.iloc[i].reset_index(drop=True) for i in (second - 1, second)]
+            alone = (place % 2 == 0) & ~np.isin(np.arange(len(place)), second - 1)
+            frame = pd.concat([frame[alone], rule(*pairs)[frame.columns]], ignore_index=True)
+
+    def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+        return (batch.to_pandas(types_mapper=pd.ArrowDtype) for batch in batches if len(batch))
+
+    def before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = None
+        for frame in frames(batches):
+            kept = merged(frame if kept is None else pd.concat([kept, frame], ignore_index=True))
+            if len(kept) > held:
+                yield pa.RecordBatch.from_pandas(kept, schema, preserve_index=False)
+                kept = None
+        if kept is not None:
+            yield pa.RecordBatch.from_pandas(kept, schema, preserve_index=False)
+
+    def after(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for frame in frames(batches):
+            frame = merged(frame if last is None else pd.concat([last, frame], ignore_index=True))
+            # the batch's last key may go on in the next one
+            last, done = frame.iloc[-1:], frame.iloc[:-1]
+            if len(done):
+                yield pa.RecordBatch.from_pandas(done, schema, preserve_index=False)
+        if last is not None:
+            yield pa.RecordBatch.from_pandas(last, schema, preserve_index=False)
+
+    schema = to_arrow_schema(df.schema)
+    partial = df.mapInArrow(before, df.schema)
+    return partial.repartition(key).sortWithinPartitions(key).mapInArrow(after, df.schema)
+
 
 def aggregate_by_key_python(
     df: DataFrame,

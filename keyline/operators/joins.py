@@ -99,43 +99,73 @@ def keyed_join(
     return joined.filter(~alone).select(F.coalesce("_lk", "_rk").alias(key), *lcols, *rcols, *flags)
 
 
-def _sorted_values(entries: Column, tag: int) -> Column:
-    mine = F.filter(entries, lambda e: e["_tag"] == F.lit(tag))
-    return F.flatten(F.transform(mine, lambda e: F.array_repeat(e["_v"], e["_c"].cast("int"))))
+def _order_of(field: str) -> list[Column]:
+    # ascending, NaN after the numbers, nulls last
+    return [F.col(field).isNull().alias(f"{field}n"), F.col(field)]
 
 
-def cogroup(*inputs: DataFrame, key: str = "k", value: str = "v", names: list[str] | None = None) -> DataFrame:
+def cogroup(
+    *inputs: DataFrame, key: str = "k", value: str | list[str] | list[str | list[str]] = "v", names: list[str] | None = None
+) -> DataFrame:
     """For every key in any input, one array of values per input.
 
-    Arrays hold every value (duplicates and nulls included), sorted ascending with nulls last,
-    and are empty, never null, when the key is absent from that input. The same DataFrame given
-    twice is read and shuffled once and its array reused. One aggregation shuffle on
-    ``(key, input, value)`` and one on ``key``.
+    ``value`` names the column to gather, for all inputs or one for each; a list of columns in its place
+    gathers records with those fields. The inputs' values may have different types, and keep them.
+
+    Arrays hold every value (duplicates and nulls included), sorted ascending with nulls last, records by
+    their fields in turn. They are empty, never null, when the key is absent from that input. The same
+    DataFrame given twice is read and shuffled once and its array reused. One aggregation shuffle on
+    ``(key, input, value)``, left out where values hold floating-point numbers, and one on ``key``.
     """
     names = names or [f"g{i}" for i in range(len(inputs))]
-    if len(names) != len(inputs):
-        raise ValueError("one name per input")
-    unique: list[DataFrame] = []
-    slot_tag: list[int] = []
-    for df in inputs:
-        for i, seen in enumerate(unique):
-            if seen is df:
-                slot_tag.append(i)
-                break
-        else:
-            unique.append(df)
-            slot_tag.append(len(unique) - 1)
-    tagged = reduce(
-        DataFrame.unionByName,
-        [df.select(F.col(key).alias("_k"), F.lit(i).alias("_tag"), F.col(value).alias("_v")) for i, df in enumerate(unique)],
-    )
-    counted = tagged.groupBy("_k", "_tag", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    grouped = counted.groupBy("_k").agg(
-        F.array_sort(F.collect_list(F.struct("_tag", F.col("_v").isNull().alias("_null"), "_v", "_c"))).alias("_e")
-    )
-    return grouped.select(
-        F.col("_k").alias(key), *[_sorted_values(F.col("_e"), t).alias(n) for t, n in zip(slot_tag, names)]
-    )
+    values = [value] * len(inputs) if isinstance(value, str) else value
+    if not len(names) == len(values) == len(inputs):
+        raise ValueError("one name and one value per input")
+    unique: list[tuple[DataFrame, str | list[str]]] = []
+    place = []
+    for df, own in zip(inputs, values):
+        known = [i for i, (seen, columns) in enumerate(unique) if seen is df and columns == own]
+        place.append(known[0] if known else len(unique))
+        if not known:
+            unique.append((df, own))
+
+    # fields of one type share a column of the tagged union, which has as many columns of it as one input needs
+    slots: list[dict[str, str]] = []
+    types: dict[str, str] = {}
+    for df, own in unique:
+        fields: dict[str, str] = {}
+        for column in [own] if isinstance(own, str) else own:
+            kind = df.schema[column].dataType.simpleString()
+            same = sum(types[slot] == kind for slot in fields.values())
+            slot = ([s for s, t in types.items() if t == kind][same:] or [f"_v{len(types)}"])[0]
+            types[slot] = kind
+            fields[column] = slot
+        slots.append(fields)
+
+    def tagged(i: int) -> DataFrame:
+        column_of = {slot: column for column, slot in slots[i].items()}
+        own = [F.col(column_of[s]).alias(s) if s in column_of else F.lit(None).cast(t).alias(s) for s, t in types.items()]
+        return unique[i][0].select(F.col(key).alias("_k"), F.lit(i).alias("_tag"), *own)
+
+    rows = reduce(DataFrame.unionByName, [tagged(i) for i in range(len(unique))])
+    if any("float" in t or "double" in t for t in types.values()):
+        rows = rows.withColumn("_c", F.lit(1))  # grouping would turn -0.0 into 0.0
+    else:
+        rows = rows.groupBy("_k", "_tag", *types).agg(F.count(F.lit(1)).cast("int").alias("_c"))
+
+    def gathered(i: int) -> Column:
+        entry = F.struct(*[c for slot in slots[i].values() for c in _order_of(slot)], "_c")
+        return F.array_sort(F.collect_list(F.when(F.col("_tag") == i, entry))).alias(f"_e{i}")
+
+    def values_of(i: int) -> Column:
+        def repeated(entry: Column) -> Column:
+            fields = [entry[slot].alias(column) for column, slot in slots[i].items()]
+            return F.array_repeat(fields[0] if isinstance(unique[i][1], str) else F.struct(*fields), entry["_c"])
+
+        return F.flatten(F.transform(f"_e{i}", repeated))
+
+    groups = rows.groupBy("_k").agg(*[gathered(i) for i in range(len(unique))])
+    return groups.select(F.col("_k").alias(key), *[values_of(i).alias(name) for i, name in zip(place, names)])
 
 
 def group_values(df: DataFrame, key: str = "k", value: str = "v", name: str = "vs") -> DataFrame:

@@ -80,3 +80,13 @@ def foreach_partition_batches(df: DataFrame, fn: Callable[[Iterator], None]) ->
         return iter(())
 
     df.mapInArrow(run, "_done boolean").write.format("noop").mode("overwrite").save()
+
+
+def write_from_partitions(df: DataFrame, fn: Callable[[Iterator], Iterator], schema: str, path: str) -> None:
+    """Run ``fn`` on the executors once per partition and write the rows it yields to the new folder ``path``.
+
+    ``fn`` gets the partition's Arrow record batches and yields record batches of ``schema``; each partition
+    leaves one JSON file at most. Spark does the writing, so the folder can be in any storage it reaches, and a
+    task that runs twice leaves its file once. Use :func:`foreach_partition_batches` for effects that aren't files.
+    """
+    df.mapInArrow(fn, schema).write.json(path)

@@ -1,8 +1,8 @@
 """Order-dependent operators: row positions, first-n, top-n, ranked top-k, slices.
 
 DataFrames promise no row order, so every operator here names the column that defines it.
-Ranking a whole table never funnels all rows through one task: positions come from a range
-order buckets plus per-bucket offsets, and top-k keeps only k rows per task before merging.
+Ranking a whole table never funnels all rows through one task: positions come from sorted parts
+plus per-part offsets, and top-k keeps only k rows per task before merging.
 """
 
 from __future__ import annotations
@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyline.operators.layout import saved
+from keyline.session import new_run_dir
+
 
 def _order_cols(order) -> list[Column]:
     if isinstance(order, (list, tuple)):
@@ -17,45 +20,39 @@ def _order_cols(order) -> list[Column]:
     return [order if isinstance(order, Column) else F.col(order)]
 
 
-def with_row_index(
-    df: DataFrame,
-    order: str,
-    name: str = "row_index",
-    rows_per_bucket: int = 1_000_000,
-    max_buckets: int = 100_000,
-    total: str | None = None,
-) -> DataFrame:
-    """Add the 0-based rank of each row by ``order``, a unique integer column, as ``name``
-    (and the row count as ``total``, when named).
-
-    Rows are cut into buckets of consecutive ``order`` values, each at most ``width`` values wide
-    (so, ``order`` being unique, at most ``width`` rows). One shuffle ranks rows inside their
-    bucket; an offset table with one row per bucket (at most ``max_buckets``, so broadcasting it
-    is bounded) adds the sizes of the buckets before. Everything is computed from the data
-    alone, so a recomputed partition gets the same indexes.
+def sorted_parts(df: DataFrame, order, part: str = "_part", place: str = "_place") -> DataFrame:
+    """The rows sorted by ``order`` and stored, with the part of the whole order they lie in and their place there.
+
+    Spark takes the parts' bounds from a sample of the values, so parts have about equal sizes whatever the
+    values are. The bounds would come out differently each time the sort runs; storing its result fixes them.
+    Only rows that are equal in ``order`` stay together.
+    """
+    # within a partition the ids go up from the partition's number in the upper bits
+    number = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    rows = df.orderBy(*_order_cols(order)).withColumns({part: F.spark_partition_id(), place: number})
+    return saved(rows, new_run_dir(df.sparkSession, "sorted-parts"))
+
+
+def part_offsets(parts: DataFrame, part: str = "_part") -> DataFrame:
+    """``(part, offset, total)``: how many rows the parts before hold, and all parts. One row per part."""
+    sizes = parts.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offset = F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    return sizes.select(part, offset, F.sum("_n").over(everything).alias("_total"))
+
+
+def with_row_index(df: DataFrame, order, name: str = "row_index", total: str | None = None) -> DataFrame:
+    """Add the 0-based rank of each row by ``order`` as ``name`` (and the row count as ``total``, when named).
+
+    ``order`` is a column or several, of any sortable type. One shuffle sorts the rows into
+    :func:`sorted_parts`; a rank is a row's place in its part plus the sizes of the parts before, a table
+    with one row per part. Rows equal in ``order`` get different ranks, in any order.
     """
-    o = F.col(order)
-    # one small job for the value range, so bucket numbers are plain arithmetic on each row
-    lo, hi = df.agg(F.min(o), F.max(o)).first()
-    if lo is None:
-        empty = df.withColumn(name, F.lit(None).cast("long"))
-        return empty.withColumn(total, F.lit(0).cast("long")) if total else empty
-    width = max(rows_per_bucket, -(-(hi - lo + 1) // max_buckets))
-    bucketed = df.withColumn("_b", F.floor((o - F.lit(lo)) / F.lit(width)).cast("long"))
-    sizes = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = sizes.select(
-        "_b",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(everything).alias("_total"),
-    )
-    if not total:
-        offsets = offsets.drop("_total")
-    local = F.row_number().over(Window.partitionBy("_b").orderBy(o)) - 1
-    ranked = bucketed.withColumn("_local", local).join(F.broadcast(offsets), "_b")
-    out = ranked.withColumn(name, F.col("_offset") + F.col("_local")).drop("_b", "_local", "_offset")
-    return out.withColumnRenamed("_total", total) if total else out
+    parts = sorted_parts(df, order)
+    ranked = parts.join(F.broadcast(part_offsets(parts)), "_part")
+    rank = (F.col("_offset") + F.col("_place")).alias(name)
+    return ranked.select(*df.columns, rank, *([F.col("_total").alias(total)] if total else []))
 
 
 def assign_contiguous_slices(df: DataFrame, order, num_slices: int, name: str = "new_slice") -> DataFrame:
@@ -65,7 +62,7 @@ def assign_contiguous_slices(df: DataFrame, order, num_slices: int, name: str =
     differ by at most one row and follow the order, as when a local list is distributed.
     """
     indexed = with_row_index(df, order, "_r", total="_total")
-    slice_no = F.floor(((F.col("_r") + 1) * F.lit(num_slices) - 1) / F.col("_total")).cast("int")
+    slice_no = F.expr(f"((_r + 1) * {num_slices} - 1) div _total").cast("int")
     return indexed.withColumn(name, slice_no).drop("_r", "_total")
 
 

@@ -7,19 +7,19 @@ done in 64 bits, so products and sums beyond the 32-bit range are exact.
 
 from __future__ import annotations
 
-import json
 import logging
-import uuid
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.operators import aggregates as agg_ops
 from keyline.operators.joins import keys_in_all
 from keyline.operators.layout import coalesce_rows as merge_partitions
-from keyline.operators.layout import foreach_partition_batches as run_per_partition
 from keyline.operators.layout import repartition_rows as spread_rows
+from keyline.operators.layout import write_from_partitions
 from keyline.operators.ordering import assign_contiguous_slices, take_first, top_values
 from keyline.operators.rows import map_partitions_with_index as run_over_slices
 from keyline.session import new_run_dir
@@ -195,47 +195,27 @@ def coalesce_rows(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
 COALESCE_ROWS_SQL = REPARTITION_ROWS_SQL
 
 
-def _summary_writer(folder: str):
-    """Side effect for each partition: write one JSON summary file named after its content.
-
-    The name comes from the partition's smallest ``pos``, so a retried task rewrites the same
-    file instead of adding a second one. Batches are summed with Arrow kernels.
-    """
-
-    def write(batches):
-        import pyarrow.compute as pc
-        from pyarrow import fs
-
-        n = 0
-        first = None
-        total = 0
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            n += batch.num_rows
+def _summary(batches):
+    # user function: runs once per partition and leaves one row about it
+    n, first, total = 0, None, 0
+    for batch in batches:
+        if batch.num_rows:
             low = pc.min(batch.column("pos")).as_py()
             first = low if first is None else min(first, low)
+            n += batch.num_rows
             total += pc.sum(batch.column("v")).as_py() or 0
-        if n == 0:
-            return
-        filesystem, base = fs.FileSystem.from_uri(folder)
-        filesystem.create_dir(base, recursive=True)
-        body = json.dumps({"first_pos": first, "rows": n, "sum_v": total}).encode()
-        tmp = f"{base}/.{first}-{uuid.uuid4().hex}.tmp"
-        with filesystem.open_output_stream(tmp) as out:
-            out.write(body)
-        filesystem.move(tmp, f"{base}/part-{first:020d}.json")
-
-    return write
+    if n:
+        yield pa.RecordBatch.from_pydict({"first_pos": [first], "rows": [n], "sum_v": [total]})
 
 
 def foreach_partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a side effect once per partition on the executors: each writes a summary file.
+    """Run a side effect once per partition on the executors: each leaves a summary file.
 
     Returns the summaries read back: ``first_pos`` (smallest position in the partition), ``rows``
     and ``sum_v``; their ``rows`` add up to the table's row count.
     """
     ints = _ints(spark, data_dir, ["pos", "v"])
     folder = f"{new_run_dir(spark, 'foreach_partition')}/summaries"
-    run_per_partition(ints, _summary_writer(folder))
-    return spark.read.schema("first_pos bigint, rows bigint, sum_v bigint").json(folder)
+    summary = "first_pos bigint, rows bigint, sum_v bigint"
+    write_from_partitions(ints, _summary, summary, folder)
+    return spark.read.schema(summary).json(folder)

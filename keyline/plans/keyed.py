@@ -10,17 +10,19 @@ from __future__ import annotations
 
 import logging
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.operators import aggregates as agg_ops
-from keyline.operators.aggregates import MergeableAggregate, count_by_key, group_records, join_values_in_order, merge_aggregate
+from keyline.operators.aggregates import MergeableAggregate, count_by_key, group_records, join_values_in_order, merge_aggregate, merge_records
 from keyline.operators.joins import cogroup, keyed_join, keys_in_all
 from keyline.operators.layout import saved
-from keyline.operators.ordering import top_k
+from keyline.functions.records import record_text
+from keyline.operators.ordering import part_offsets, sorted_parts, top_k
 from keyline.session import new_run_dir
-from keyline.sources.tables import read_pairs
+from keyline.sources.tables import read_pairs, read_table
 from keyline.sources import text as text_io
 from keyline.sources.text import records_as_text, write_text
 
@@ -117,7 +119,8 @@ def group_by_key(spark: SparkSession, data_dir: str, partitions: int = 4) -> Dat
     groups = cogroup(read_pairs(spark, data_dir, "pairs_a", ["k", "v"]), key="k", value="v", names=["vs"])
     run = new_run_dir(spark, "group_by_key")
     groups = saved(groups, f"{run}/rows")
-    write_text(records_as_text(groups.repartition(partitions, "k")), f"{run}/out")
+    lines = groups.select("k", record_text(groups).alias("value"))
+    write_text(lines.repartition(partitions, "k"), f"{run}/out")
     log.info("group_by_key wrote %s/out", run)
     return groups
 
@@ -186,6 +189,28 @@ def key_sum_count(spark: SparkSession, data_dir: str) -> DataFrame:
 KEY_SUM_COUNT_SQL = "SELECT k, CAST(coalesce(sum(v), 0) AS BIGINT) AS total, count(v) AS n FROM pairs_a GROUP BY k"
 
 
+def newest_record(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+    """Of two records of a key, an update before an existing one, then the one with the larger ``pos``."""
+    later = (b["updated"] & ~a["updated"]) | ((a["updated"] == b["updated"]) & (b["pos"] > a["pos"]))
+    return pd.concat([a, b], ignore_index=True).iloc[np.arange(len(a)) + later.to_numpy(bool) * len(a)]
+
+
+def merge_key_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``pairs_b`` as updates merged into ``pairs_a``: the newest record of each key, by :func:`newest_record`.
+
+    ``updated`` tells whether it comes from the updates. Merging the same updates again changes nothing.
+    """
+    existing, updates = (read_pairs(spark, data_dir, name, ["k", "v", "pos"]) for name in ("pairs_a", "pairs_b"))
+    both = existing.withColumn("updated", F.lit(False)).unionByName(updates.withColumn("updated", F.lit(True)))
+    return merge_records(both, "k", newest_record)
+
+
+MERGE_KEY_UPDATES_SQL = (
+    "SELECT k, v, pos, updated FROM (SELECT *, row_number() OVER (PARTITION BY k ORDER BY updated DESC, pos DESC) AS place "
+    "FROM (SELECT k, v, pos, false AS updated FROM pairs_a UNION ALL SELECT k, v, pos, true FROM pairs_b)) WHERE place = 1"
+)
+
+
 def join_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's values in ``pos`` order, comma-joined; null values print as ``null``."""
     pairs = read_pairs(spark, data_dir, "pairs_a", ["pos", "k", "v"])
@@ -225,6 +250,52 @@ COGROUP_MANY_SQL = (
 )
 
 
+def cogroup_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with their line items: one nested record per order key, unmatched ones on both sides included."""
+    orders = read_table(spark, data_dir, "orders").select(F.col("o_orderkey").alias("orderkey"), F.col("o_orderstatus").alias("status"), F.col("o_totalprice").alias("total"))
+    items = read_table(spark, data_dir, "lineitem").select(
+        F.col("l_orderkey").alias("orderkey"), F.col("l_linenumber").alias("line"), F.col("l_partkey").alias("part"),
+        F.col("l_quantity").alias("quantity"), F.col("l_extendedprice").alias("price"),
+    )
+    records = [["status", "total"], ["line", "part", "quantity", "price"]]
+    return cogroup(orders, items, key="orderkey", value=records, names=["orders", "items"])
+
+
+COGROUP_ORDER_ITEMS_SQL = """
+WITH o AS (
+    SELECT o_orderkey AS k, list(struct_pack(status := o_orderstatus, total := o_totalprice)
+        ORDER BY o_orderstatus NULLS LAST, o_totalprice NULLS LAST) AS orders
+    FROM orders GROUP BY k
+), i AS (
+    SELECT l_orderkey AS k, list(struct_pack(line := l_linenumber, part := l_partkey, quantity := l_quantity, price := l_extendedprice)
+        ORDER BY l_linenumber NULLS LAST, l_partkey NULLS LAST, l_quantity NULLS LAST, l_extendedprice NULLS LAST) AS items
+    FROM lineitem GROUP BY k
+)
+SELECT coalesce(o.k, i.k) AS orderkey, coalesce(orders, []) AS orders, coalesce(items, []) AS items
+FROM o FULL JOIN i ON o.k IS NOT DISTINCT FROM i.k
+"""
+
+
+def sorted_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All ``pairs_a`` records sorted by key (null first) and ``pos``, numbered in that order.
+
+    Also written as ``(k,v)`` lines into a new folder, whose files hold the sorted lines when read by name:
+    each file is one part of the order.
+    """
+    parts = sorted_parts(read_pairs(spark, data_dir, "pairs_a", ["pos", "k", "v"]), [F.asc_nulls_first("k"), "pos"])
+    offsets = part_offsets(parts)
+    files = (offsets.agg(F.max("_part")).first()[0] or 0) + 1
+    lines = parts.select("_part", "_place", record_text(parts, ["k", "v"]).alias("value"))
+    run = new_run_dir(spark, "sorted_records")
+    write_text(lines.repartitionById(files, "_part").sortWithinPartitions("_place"), f"{run}/out")
+    log.info("sorted_records wrote %s/out", run)
+    numbered = parts.join(F.broadcast(offsets), "_part")
+    return numbered.select((F.col("_offset") + F.col("_place")).alias("row_no"), "pos", "k", "v")
+
+
+SORTED_RECORDS_SQL = "SELECT row_number() OVER (ORDER BY k NULLS FIRST, pos) - 1 AS row_no, pos, k, v FROM pairs_a"
+
+
 def key_totals_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key in either table: the 64-bit sums of its non-null values on each side.
 

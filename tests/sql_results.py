@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import duckdb
 
-TABLES = ["access_lines", "word_lines", "user_day_lines", "pairs_a", "pairs_b", "ints_a", "ints_b"]
+TABLES = ["access_lines", "word_lines", "user_day_lines", "pairs_a", "pairs_b", "ints_a", "ints_b", "orders", "lineitem", "events"]
 
 
 def duck_for(data_dir: str) -> duckdb.DuckDBPyConnection:

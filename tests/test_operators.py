@@ -105,10 +105,10 @@ def test_contiguous_slices_of_a_table_match_a_local_list(spark):
     assert got == {p: slice_of(i, len(values), 4) for i, p in enumerate(values)}
 
 
-def test_row_index_across_many_buckets(spark):
+def test_row_index_across_many_parts(spark):
     positions = [p * p for p in range(1, 400)]
     df = spark.createDataFrame([(p,) for p in positions], "pos bigint")
-    got = dict(rows(with_row_index(df, "pos", "r", rows_per_bucket=10).select("pos", "r")))
+    got = dict(rows(with_row_index(df, "pos", "r").select("pos", "r")))
     assert got == {p: i for i, p in enumerate(positions)}
 
 
