@@ -73,3 +73,16 @@ def heavy_hitters(df: DataFrame, keys: list[str], share: float, k: int = 16_384,
     hits = summary.select(F.explode("_top").alias("_hit"), "_rows").select("_hit.item", "_hit.count", "_rows")
     hits = hits.filter(F.col("count") >= F.col("_rows") * share)
     return hits.select(*_decode("item", keys, types), F.col("count").cast("long").alias(name))
+
+
+def cube_with_distinct(df: DataFrame, dims: list[str], col: str, rows: str = "n", name: str = "est", lg_k: int = 14) -> DataFrame:
+    """Row counts and estimated distinct ``col`` values for every combination of ``dims`` and all subtotals.
+
+    The data is grouped once; each subtotal merges the sketches of its groups, so values that several groups share
+    count once. A dimension is null where a row is a subtotal over it; rows with a null dimension are left out.
+    The relative standard error is that of :func:`approx_distinct`.
+    """
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), F.col(col).cast("string")), lg_k).alias("_sketch")
+    groups = df.groupBy(*dims).agg(F.count(F.lit(1)).alias("_rows"), sketch).dropna(subset=dims)
+    merged = F.hll_sketch_estimate(F.hll_union_agg("_sketch")).cast("double").alias(name)
+    return groups.cube(*dims).agg(F.sum("_rows").alias(rows), merged).filter(F.col(rows).isNotNull())

@@ -15,15 +15,17 @@ from __future__ import annotations
 import logging
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyline.functions.urls import parse_course_teacher_arrow, url_segments
 from keyline.operators.aggregates import count_by_key
 from keyline.operators.layout import checkpointed
 from keyline.operators.ordering import top_k, top_k_per_group
-from keyline.operators.sketches import approx_distinct, heavy_hitters
+from keyline.operators.sketches import approx_distinct, cube_with_distinct, heavy_hitters
+from keyline.session import new_run_dir
 from keyline.sources.tables import read_lines
+from keyline.sources.versions import VersionedTable
 
 log = logging.getLogger("keyline")
 
@@ -306,3 +308,61 @@ TEACHER_COURSE_SWITCHES_SQL = (
     "SELECT teacher, course, lag(course) OVER (PARTITION BY path, teacher ORDER BY line_no) AS before "
     f"FROM (SELECT DISTINCT path, line_no, course, teacher FROM ({_PARSED}) WHERE ok)) GROUP BY teacher"
 )
+
+
+def access_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and estimated distinct teachers per log folder and course, with all subtotals."""
+    parsed = parsed_lines(spark, data_dir, ["path", "value"])
+    file = F.substring_index("path", "/", -1)
+    folder = F.substring(F.col("path"), F.lit(1), F.length("path") - F.length(file) - 1)
+    return cube_with_distinct(parsed.withColumn("folder", folder), ["folder", "course"], "teacher", "lines", "teachers")
+
+
+#: As :func:`access_log_summary`, with exact numbers of teachers.
+EXACT_ACCESS_LOG_SUMMARY = (
+    "SELECT CASE WHEN path LIKE '%/%' THEN regexp_replace(path, '/[^/]*$', '') ELSE '' END AS folder, course, "
+    f"count(*) AS lines, count(DISTINCT teacher) AS teachers FROM ({_PARSED}) WHERE ok GROUP BY CUBE (folder, course)"
+)
+
+ACCESS_TABLE = "path string, line_no bigint, course string, teacher string, value string, state string"
+#: A load names the files it holds lines of to the scan of the table, if they are no more than this.
+NAMED_FILES = 1000
+
+
+def load_access_lines(lines: DataFrame, table: VersionedTable) -> dict[str, int]:
+    """Add the log lines that ``table`` doesn't hold yet, each once, in one step that happens whole or not at all.
+
+    The table is partitioned by ``state``: ``loaded`` has ``path, line_no, course, teacher``, ``quarantined``
+    the ``path, line_no, value`` of lines that can't be parsed. Lines are told apart by path and number, so a
+    load that is repeated, after a failure or by mistake, adds nothing. Returns the numbers of lines loaded and
+    quarantined, of copies within ``lines``, and of lines that were there before.
+    """
+    seg = url_segments("value")
+    state = F.when(F.col("course").isNull(), "quarantined").otherwise("loaded").alias("state")
+    parsed = lines.select("path", "line_no", "value", seg["course"].alias("course"), seg["teacher"].alias("teacher"))
+    slim = parsed.select("path", "line_no", "course", "teacher", F.when(F.col("course").isNull(), F.col("value")).alias("value"), state)
+    given, distinct = Observation(), Observation()
+    one = F.count(F.lit(1)).alias("n")
+    new = slim.observe(given, one).dropDuplicates(["path", "line_no"]).observe(distinct, one)
+    held = table.everything(ACCESS_TABLE)
+    if held is not None:
+        paths = [row["path"] for row in lines.select("path").distinct().limit(NAMED_FILES + 1).collect()]
+        if len(paths) <= NAMED_FILES:
+            held = held.filter(F.col("path").isin(paths))
+        new = new.join(held.select("path", "line_no"), ["path", "line_no"], "left_anti")
+    target = table.write(new, len(table.versions()), ["state"])
+    added = dict(lines.sparkSession.read.schema(ACCESS_TABLE).parquet(target).groupBy("state").count().collect())
+    report = {"loaded": added.get("loaded", 0), "quarantined": added.get("quarantined", 0)}
+    report |= {"resent": given.get["n"] - distinct.get["n"], "known": distinct.get["n"] - sum(report.values())}
+    log.info("access log load into %s: %s", table.path, report)
+    return report
+
+
+def access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The access log in a clean table: each parsable line once; unparseable lines are quarantined."""
+    table = VersionedTable(spark, new_run_dir(spark, "access_log"))
+    load_access_lines(read_lines(spark, data_dir, "access_lines"), table)
+    return table.everything(ACCESS_TABLE).filter("state = 'loaded'").select("path", "line_no", "course", "teacher")
+
+
+ACCESS_LOG_INGEST_SQL = f"SELECT DISTINCT path, line_no, course, teacher FROM ({_PARSED}) WHERE ok"

@@ -32,13 +32,13 @@ class VersionedTable:
         found = []
         for status in files.listStatus(folder) if files.exists(folder) else []:
             name = status.getPath().getName()
-            if name.startswith("version-") and files.exists(self.spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append((int(name.split("-")[1]), f"{self.path}/{name}"))
+            if name.startswith("version=") and files.exists(self.spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append((int(name[8:].split("-")[0]), f"{self.path}/{name}"))
         return sorted(found)
 
     def write(self, rows: DataFrame, number: int, partition_by: list[str] | None = None) -> str:
         """Write ``rows`` as version ``number``; a repeated number stands for the same rows again."""
-        target = f"{self.path}/version-{number:012d}-{uuid.uuid4().hex[:8]}"
+        target = f"{self.path}/version={number:012d}-{uuid.uuid4().hex[:8]}"
         rows.write.partitionBy(*partition_by or []).parquet(target)
         self.written.append((number, target))
         return target
@@ -48,6 +48,14 @@ class VersionedTable:
         found = [folder for number, folder in self.versions() if before is None or number < before]
         return self.spark.read.parquet(found[-1]) if found else None
 
+    def everything(self, schema: str) -> DataFrame | None:
+        """The rows of all versions together, for a table whose versions each add to it."""
+        found = [folder for _, folder in self.versions()]
+        if not found:
+            return None
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*found)
+        return rows.drop("version")  # which the folders' names add
+
     def drop_replaced(self, keep: int = 2) -> None:
         """Remove versions that this object wrote, but for the last ``keep``."""
         _, files = self._storage()

@@ -4,12 +4,11 @@ Each job reads new Parquet line files (``path, line_no, value``) from a source f
 appear, keeps its progress and state in a checkpoint folder, and can be stopped and restarted at
 any time without losing or repeating input.
 
-Running counts are written with ``foreachBatch`` as change rows tagged with the micro-batch
-number (``update`` mode: only keys whose count changed). The current table is the latest row of
-each key (:func:`current_counts`). A micro-batch replayed after a failure appends the same rows
-under the same number again, which leaves the current table unchanged, so the output is
-exactly-once as read. Filtered lines go to a file sink, whose commit log makes appends
-exactly-once.
+Running counts and sessions are kept in an output table with one row per key: each micro-batch writes the
+table anew as the version with its number (:class:`keyline.sources.versions.VersionedTable`), from the version
+before and what the batch changes. A micro-batch that is replayed after a failure writes the same version
+again, and replaced versions are removed, so the table neither repeats input nor grows with the number of
+batches. Filtered lines go to a file sink, whose commit log makes appends exactly-once.
 
 Grouped state grows with the number of distinct keys; for large key spaces run the session with
 the RocksDB state store (``spark.sql.streaming.stateStore.providerClass``). ``state_partitions``
@@ -18,6 +17,8 @@ fixes how many partitions the state is spread over when a checkpoint is created.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,10 +26,12 @@ from pyspark.sql.streaming import StreamingQuery
 from keyline.functions.strings import code_point_length, path_matches
 from keyline.functions.urls import url_segments
 from keyline.functions.userdays import with_user_day
+from keyline.operators.moments import event_spans, merged_sessions
 from keyline.operators.rows import flat_map_words
+from keyline.sources.versions import VersionedTable
 
 LINE_SCHEMA = "path string, line_no bigint, value string"
-BATCH_COL = "_batch"
+EVENT_SCHEMA = "user_id bigint, ts timestamp_ntz"
 
 
 def read_line_stream(
@@ -46,13 +49,30 @@ def read_line_stream(
     return reader.schema(LINE_SCHEMA).parquet(source)
 
 
-def _append_changes(table_dir: str):
-    def write(changes: DataFrame, batch_id: int) -> None:
-        changes.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("append").parquet(table_dir)
+def _replaced_table(spark: SparkSession, table_dir: str, updated: Callable[[DataFrame, DataFrame | None], DataFrame]):
+    """A batch writer: ``updated`` gets the batch's rows and the table before it, and returns the table after it."""
+    table = VersionedTable(spark, table_dir)
+
+    def write(batch: DataFrame, number: int) -> None:
+        table.write(updated(batch, table.latest(before=number)), number)
+        table.drop_replaced()
 
     return write
 
 
+def _with_changes(keys: list[str]) -> Callable[[DataFrame, DataFrame | None], DataFrame]:
+    """Rows of the batch take the place of the table's rows with the same keys, null keys included."""
+
+    def updated(changes: DataFrame, before: DataFrame | None) -> DataFrame:
+        if before is None:
+            return changes
+        values = F.struct(*[c for c in changes.columns if c not in keys]).alias("_values")
+        both = before.select(*keys, values, F.lit(0).alias("_new")).union(changes.select(*keys, values, F.lit(1)))
+        return both.groupBy(*keys).agg(F.max_by("_values", "_new").alias("_values")).select(*keys, "_values.*")
+
+    return updated
+
+
 def _start(
     stream: DataFrame, name: str, checkpoint: str, writer, mode: str, once: bool, state_partitions: int | None = None
 ) -> StreamingQuery:
@@ -73,20 +93,20 @@ def _start(
 
 
 def _start_counts(
-    counts: DataFrame, name: str, checkpoint: str, table_dir: str, once: bool, state_partitions: int | None
+    counts: DataFrame, keys: list[str], name: str, checkpoint: str, table_dir: str, once: bool, state_partitions: int | None
 ) -> StreamingQuery:
     def writer(w):
-        return w.foreachBatch(_append_changes(table_dir))
+        return w.foreachBatch(_replaced_table(counts.sparkSession, table_dir, _with_changes(keys)))
 
     return _start(counts, name, checkpoint, writer, "update", once, state_partitions)
 
 
 def current_counts(spark: SparkSession, table_dir: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The current value of each key in a change table: the row of its latest micro-batch."""
-    changes = spark.read.parquet(table_dir)
-    return changes.groupBy(*keys).agg(
-        *[F.max_by(F.col(v), F.col(BATCH_COL)).alias(v) for v in values]
-    )
+    """The output table as its latest finished version has it: one row per key."""
+    table = VersionedTable(spark, table_dir).latest()
+    if table is None:
+        raise FileNotFoundError(f"no finished version in {table_dir}")
+    return table.select(*keys, *values)
 
 
 def start_word_count(
@@ -109,7 +129,7 @@ def start_word_count(
     if pattern:
         lines = lines.filter(path_matches("path", pattern))
     counts = flat_map_words(lines, idx=None).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return _start_counts(counts, "word_count", checkpoint, table_dir, once, state_partitions)
+    return _start_counts(counts, ["word"], "word_count", checkpoint, table_dir, once, state_partitions)
 
 
 def start_url_segment_count(
@@ -126,7 +146,7 @@ def start_url_segment_count(
     seg = url_segments("value")
     pairs = read_line_stream(spark, source, max_files_per_trigger, source_format).select(seg["course"].alias("course"), seg["teacher"].alias("teacher"))
     counts = pairs.groupBy("course", "teacher").agg(F.count(F.lit(1)).alias("n"))
-    return _start_counts(counts, "url_segment_count", checkpoint, table_dir, once, state_partitions)
+    return _start_counts(counts, ["course", "teacher"], "url_segment_count", checkpoint, table_dir, once, state_partitions)
 
 
 def start_clean_lines(
@@ -162,4 +182,27 @@ def start_user_day_count(
     valid = with_user_day(read_line_stream(spark, source, max_files_per_trigger, source_format)).filter("valid").select("user_id", "day")
     days = valid.dropDuplicates(["user_id", "day"])
     per_user = days.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_days"), F.max("day").alias("last_day"))
-    return _start_counts(per_user, "user_day_count", checkpoint, table_dir, once, state_partitions)
+    return _start_counts(per_user, ["user_id"], "user_day_count", checkpoint, table_dir, once, state_partitions)
+
+
+def start_user_sessions(
+    spark: SparkSession,
+    source: str,
+    checkpoint: str,
+    table_dir: str,
+    gap: str = "30 minutes",
+    once: bool = True,
+    max_files_per_trigger: int = 100,
+) -> StreamingQuery:
+    """Per user: sessions of events with at most ``gap`` between them, from Parquet files with ``user_id, ts``.
+
+    No event comes too late: it lengthens a session of the output table or joins two into one. The table itself is
+    the state, so a batch costs one row per session and one per user and ``gap`` of new events.
+    """
+    events = spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
+
+    def updated(batch: DataFrame, before: DataFrame | None) -> DataFrame:
+        spans = event_spans(batch, "user_id", "ts", gap)
+        return merged_sessions(spans if before is None else spans.unionByName(before), "user_id", gap)
+
+    return _start(events, "user_sessions", checkpoint, lambda w: w.foreachBatch(_replaced_table(spark, table_dir, updated)), "append", once)

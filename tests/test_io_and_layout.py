@@ -19,15 +19,12 @@ from keyline.sources.values import from_values
 
 @pytest.fixture()
 def text_dir(tmp_path):
-    # small word, URL and user/day files, made up for the test
+    # small word, log and user/day files, made up for the test
     files = {
-        "word1.txt": "green apple\ngreen pear",
-        "word2.txt": "green apple\ngreen pear",
-        "word3.txt": "green apple\ngreen pear",
-        "teacher.log": "\n".join(
-            ["http://maths.site.example/ann"] * 4 + ["http://maths.site.example/bob"] * 1 + ["http://art.site.example/cleo"] * 6 + ["http://art.site.example/dan"] * 4
-        ),
-        "user_info.txt": "amy,2021-05-03\namy,2021-05-04\nben,2021-06-11\nben,2021-06-12\nben,2021-06-30\ncat,2021-07-01\ncat,2021-07-09",
+        "word_garden.txt": "rake hoe rake\n\nseed tray",
+        "word_kitchen.txt": "pan  pot\nseed",
+        "visits.log": "http://algebra.campus.example/mona\nhttp://algebra.campus.example/mona\nhttp://music.campus.example/ole\nnothing to parse",
+        "days.txt": "kim,2022-02-03\nlee,2022-02-04\nkim,2022-02-28",
     }
     for name, body in files.items():
         (tmp_path / name).write_text(body)
@@ -44,18 +41,18 @@ def _lines_of(folder):
 
 def test_word_count_over_text_files(spark, text_dir):
     lines = read_text(spark, f"{text_dir}/word*.txt", with_path=True)
-    assert lines.count() == 6
+    assert lines.count() == 5
     counts = dict((r.word, r.n) for r in count_words(lines).collect())
-    assert counts == {"green": 6, "apple": 3, "pear": 3}
+    assert counts == {"rake": 2, "hoe": 1, "": 2, "seed": 2, "tray": 1, "pan": 1, "pot": 1}
 
 
 def test_url_counts_over_a_text_file(spark, text_dir):
     from keyline.functions import url_segments
 
-    lines = read_text(spark, f"{text_dir}/teacher.log")
+    lines = read_text(spark, f"{text_dir}/visits.log")
     seg = url_segments("value")
     got = {(r.c, r.t): r.n for r in lines.groupBy(seg["course"].alias("c"), seg["teacher"].alias("t")).agg(F.count("*").alias("n")).collect()}
-    assert got == {("maths", "ann"): 4, ("maths", "bob"): 1, ("art", "cleo"): 6, ("art", "dan"): 4}
+    assert got == {("algebra", "mona"): 2, ("music", "ole"): 1, (None, None): 1}
 
 
 def test_directory_copy_and_write_refuses_existing(spark, text_dir, tmp_path_factory):
@@ -64,7 +61,7 @@ def test_directory_copy_and_write_refuses_existing(spark, text_dir, tmp_path_fac
     assert lines.rdd.getNumPartitions() >= 5
     write_text(lines, out)
     assert sorted(_lines_of(out)) == sorted(r.value for r in read_text(spark, str(text_dir)).collect())
-    assert len(_lines_of(out)) == 28
+    assert len(_lines_of(out)) == 12
     with pytest.raises(AnalysisException):
         write_text(lines, out)
 

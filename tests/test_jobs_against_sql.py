@@ -9,9 +9,9 @@ from __future__ import annotations
 import pytest
 
 from sql_results import as_multiset, duck_for
-from keyline.plans import fields, integers, keyed, reuse, urls, userdays, words
+from keyline.plans import events, fields, integers, keyed, reuse, urls, userdays, words
 
-MODULES = [words, urls, userdays, keyed, integers, fields, reuse]
+MODULES = [words, urls, userdays, keyed, integers, fields, reuse, events]
 
 
 def _pairs():
