@@ -20,14 +20,34 @@ from keyline.sources.tables import read_table
 CONTAINERS = set("html body div section article main nav header footer aside form ul ol dl table figure details dialog menu fieldset".split())
 BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption blockquote pre hr figcaption address summary legend".split())
 UNREAD = set("script style noscript template title textarea select button svg iframe object canvas".split())
-ASIDE = set("nav footer aside form menu dialog fieldset".split())
-#: Words in a class, id or role that mark what surrounds an article.
-ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|overlay|newsletter|subscribe|signup|login"
-    r"|comments?|commentlist|replies|respond|disqus|sidebar|widget|related|recommended|share|sharing|social|menu|nav|navbar|navigation"
-    r"|breadcrumbs?|pager|pagination|header|masthead|toolbar|footer|copyright|search|contentinfo|complementary)(?:$|[\s_-])",
-    re.IGNORECASE,
+#: Of these, those that hold no blocks: one ends at the next block if its closing tag is missing.
+UNCLOSED = set("title textarea select button svg canvas".split())
+ASIDE = set("nav footer aside menu dialog".split())
+#: What a page puts around its article, unless the article itself stands in it.
+AROUND = set("form fieldset header".split())
+#: Nouns in a class, id or role that name what isn't main text.
+ASIDE_NAMES = set(
+    """ad ads advert adverts advertisement advertising sponsor sponsors sponsored promo promotion banner cookie cookies consent notice alert
+    popup modal overlay newsletter subscribe signup login comment comments commentlist reply replies respond disqus sidebar widget related
+    recommended share sharing social menu nav navbar navigation breadcrumb breadcrumbs pager pagination toolbar footer copyright search
+    contentinfo complementary""".split()
 )
+COMMENTS = set("comment comments reply replies".split())
+#: Words that may follow such a noun without changing what it names.
+STRUCTURE = set("area bar block body box button buttons container content form group icons inner item items left link links list panel posts right row section slot stories top bottom unit wrap wrapper".split())
+NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+
+
+def named(names: str, nouns: set[str]) -> bool:
+    """Whether one of the names means one of ``nouns``: ``cookie-notice`` and ``adSlot2`` do, ``has-sidebar`` and ``share-prices`` don't."""
+    for name in names.split():
+        parts = [part.lower() for part in NAME_PARTS.findall(name)]
+        while len(parts) > 1 and (parts[-1] in STRUCTURE or parts[-1].isdigit()):
+            parts.pop()
+        if parts and parts[-1] in nouns and parts[0] not in ("has", "no", "with", "without"):
+            return True
+    return False
+
 
 #: Labelled blocks: place (0 outside the page's article, 1 page without article element, 2 inside),
 #: inside a menu, advert or the like (0 or 1), words, link density, words and link density of the
@@ -36,12 +56,19 @@ LABELLED = [
     (2, 0, 8, 0.0, 6, 0.0, 60, 0.0, 1), (2, 0, 120, 0.0, 8, 0.0, 90, 0.0, 1), (2, 0, 1, 0.0, 40, 0.0, 55, 0.1, 1),
     (2, 0, 35, 0.3, 80, 0.0, 20, 0.0, 1), (2, 0, 60, 0.0, 70, 0.0, 9, 0.0, 1), (2, 0, 4, 1.0, 90, 0.0, 70, 0.0, 1),
     (2, 0, 400, 0.02, 12, 0.0, 1, 0.0, 1), (2, 0, 2, 0.0, 1, 1.0, 3, 0.0, 1), (2, 0, 15, 0.0, 0, 0.0, 0, 0.0, 1),
+    (2, 0, 15, 1.0, 40, 0.0, 55, 0.1, 1), (2, 0, 2, 0.9, 60, 0.0, 80, 0.2, 1), (2, 0, 7, 0.0, 2, 1.0, 3, 1.0, 1),
+    (2, 0, 3, 1.0, 3, 1.0, 2, 1.0, 0), (2, 0, 2, 1.0, 70, 0.0, 3, 1.0, 0), (2, 0, 4, 1.0, 3, 1.0, 60, 0.0, 0),
+    (2, 0, 6, 0.9, 4, 1.0, 5, 1.0, 0), (2, 0, 12, 1.0, 90, 0.0, 10, 1.0, 0), (2, 0, 10, 1.0, 12, 1.0, 0, 0.0, 0),
+    (2, 0, 6, 1.0, 50, 0.0, 12, 0.0, 1), (2, 0, 9, 0.9, 20, 0.0, 25, 0.0, 1), (2, 0, 5, 1.0, 3, 0.9, 90, 0.0, 0),
+    (2, 0, 45, 0.2, 3, 1.0, 60, 0.0, 1), (2, 0, 30, 0.1, 60, 0.0, 3, 1.0, 1), (2, 0, 5, 1.0, 2, 1.0, 40, 0.0, 0),
     (2, 1, 12, 0.0, 80, 0.0, 60, 0.0, 0), (2, 1, 3, 1.0, 70, 0.0, 3, 1.0, 0), (2, 1, 45, 0.0, 200, 0.0, 30, 0.0, 0),
     (2, 1, 90, 0.1, 12, 0.5, 40, 0.0, 0), (2, 1, 5, 0.0, 5, 0.0, 60, 0.0, 0), (2, 1, 20, 0.4, 100, 0.0, 0, 0.0, 0),
     (0, 1, 1, 1.0, 0, 0.0, 1, 1.0, 0), (0, 1, 9, 0.0, 1, 1.0, 10, 0.0, 0), (0, 1, 14, 0.0, 90, 0.0, 0, 0.0, 0),
     (0, 1, 60, 0.0, 8, 0.0, 5, 1.0, 0), (0, 1, 130, 0.0, 50, 0.0, 70, 0.0, 0), (0, 0, 7, 0.0, 1, 1.0, 8, 0.0, 0),
     (0, 0, 70, 0.0, 90, 0.0, 12, 0.2, 0), (0, 0, 3, 1.0, 2, 1.0, 3, 1.0, 0), (0, 0, 25, 0.5, 6, 1.0, 80, 0.0, 0),
     (0, 0, 150, 0.0, 20, 0.0, 0, 0.0, 0), (0, 0, 12, 0.0, 60, 0.0, 14, 0.0, 0), (0, 0, 40, 0.0, 3, 0.0, 200, 0.0, 0),
+    (0, 0, 5, 0.0, 2, 1.0, 90, 0.0, 0), (0, 0, 4, 0.0, 0, 0.0, 120, 0.0, 0), (0, 0, 9, 0.0, 60, 0.0, 45, 0.0, 0),
+    (0, 0, 30, 0.0, 5, 0.0, 70, 0.0, 0), (0, 0, 8, 0.0, 3, 1.0, 30, 0.0, 0), (0, 0, 55, 0.0, 40, 0.0, 80, 0.1, 0),
     (1, 1, 2, 1.0, 1, 1.0, 2, 1.0, 0), (1, 1, 30, 0.0, 4, 1.0, 90, 0.0, 0), (1, 1, 100, 0.0, 80, 0.0, 10, 0.5, 0),
     (1, 1, 8, 0.0, 120, 0.0, 0, 0.0, 0), (1, 1, 55, 0.2, 60, 0.0, 40, 0.0, 0), (1, 1, 16, 0.0, 2, 1.0, 3, 1.0, 0),
     (1, 0, 90, 0.0, 7, 0.0, 110, 0.0, 1), (1, 0, 45, 0.1, 60, 0.0, 30, 0.0, 1), (1, 0, 25, 0.0, 50, 0.0, 3, 1.0, 1),
@@ -59,7 +86,7 @@ class PageBlocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, bool, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = [("", False, False)]  # tag, inside an article, aside
+        self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # tag, inside an article, aside (1: if no article follows)
         self.places: dict[str, list[int]] = {tag: [] for tag in CONTAINERS}  # of each tag in ``open``
         self.parts: list[str] = []
         self.linked = self.links = 0
@@ -67,6 +94,8 @@ class PageBlocks(HTMLParser):
         self.own_aside = False
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.unread in UNCLOSED and tag in BLOCKS:
+            self.unread = None
         if self.unread:
             return
         if tag in UNREAD:
@@ -79,11 +108,12 @@ class PageBlocks(HTMLParser):
             self.end_block()
             marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
             _, article, aside = self.open[-1]
-            marked = tag not in ("html", "body", "main", "article") and bool(marks and ASIDE_WORDS.search(marks))
+            marked = tag not in ("html", "body", "main") and named(marks, COMMENTS if tag == "article" else ASIDE_NAMES)
             if tag in CONTAINERS:
-                main = article or tag in ("article", "main")
+                main = tag in ("article", "main")
+                own = 2 if marked or tag in ASIDE else int(not article and (tag in AROUND or named(marks, {"header", "masthead"})))
                 self.places[tag].append(len(self.open))
-                self.open.append((tag, main, aside or marked or tag in ASIDE or (tag == "header" and not article)))
+                self.open.append((tag, article or main, max(own, 0 if main and aside == 1 else aside)))
             else:
                 self.own_aside = marked
 
@@ -113,7 +143,7 @@ class PageBlocks(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             _, article, aside = self.open[-1]
-            self.blocks.append((text, min(self.linked, len(text)), article, aside or self.own_aside))
+            self.blocks.append((text, min(self.linked, len(text)), article, aside > 0 or self.own_aside))
         self.parts, self.linked, self.own_aside = [], 0, False
 
 

@@ -220,6 +220,29 @@ def test_a_menu_ends_at_its_closing_tag_whatever_it_leaves_open():
     assert features[:-1, 1].all()
 
 
+def test_articles_in_marked_containers_and_lists_of_links(spark, no_docs):
+    """Words and links decide within an article; names decide only by what they mean."""
+    article = "<article><h1>Title</h1><p>" + "Some words of the story. " * 12 + "</p>{}</article>"
+    story = "Title\n" + ("Some words of the story. " * 12).strip()
+    links = "<ul>" + "".join(f"<li><a href='/{i}'>Another story {i}</a>" for i in range(4)) + "</ul>"
+    section = "<section class='notice-of-meeting share-prices'><p>The meeting is on Monday, in the hall.</p></section>"
+    pages = {
+        "<form>" + article.format("") + "<p>Your name</p></form>": story,
+        "<div class='has-sidebar'>" + article.format("") + "<div class='sidebar'>Popular today</div></div>": story,
+        article.format(section): story + "\nThe meeting is on Monday, in the hall.",
+        article.format(links): story,
+        article.format("<p><a href='/a'>The whole report</a></p><p>" + "More of the story here. " * 9 + "</p>"): story + "\nThe whole report\n" + ("More of the story here. " * 9).strip(),
+        "<p>News you can use</p><nav><a href='/'>Home</a></nav>" + article.format(""): story,
+        "<button>Menu<svg><path>" + article.format(""): story,
+        article.format("") + "<article class='comment'><p>I disagree.</p></article>": story,
+        "<div class='relatedPosts'><article><p>Read this too</p></article></div>" + article.format(""): story,
+    }
+    df = spark.createDataFrame([*enumerate(pages)], "page_id int, html string")
+    found = {r["page_id"]: r["text"] for r in html_text.extract_main_text(df).collect()}
+    assert found == dict(enumerate(pages.values()))
+    assert html_text.extract_main_text(no_docs.withColumnRenamed("text", "html"), "doc_id").count() == 0
+
+
 def test_url_rules_and_split_names(spark):
     model = url_filter.UrlModel(url_filter.BLOCKED, url_filter.ALLOWED, {})
     assert model.split("freecasinochips") == ["free", "casino", "chips"]
