@@ -1,9 +1,10 @@
 """Document fingerprints from spots: chains of content words that follow a common word.
 
 Common words (articles, prepositions and the like) stand all over running text but hardly in menus or
-lists. Each one anchors a signature made of the next content words. A fingerprint is the set of a
-text's signatures; two fingerprints are as alike as their sets' Jaccard similarity. Only built-in
-column functions are used.
+lists. Each one anchors a signature made of the next content words. Where a text has few of them for its
+length, as lists, code and other languages do, words chosen by a fixed hash are anchors too, so signatures
+cover the whole text. A fingerprint is the set of a text's signatures; two fingerprints are as alike as
+their sets' Jaccard similarity. Only built-in column functions are used.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ au avec ce dans de des du elle est et il la le les ne pas plus pour que qui sur
 al como con del el en es la las lo los más no para por que se su una y
 """.split()
 CHAIN = 3
+#: A text with fewer signatures than one for so many words gets further anchors, about one for as many.
+SPACING = 20
 MARK = "^"
 
 
@@ -39,7 +42,14 @@ def signatures(text: Column) -> Column:
     marked = F.concat(F.lit(MARK), F.regexp_replace(F.concat(F.lit(" "), words, F.lit(" ")), common, MARK))
     marked = F.regexp_replace(marked, r"^\^ \^?", MARK)
     chains = F.regexp_extract_all(marked, F.lit(rf"\^(?=([^ ]+(?: [^ ]+){{0,{CHAIN - 1}}}))"), 1)
-    return F.array_sort(F.array_distinct(F.transform(chains, lambda chain: F.hash(F.translate(chain, MARK, "")))))
+    anchored = F.array_distinct(F.transform(chains, lambda chain: F.hash(F.translate(chain, MARK, ""))))
+
+    each = F.split(words, " ")
+    runs = F.arrays_zip(each, *[F.slice(each, k + 1, F.size(each)) for k in range(1, CHAIN)])
+    chosen = F.filter(runs, lambda run: F.pmod(F.hash(run["0"]), F.lit(SPACING)) == 0)
+    hashed = F.transform(chosen, lambda run: F.hash(F.concat_ws(" ", *[run[str(k)] for k in range(CHAIN)])))
+    sparse = F.size(anchored) * SPACING < F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit(""))) + 1
+    return F.array_sort(F.when(sparse & (words != ""), F.array_union(anchored, hashed)).otherwise(anchored))
 
 
 def fingerprint(signatures: Column) -> Column:

@@ -114,6 +114,14 @@ def test_signatures_are_chains_after_common_words(spark, odd_docs):
     assert [sizes[i] for i in (0, 1, 2, 5)] == [0, 0, 0, 0]
 
 
+def test_texts_without_common_words_are_covered(spark):
+    """A change far from the start shows; two copies stay equal, and a small edit keeps them alike."""
+    words = [f"item{i * 7919 % 1000}" for i in range(600)]
+    texts = [" ".join(words), " ".join(words[:100] + [f"other{i}" for i in range(500)]), " ".join([*words[:300], "new", *words[300:]])]
+    a, b, c = (r[0] for r in spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i").select(spot_signatures.signatures(F.col("t"))).collect())
+    assert len(a) > 15 and len({*a} & {*b}) < 0.4 * len({*a} | {*b}) and len({*a} & {*c}) > 0.8 * len({*a} | {*c})
+
+
 @pytest.mark.parametrize(("file", "kind"), [("word_bpe_49k.json", word_bpe.WordBpe), ("byte_bpe_50k.json", packing.ByteBpe)])
 def test_encoders_match_the_tokenizers_library(file, kind):
     with open(tokenizer_file(file), encoding="utf-8") as f:
