@@ -27,7 +27,8 @@ DIGITS = re.compile(r"[0-9]++")
 BEFORE = re.compile(r"\w{0,30}\W{0,10}\Z")
 KEY = re.compile(r"(?=[0-9-]*[A-Za-z])(?:[A-Za-z0-9]{20,}|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12})")
 WORD = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789")
-LONGEST_ID = 100
+#: Letters and digits with separators between them, as in 123-45-6789, are one identifier up to this length.
+LONGEST_JOINED = 100
 
 
 def luhn(digits: str) -> bool:
@@ -68,7 +69,7 @@ def separates(text: str, i: int) -> bool:
 
 
 def other_identifiers(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """(start, end) of runs of 6 to 100 letters and digits with at least four digits, outside ``spans``.
+    """(start, end) of runs of 6 or more letters and digits with at least four digits, outside ``spans``.
 
     A run goes on across separators, unless it then gets too long or meets one of ``spans``.
     """
@@ -83,12 +84,13 @@ def other_identifiers(text: str, spans: list[tuple[int, int, int]]) -> list[tupl
             k += 1
         for joined in (True, False):
             start, end = m.start(), m.end()
-            while start > last and m.start() - start < LONGEST_ID and (text[start - 1] in WORD or joined and start - 1 > last and separates(text, start - 1)):
+            longest = LONGEST_JOINED if joined else len(text)
+            while start > last and m.start() - start < longest and (text[start - 1] in WORD or joined and start - 1 > last and separates(text, start - 1)):
                 start -= 1
-            while end < len(text) and end - start <= LONGEST_ID and (text[end] in WORD or joined and separates(text, end)):
+            while end < len(text) and end - start <= longest and (text[end] in WORD or joined and separates(text, end)):
                 end += 1
             free = start >= covered and taken[k][0] >= end
-            if free and 6 <= end - start <= LONGEST_ID and sum(c in "0123456789" for c in text[start:end]) >= 4:
+            if free and 6 <= end - start <= longest and sum(c in "0123456789" for c in text[start:end]) >= 4:
                 found.append((start, end))
                 break
         last = end
@@ -181,27 +183,27 @@ def mask_personal_data(df: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Spans that overlap are replaced as one. Rows and other columns stay as they are.
     """
-    found = _searched(id_and_text(df, id_col, text_col)).withColumn("_spans", F.concat("formatted", "discovered"))
-    found = found.filter(F.size("_spans") > 0).dropDuplicates(["id", "text_hash"])
-    spans = found.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), "_spans")
-    same = df[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(df[text_col]) == F.col("_hash"))
-    joined = df.join(spans, same, "left")
+    found = _searched(id_and_text(df, id_col, text_col)).withColumn("spans", F.concat("formatted", "discovered"))
+    found = found.filter(F.size("spans") > 0).dropDuplicates(["id", "text_hash"]).select(F.col("id").alias("of"), F.col("text_hash").alias("hash"), "spans")
+    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
+    joined = rows.join(found, F.col("id").eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("hash")), "left")
     # the text between spans, and a mark for each span that starts after all before it have ended
-    ordered = F.array_sort("_spans")
+    ordered = F.array_sort("spans")
     step = F.aggregate(
         ordered,
         F.struct(F.lit(0).alias("at"), F.lit("").alias("done")),
         lambda state, s: F.struct(
             F.greatest(state["at"], s["end"]).alias("at"),
             F.when(s["start"] < state["at"], state["done"])
-            .otherwise(F.concat(state["done"], F.substring(F.col(text_col), state["at"] + 1, s["start"] - state["at"]),
+            .otherwise(F.concat(state["done"], F.substring("text", state["at"] + 1, s["start"] - state["at"]),
                                 F.lit("["), F.element_at(F.array(*(F.lit(k.upper()) for k in KINDS)), s["kind"] + 1), F.lit("]")))
             .alias("done"),
         ),
     )
-    masked = joined.withColumn("_step", F.when(F.col("_spans").isNotNull(), step))
-    whole = F.concat("_step.done", F.substring(F.col(text_col), F.col("_step.at") + 1, F.length(text_col)))
-    return masked.withColumn(text_col, F.when(F.col("_step").isNull(), F.col(text_col)).otherwise(whole)).select(*df.columns)
+    masked = joined.withColumn("step", F.when(F.col("spans").isNotNull(), step))
+    whole = F.concat("step.done", F.substring("text", F.col("step.at") + 1, F.length("text")))
+    text = F.when(F.col("step").isNull(), F.col("text")).otherwise(whole)
+    return masked.select(*[(text if c == text_col else F.col("row")[c]).alias(c) for c in df.columns])
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -207,12 +207,14 @@ def near_duplicate_groups(
     links = linked_pairs(rows, nodes, starred.filter("a <> b"), width, threshold)
     groups = connected_components(links)
 
-    labelled = shared.drop("hub").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    labelled = shared.drop("hub").filter(_may_link_to(threshold, larger=False)).join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     mixed_up = labelled.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
     open_rows = labelled.join(mixed_up.select("shingle"), "shingle", "left_semi")
-    left = open_rows.select("shingle", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("pos").alias("pos_a"), F.col("group").alias("group_a"))
+    smaller = open_rows.filter(_may_link_to(threshold, larger=True))
+    left = smaller.select("shingle", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("pos").alias("pos_a"), F.col("group").alias("group_a"))
     right = open_rows.select("shingle", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("pos").alias("pos_b"), F.col("group").alias("group_b"))
-    apart = left.join(right, (left["shingle"] == right["shingle"]) & (F.col("group_a") < F.col("group_b")) & _may_link(threshold))
+    in_order = F.struct("n_a", "a") < F.struct("n_b", "b")
+    apart = left.join(right, (left["shingle"] == right["shingle"]) & in_order & (F.col("group_a") != F.col("group_b")) & _may_link(threshold))
     groups = connected_components(links.unionByName(linked_pairs(rows, nodes, apart, width, threshold)))
 
     smallest = nodes.join(groups, "node").groupBy("group").agg(F.min("id").alias("component_id"))
@@ -230,6 +232,15 @@ def _may_link(threshold: int) -> Column:
     return most * (100 + threshold) >= (F.col("n_a") + F.col("n_b")) * threshold
 
 
+def _may_link_to(threshold: int, larger: bool) -> Column:
+    """As :func:`_may_link` for one set alone: whether any set that is as large or larger (or smaller) could link with it.
+
+    Texts with a passage in common and too much of their own fail, so a shared passage makes no pairs of them.
+    """
+    least = F.col("n") if larger else F.ceil(F.col("n") * threshold / 100)
+    return (F.col("n") - F.col("pos")) * (100 + threshold) >= (F.col("n") + least) * threshold
+
+
 def _repeated_shingles(postings: DataFrame) -> DataFrame:
     """Rows (shingle, node, n, pos) of ``postings`` without most of those whose shingle no other node has.
 

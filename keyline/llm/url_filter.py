@@ -114,12 +114,13 @@ def judge_urls(
     for rule in sorted(rules, key=lambda r: (-len(r), r)):
         host, slash, path = rule.partition("/")
         by_host.setdefault(host, []).append((slash + path, rule, rules[rule]))
+    sizes = sorted({host.count(".") + 1 for host in by_host})  # labels of a rule's host, which are the last ones of those it fits
     rows = df.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"))
 
     def judge():
         def verdict(host: str, path: str) -> tuple[str | None, str | None]:
             labels = host.split(".")
-            hosts = [".".join(labels[i:]) for i in range(max(0, len(labels) - 20), len(labels))] + [host]
+            hosts = [".".join(labels[-n:]) for n in sizes if n <= len(labels)]
             fits = [(rule, what) for h in hosts for start, rule, what in by_host.get(h, ()) if path.startswith(start)]
             return max(fits, key=lambda f: len(f[0])) if fits else (None, None)
 

@@ -71,6 +71,15 @@ def test_shingle_groups_match_brute_force(spark):
     assert {i: r["component_id"] for i, r in rows.items()} == groups_by_brute_force(sets, 70)
 
 
+def test_texts_around_a_shared_passage_match_brute_force(spark):
+    """Each text has a few words of its own after the passage: too many to link with most others, or few enough."""
+    rng = random.Random(9)
+    texts = [" ".join([*(f"w{i}" for i in range(rng.choice([23, 23, 30]))), *(f"own{k}x{i}" for i in range(rng.choice([0, 1, 2, 2, 3, 5])))]) for k in range(150)]
+    found = shingle_join.near_duplicate_groups(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), width=4, threshold=85)
+    sets = {i: {tuple(w[k : k + 4]) for k in range(len(w) - 3)} for i, w in enumerate(t.split() for t in texts)}
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == groups_by_brute_force(sets, 85)
+
+
 def test_shingle_groups_of_odd_texts(odd_docs, no_docs):
     rows = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in shingle_join.near_duplicate_groups(odd_docs).collect()}
     assert len(rows) == odd_docs.count()
@@ -262,6 +271,7 @@ def test_url_rules_and_split_names(spark):
         "http://x.net/es/#a": ("x.net", "/es/", "net/es/", "block"),
         "http://bestcasinobonus.org/a": ("bestcasinobonus.org", "/a", None, "block"),
         "http://citylibrary.org?q": ("citylibrary.org", "", None, "allow"),
+        f"http://{'x.' * 30}www.example.com/en/": ("x." * 30 + "www.example.com", "/en/", "www.example.com/en/", "allow"),
         "no scheme": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
@@ -315,6 +325,7 @@ def test_discovered_identifiers_lead_to_more(spark):
     df = spark.createDataFrame([*enumerate(rows)], "doc_id long, text string")
     masked = [r["text"] for r in personal_data.mask_personal_data(df).orderBy("doc_id").collect()]
     assert masked == ["contact: [EMAIL]"] * 12 + ["contact: [ID]"] * 3 + ["insured as [ID]"] * 4 + ["file of [ID]"] * 4 + ['token = "[ID]"'] * 4 + rows[-1:]
+    assert personal_data.other_identifiers("key " + "0f" * 64, []) == [(4, 132)]
     beside = "7712004/10.0.0.1"
     assert personal_data.other_identifiers(beside, personal_data.formatted_spans(beside)) == [(0, 7)]
 
