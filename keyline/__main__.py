@@ -16,7 +16,7 @@ import importlib
 import inspect
 import sys
 
-PLAN_MODULES = ["words", "urls", "userdays", "keyed", "integers", "fields", "reuse"]
+PLAN_MODULES = ["words", "urls", "userdays", "keyed", "integers", "fields", "reuse", "events"]
 
 
 def _jobs() -> dict:
