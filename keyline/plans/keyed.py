@@ -9,6 +9,7 @@ count equal values before gathering them (:func:`keyline.operators.cogroup`).
 from __future__ import annotations
 
 import logging
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
@@ -331,3 +332,27 @@ def write_records(spark: SparkSession, data_dir: str) -> DataFrame:
 WRITE_RECORDS_SQL = (
     "SELECT '(' || coalesce(k, 'null') || ',' || coalesce(CAST(v AS VARCHAR), 'null') || ')' AS value FROM pairs_a"
 )
+
+
+def key_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys written in more than one way, which an exact join would miss: ``(group_key, spellings, n_a, n_b)``.
+
+    Spellings belong together when they differ only in spaces around them and in the case of A to Z.
+    ``n_a`` and ``n_b`` are the rows of ``pairs_a`` and ``pairs_b``. Each spelling is counted before they are grouped.
+    """
+    a, b = (read_pairs(spark, data_dir, name, ["k"]).filter(F.col("k").isNotNull()) for name in ("pairs_a", "pairs_b"))
+    rows = a.select("k", F.lit(1).alias("a"), F.lit(0).alias("b")).union(b.select("k", F.lit(0), F.lit(1)))
+    counts = rows.groupBy("k").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+    plain = F.translate(F.trim("k"), ascii_uppercase, ascii_lowercase)
+    groups = counts.groupBy(plain.alias("group_key")).agg(
+        F.array_sort(F.collect_list("k")).alias("spellings"), F.sum("a").alias("n_a"), F.sum("b").alias("n_b")
+    )
+    return groups.filter(F.size("spellings") > 1)
+
+
+KEY_SPELLINGS_SQL = (
+    f"SELECT translate(trim(k, ' '), '{ascii_uppercase}', '{ascii_lowercase}') AS group_key, list_sort(list(DISTINCT k)) AS spellings, "
+    "count(*) FILTER (a) AS n_a, count(*) FILTER (NOT a) AS n_b "
+    "FROM (SELECT k, true AS a FROM pairs_a UNION ALL SELECT k, false FROM pairs_b) WHERE k IS NOT NULL "
+    "GROUP BY group_key HAVING count(DISTINCT k) > 1"
+)

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from keyline.functions.urls import parse_course_teacher_arrow, url_segments
 from keyline.operators.aggregates import count_by_key
-from keyline.operators.layout import checkpointed
+from keyline.operators.joins import keyed_join
+from keyline.operators.layout import checkpointed, saved
 from keyline.operators.ordering import top_k, top_k_per_group
 from keyline.operators.sketches import approx_distinct, cube_with_distinct, heavy_hitters
 from keyline.session import new_run_dir
@@ -366,3 +367,29 @@ def access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ACCESS_LOG_INGEST_SQL = f"SELECT DISTINCT path, line_no, course, teacher FROM ({_PARSED}) WHERE ok"
+
+
+def related_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Courses that share teachers: ``(course_a, course_b, shared, overlap)``.
+
+    ``overlap`` is the number of shared teachers divided by the number of teachers of either course. Courses meet
+    by teacher only, and a teacher of very many courses is split over several tasks.
+    """
+    staff = _count_parsable(parsed_lines(spark, data_dir), ["course", "teacher"]).select("course", "teacher")
+    staff = saved(staff, f"{new_run_dir(spark, 'related_courses')}/staff")
+    sizes = staff.groupBy("course").agg(F.count(F.lit(1)).alias("size"))
+    a, b = (staff.select("teacher", F.col("course").alias(f"course_{side}")) for side in "ab")
+    shared = keyed_join(a, b, "teacher").filter("course_a < course_b").groupBy("course_a", "course_b").agg(F.count(F.lit(1)).alias("shared"))
+    for side in "ab":
+        shared = shared.join(sizes.select(F.col("course").alias(f"course_{side}"), F.col("size").alias(f"size_{side}")), f"course_{side}")
+    overlap = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
+    return shared.select("course_a", "course_b", "shared", overlap.alias("overlap"))
+
+
+RELATED_COURSES_SQL = (
+    f"WITH s AS (SELECT DISTINCT course, teacher FROM ({_PAIRS})), c AS (SELECT course, count(*) AS size FROM s GROUP BY course), "
+    "p AS (SELECT a.course AS course_a, b.course AS course_b, count(*) AS shared "
+    "FROM s a JOIN s b ON a.teacher = b.teacher AND a.course < b.course GROUP BY ALL) "
+    "SELECT course_a, course_b, shared, shared / (x.size + y.size - shared) AS overlap "
+    "FROM p JOIN c x ON x.course = course_a JOIN c y ON y.course = course_b"
+)

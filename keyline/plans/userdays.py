@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from keyline.functions.strings import code_point_length
 from keyline.functions.userdays import with_user_day
-from keyline.operators.layout import checkpointed
+from keyline.operators.layout import checkpointed, saved
 from keyline.operators.ordering import top_k_per_group
+from keyline.operators.segments import nearest, segment_centres
 from keyline.session import new_run_dir
 from keyline.sources.tables import read_lines
 from keyline.sources.text import write_text
@@ -234,3 +235,20 @@ USER_WEEKLY_RETENTION_SQL = (
     "WHERE f.first_week = c.first_week AND a.week = w.week) AS users "
     "FROM c JOIN (SELECT DISTINCT week FROM a) w ON w.week > c.first_week"
 )
+
+
+def weekday_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(user_id, profile)``: the shares of a user's active days that fall on Monday to Sunday."""
+    days = valid_user_days(spark, data_dir).distinct().withColumn("_weekday", F.weekday("day"))
+    shares = [F.count(F.when(F.col("_weekday") == i, 1)) / F.count(F.lit(1)) for i in range(7)]
+    return days.groupBy("user_id").agg(F.array(*shares).alias("profile"))
+
+
+def user_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
+    """Users divided into segments by the weekdays on which they are active: ``(user_id, segment)``.
+
+    The profiles are stored once; the passes that move the segments' centres read them from there.
+    """
+    profiles = saved(weekday_profiles(spark, data_dir), f"{new_run_dir(spark, 'user_segments')}/profiles")
+    centres = segment_centres(profiles, segments)
+    return profiles.select("user_id", (nearest(F.col("profile"), centres) if centres else F.lit(0)).alias("segment"))

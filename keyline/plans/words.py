@@ -15,10 +15,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.functions.strings import code_point_length, path_matches
+from keyline.functions.strings import code_point_length, path_matches, split_words
 from keyline.operators.aggregates import count_by_key
 from keyline.operators.layout import kept, saved
 from keyline.operators.ordering import top_k
@@ -240,3 +240,53 @@ WORD_LENGTH_HISTOGRAM_SQL = (
     "SELECT CAST(length(word) AS INTEGER) AS len, count(*) AS n_words, arg_min(word, (-n, word)) AS top_word, "
     f"max(n) AS top_n FROM ({WORD_COUNT_SQL}) GROUP BY length(word)"
 )
+
+
+def word_file_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How characteristic each word is of each text file: ``(path, word, n, df, score)``.
+
+    ``n`` is the word's count in the file, ``df`` the number of files that hold it and ``score`` is
+    n * ln(files / df), 0 for a word of every file. Files without any word count as files.
+    """
+    lines = read_lines(spark, data_dir, "word_lines", ["path", "value"])
+    counts = count_words(lines, keys=["path"])
+    holding = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    files = lines.agg(F.count_distinct("path")).scalar()
+    return counts.join(holding, "word").select("path", "word", "n", "df", (F.col("n") * F.log(files / F.col("df"))).alias("score"))
+
+
+WORD_FILE_TFIDF_SQL = (
+    "SELECT path, word, n, df, n * ln((SELECT count(DISTINCT path) FROM word_lines) / df) AS score "
+    f"FROM (SELECT *, count(*) OVER (PARTITION BY word) AS df FROM ({WORD_COUNT_BY_FILE_SQL}))"
+)
+
+
+def word_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring words that stand together more often than chance would have it: ``(first, second, n, lift)``.
+
+    ``lift`` is n * pairs / (pairs that begin with ``first`` * pairs that end with ``second``); only pairs
+    above 1 are returned, decided in whole numbers. Pairs are counted once and stored, and the totals
+    come from those counts.
+    """
+    words = read_lines(spark, data_dir, "word_lines", ["value"]).select(split_words("value").alias("w"))
+    pairs = F.greatest(F.size("w") - 1, F.lit(0))
+    neighbours = F.arrays_zip(F.slice("w", F.lit(1), pairs).alias("first"), F.slice("w", F.lit(2), pairs).alias("second"))
+    counts = count_by_key(words.select(F.inline(neighbours).alias("first", "second")), ["first", "second"], "n")
+    counts = saved(counts, f"{new_run_dir(spark, 'word_phrases')}/pairs")
+    begin = counts.groupBy("first").agg(F.sum("n").alias("_a"))
+    end = counts.groupBy("second").agg(F.sum("n").alias("_b"))
+    joined = counts.join(begin, "first").join(end, "second").withColumn("_all", counts.agg(F.sum("n")).scalar())
+
+    def product(a: str, b: str) -> Column:
+        return F.col(a).cast("decimal(19,0)") * F.col(b).cast("decimal(19,0)")
+
+    lift = product("n", "_all").cast("double") / product("_a", "_b").cast("double")
+    return joined.filter(product("n", "_all") > product("_a", "_b")).select("first", "second", "n", lift.alias("lift"))
+
+
+WORD_PHRASES_SQL = (
+    f"WITH p AS (SELECT unnest(w[:-2]) AS first, unnest(w[2:]) AS second FROM (SELECT {_WORDS} AS w FROM word_lines) WHERE len(w) > 1), "
+    "c AS (SELECT first, second, count(*) AS n FROM p GROUP BY ALL) "
+    "SELECT first, second, n, n * total / (a * b) AS lift FROM (SELECT *, CAST(sum(n) OVER (PARTITION BY first) AS DOUBLE) AS a, "
+    "CAST(sum(n) OVER (PARTITION BY second) AS DOUBLE) AS b, CAST(sum(n) OVER () AS DOUBLE) AS total FROM c) WHERE n * total > a * b"
+)
