@@ -12,21 +12,23 @@ from pyspark.sql import functions as F
 Point = list[float]
 
 
-def _squared_distances(profile: Column, centres: list[Point]) -> Column:
-    def to(centre: Point) -> Column:
-        parts = [(F.get(profile, F.lit(i)) - x) * (F.get(profile, F.lit(i)) - x) for i, x in enumerate(centre)]
-        return sum(parts[1:], parts[0])
+def _closest(profile: Column, centres: list[Point]) -> Column:
+    """The squared distance to the nearest centre and the centre's number, the first of equally near ones."""
 
-    return F.array(*[to(c) for c in centres])
+    # the centres are one literal, not part of the generated code, so passes share compiled code
+    def to(centre: Column, number: Column) -> Column:
+        squares = F.zip_with(profile, centre, lambda x, y: (x - y) * (x - y))
+        return F.struct(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b).alias("away"), number.alias("segment"))
+
+    return F.array_min(F.transform(F.lit(centres), to))
 
 
 def nearest(profile: Column, centres: list[Point]) -> Column:
-    """The number of the centre nearest to a profile, the first of equally near ones."""
-    distances = _squared_distances(profile, centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    """The number of the centre nearest to a profile."""
+    return _closest(profile, centres)["segment"]
 
 
-def segment_centres(profiles: DataFrame, k: int, profile: str = "profile", unsettled: float = 0.005) -> list[Point]:
+def segment_centres(profiles: DataFrame, k: int, profile: str = "profile", unsettled: float = 0.01) -> list[Point]:
     """Centres that divide rows into ``k`` segments by :func:`nearest`.
 
     ``profile`` is an array of numbers, as long in every row. The first centre is the overall mean;
@@ -45,11 +47,11 @@ def segment_centres(profiles: DataFrame, k: int, profile: str = "profile", unset
         before: list[Point] = []
         centres = [list(weighted.agg(*means).first())]
         while True:
-            now = nearest(F.col("p"), centres)
-            away = F.array_min(_squared_distances(F.col("p"), centres))
-            moved = F.sum(F.when(now != nearest(F.col("p"), before), F.col("w")).otherwise(0)) if before else F.lit(rows)
-            found = weighted.groupBy(now.alias("segment")).agg(
-                F.array(*means).alias("mean"), moved.alias("moved"), F.max(F.struct(away.alias("away"), "p")).alias("farthest")
+            placed = weighted.select("p", "w", _closest(F.col("p"), centres).alias("now"), (nearest(F.col("p"), before) if before else F.lit(-1)).alias("last"))
+            found = placed.groupBy("now.segment").agg(
+                F.array(*means).alias("mean"),
+                F.sum(F.when(F.col("now.segment") != F.col("last"), F.col("w")).otherwise(0)).alias("moved"),
+                F.max(F.struct("now.away", "p")).alias("farthest"),
             )
             found = sorted(found.collect(), key=lambda row: row["segment"])  # one row per segment
             if len(before) == k and len(found) == k and sum(row["moved"] for row in found) <= unsettled * rows:
