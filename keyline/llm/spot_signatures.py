@@ -9,6 +9,7 @@ their sets' Jaccard similarity. Only built-in column functions are used.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,20 +37,32 @@ def signatures(text: Column) -> Column:
     chains at the end may be shorter. Null and empty texts, and those without content words, have none.
     """
     words = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+", " "))
+    return _bound(words, lambda words: _bound(_anchored(words), lambda anchored: F.array_sort(_covering(words, anchored))))
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), lambda v: use(v)), F.lit(0))
+
+
+def _anchored(words: Column) -> Column:
     # common words go, and the content word after them is marked
     longest = max(map(len, COMMON_WORDS))
     common = rf"(?<= )(?:(?=[^ ]{{1,{longest}}} )(?:{'|'.join(sorted(set(COMMON_WORDS)))}) )++"
     marked = F.concat(F.lit(MARK), F.regexp_replace(F.concat(F.lit(" "), words, F.lit(" ")), common, MARK))
     marked = F.regexp_replace(marked, r"^\^ \^?", MARK)
     chains = F.regexp_extract_all(marked, F.lit(rf"\^(?=([^ ]+(?: [^ ]+){{0,{CHAIN - 1}}}))"), 1)
-    anchored = F.array_distinct(F.transform(chains, lambda chain: F.hash(F.translate(chain, MARK, ""))))
+    return F.array_distinct(F.transform(chains, lambda chain: F.hash(F.translate(chain, MARK, ""))))
+
 
+def _covering(words: Column, anchored: Column) -> Column:
+    """The signatures, with those of words chosen by their hash where there are few for the text's length."""
     each = F.split(words, " ")
     runs = F.arrays_zip(each, *[F.slice(each, k + 1, F.size(each)) for k in range(1, CHAIN)])
     chosen = F.filter(runs, lambda run: F.pmod(F.hash(run["0"]), F.lit(SPACING)) == 0)
     hashed = F.transform(chosen, lambda run: F.hash(F.concat_ws(" ", *[run[str(k)] for k in range(CHAIN)])))
     sparse = F.size(anchored) * SPACING < F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit(""))) + 1
-    return F.array_sort(F.when(sparse & (words != ""), F.array_union(anchored, hashed)).otherwise(anchored))
+    return F.when(sparse & (words != ""), F.array_union(anchored, hashed)).otherwise(anchored)
 
 
 def fingerprint(signatures: Column) -> Column:
