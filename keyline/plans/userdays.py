@@ -96,8 +96,8 @@ def user_days_ingest_report(spark: SparkSession, data_dir: str) -> tuple[DataFra
 
     Writes both tables as Parquet under a fresh run folder: ``valid`` with the distinct pairs,
     ``quarantine`` with every invalid row's ``path, line_no, value``. The validation runs once:
-    its result is checkpointed and both writes and the counts read the saved rows. Returns the
-    valid table read back and a report with valid, invalid and duplicate line counts.
+    its result is saved as Parquet, and both writes and the counts read the columns they need from
+    there. Returns the valid table read back and a report with valid, invalid and duplicate line counts.
     """
     validated = validated_lines(spark, data_dir, ["path", "line_no", "value"])
     # valid rows keep only their parsed pair, invalid rows only their raw line
@@ -109,8 +109,8 @@ def user_days_ingest_report(spark: SparkSession, data_dir: str) -> tuple[DataFra
         "day",
         "valid",
     )
-    checked = checkpointed(slim)
     run = new_run_dir(spark, "user_days_ingest")
+    checked = saved(slim, f"{run}/checked")
     valid = checked.filter("valid").select("user_id", "day")
     pairs = valid.distinct()
     pairs.write.mode("errorifexists").parquet(f"{run}/valid")

@@ -26,18 +26,23 @@ NATIVE_JOBS = [
     words.distinct_words,
     words.top_words,
     words.common_words,
+    words.word_file_tfidf,
+    words.word_phrases,
     urls.course_line_count,
     urls.top_url_segments,
     urls.top_teachers_per_course,
     urls.course_teachers,
+    urls.related_courses,
     userdays.user_day_count,
     userdays.daily_active_users,
+    userdays.user_segments,
     keyed.join_full,
     keyed.cogroup_many,
     keyed.group_by,
     keyed.join_strings,
     keyed.key_totals_full_join,
     keyed.common_keys,
+    keyed.key_spellings,
     integers.map_rows,
     integers.intersect_rows,
     integers.from_values,
