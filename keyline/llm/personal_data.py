@@ -214,5 +214,8 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("formatted", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(4)]
+    def number(kind):
+        return F.size(F.filter("formatted", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    counts = [number(kind) for kind in KINDS[:4]]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("formatted")), 256).alias("base_sha256"), listed(F.concat("formatted", "discovered")).alias("spans"))

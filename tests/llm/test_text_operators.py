@@ -5,6 +5,7 @@ All texts are made up for the tests: random words, broken characters, and invent
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import os
 import random
@@ -313,6 +314,21 @@ def test_personal_data_is_found_and_masked(spark, no_docs):
     assert personal_data.find_personal_data(no_docs).count() == 0
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    """All addresses and numbers are invented."""
+    rows = [
+        (1, "4111 1111 1111 1111; +1 (555) 010-9999; 10.0.0.1; 10.0.0.2; a@b.example", [1, 2, 1, 1]),
+        (2, "a@b.example c@d.example e@f.example", [3, 0, 0, 0]),
+        (3, "call +1 (555) 010-9999", [0, 0, 0, 1]),
+        (4, "10.0.0.1", [0, 1, 0, 0]),
+        (5, None, [0, 0, 0, 0]),
+    ]
+    spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: r for r in personal_data.document_personal_data(spark, str(tmp_path)).collect()}
+    assert {i: [r["n_email"], r["n_ip"], r["n_card"], r["n_phone"]] for i, r in found.items()} == {i: n for i, _, n in rows}
+    assert found[4]["spans"] == "ip:0:8" and found[4]["base_sha256"] == hashlib.sha256(b"ip:0:8").hexdigest()
+
+
 def test_discovered_identifiers_lead_to_more(spark):
     """All addresses, numbers and keys are invented."""
     numbers = [f"{100 + i}-45-{6000 + i}" for i in range(6)]
