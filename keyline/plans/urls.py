@@ -328,6 +328,8 @@ EXACT_ACCESS_LOG_SUMMARY = (
 ACCESS_TABLE = "path string, line_no bigint, course string, teacher string, value string, state string"
 #: A load names the files it holds lines of to the scan of the table, if they are no more than this.
 NAMED_FILES = 1000
+#: Log lines that one task of a load sorts at once, about, so that its memory stays the same for a log of any length.
+LINES_PER_TASK = 1_000_000
 
 
 def load_access_lines(lines: DataFrame, table: VersionedTable) -> dict[str, int]:
@@ -342,19 +344,22 @@ def load_access_lines(lines: DataFrame, table: VersionedTable) -> dict[str, int]
     state = F.when(F.col("course").isNull(), "quarantined").otherwise("loaded").alias("state")
     parsed = lines.select("path", "line_no", "value", seg["course"].alias("course"), seg["teacher"].alias("teacher"))
     slim = parsed.select("path", "line_no", "course", "teacher", F.when(F.col("course").isNull(), F.col("value")).alias("value"), state)
-    given, distinct = Observation(), Observation()
-    one = F.count(F.lit(1)).alias("n")
-    new = slim.observe(given, one).dropDuplicates(["path", "line_no"]).observe(distinct, one)
-    held = table.everything(ACCESS_TABLE)
+    given, distinct = lines.count(), Observation()
+    most, held = given, table.everything(ACCESS_TABLE)
     if held is not None:
         paths = [row["path"] for row in lines.select("path").distinct().limit(NAMED_FILES + 1).collect()]
         if len(paths) <= NAMED_FILES:
             held = held.filter(F.col("path").isin(paths))
-        new = new.join(held.select("path", "line_no"), ["path", "line_no"], "left_anti")
+        most = max(given, held.count())
+    # dealt out before copies are looked for: otherwise each reading task first sorts all it reads
+    dealt = 1 + most // LINES_PER_TASK, "path", "line_no"
+    new = slim.repartition(*dealt).dropDuplicates(["path", "line_no"]).observe(distinct, F.count(F.lit(1)).alias("n"))
+    if held is not None:
+        new = new.join(held.select("path", "line_no").repartition(*dealt), ["path", "line_no"], "left_anti")
     target = table.write(new, len(table.versions()), ["state"])
     added = dict(lines.sparkSession.read.schema(ACCESS_TABLE).parquet(target).groupBy("state").count().collect())
     report = {"loaded": added.get("loaded", 0), "quarantined": added.get("quarantined", 0)}
-    report |= {"resent": given.get["n"] - distinct.get["n"], "known": distinct.get["n"] - sum(report.values())}
+    report |= {"resent": given - distinct.get["n"], "known": distinct.get["n"] - sum(report.values())}
     log.info("access log load into %s: %s", table.path, report)
     return report
 

@@ -109,6 +109,17 @@ def test_loading_the_access_log_again_adds_nothing(spark, tmp_path):
     assert sorted(map(tuple, table.everything(urls.ACCESS_TABLE).collect())) == held
 
 
+def test_a_long_access_log_is_loaded_by_many_tasks(spark, tmp_path, monkeypatch):
+    """Each task writes its own file, so the files show how many lines a task had."""
+    monkeypatch.setattr(urls, "LINES_PER_TASK", 50, raising=False)
+    lines = spark.range(1000).select(F.lit("a.log").alias("path"), F.col("id").alias("line_no"), F.lit("http://x.site/t").alias("value"))
+    table = VersionedTable(spark, str(tmp_path / "log"))
+    assert urls.load_access_lines(lines.unionAll(lines), table) == {"loaded": 1000, "quarantined": 0, "resent": 1000, "known": 0}
+    by_task = table.everything(urls.ACCESS_TABLE).groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in by_task) == 1000 and max(r["count"] for r in by_task) <= 100
+    assert urls.load_access_lines(lines.limit(10), table) == {"loaded": 0, "quarantined": 0, "resent": 0, "known": 10}
+
+
 def test_access_log_summary_is_close(spark, sf001):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW access_lines AS SELECT * FROM read_parquet('{sf001}/access_lines.parquet')")
